@@ -12,13 +12,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serialcast.constants import DEFAULT_N, DEFAULT_PRICE, PAID_COHORT
+from serialcast.constants import (
+    DEFAULT_N,
+    DEFAULT_PRICE,
+    FREE_SECTION,
+    PAID_COHORT,
+    PAID_SECTION,
+    SECTION_OF_COHORT,
+    TARGET,
+)
+from serialcast.functions import text as txt
+from serialcast.operators import catalog as cat
+from serialcast.operators import profiling as prof
+from serialcast.operators import quality as qa
 from serialcast.operators import sequences as seq
 from serialcast.operators import support as sup
 from serialcast.operators.targets import paid_episode_counts as _paid_counts
 from serialcast.operators.targets import purchase_target as _purchase_target
 from serialcast.plans import datasets as ds
 from serialcast.plans.baselines import LogLogBaseline, MedianBaseline
+from serialcast.plans.scoring import rank_predictions as _rank_predictions
 from serialcast.plans.scoring import revenue_leaderboard as _leaderboard
 from serialcast.plans.scoring import score_dataset
 from serialcast.session import checkpoint_root, configure
@@ -185,3 +198,316 @@ def revenue_leaderboard(
     return _leaderboard(scores, price, n)
 
 
+
+
+# ---------------------------------------------------------------- data quality
+
+_ISSUE = ["table_name", "run_id", "check", "column_name", "level", "count"]
+
+
+def _per_table(spark: SparkSession, data_dir: str, build) -> DataFrame:
+    t = _tables(spark, data_dir)
+    parts = [build(t.novels, "novels"), build(t.episodes, "episodes"), build(t.novel_stats, "novel_stats")]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(*_ISSUE)
+
+
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surplus rows per key in every run slice of the three raw tables."""
+    return _per_table(
+        spark, data_dir, lambda df, name: qa.duplicate_keys(df, name, ["run_id"], qa.SUITES[name]["key"])
+    )
+
+
+def missing_rate(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Columns whose missing share exceeds the threshold, per raw run slice."""
+    return _per_table(
+        spark, data_dir, lambda df, name: qa.missing_rate(df, name, ["run_id"], qa.SUITES[name]["missing"], threshold)
+    )
+
+
+def negative_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of negative values in count columns, per raw run slice."""
+    return _per_table(
+        spark, data_dir, lambda df, name: qa.negative_values(df, name, ["run_id"], qa.SUITES[name]["negative"])
+    )
+
+
+def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episode rows whose novel is unknown to the same run's novels, per run."""
+    t = _tables(spark, data_dir)
+    return qa.orphan_rows(t.episodes, t.novels).select(*_ISSUE)
+
+
+def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids only in a section's newest stats snapshot, or only in the matching cohort's newest novels run."""
+    t = _tables(spark, data_dir)
+    out = None
+    for cohort, section in SECTION_OF_COHORT.items():
+        stats = ds.stats_slice(t.novel_stats, section, ds.newest_stats_run(t.novel_stats, section))
+        novels = ds.cohort_slice(t.novels, cohort, ds.newest_run(t.novels, cohort))
+        part = qa.key_coverage(stats, novels).select(F.lit(section).alias("section"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def validate_novels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The novels quality suite on every novels run."""
+    return qa.validate_novels(_tables(spark, data_dir).novels).select("run_id", *qa.ISSUE_COLUMNS)
+
+
+def validate_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The episodes quality suite on every episodes run, orphans included."""
+    t = _tables(spark, data_dir)
+    return qa.validate_episodes(t.episodes, t.novels).select("run_id", *qa.ISSUE_COLUMNS)
+
+
+def validate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics quality suite on every snapshot, with coverage of each section's newest one."""
+    t = _tables(spark, data_dir)
+    return qa.validate_stats(t.novel_stats, t.novels).select("run_id", "section", *qa.ISSUE_COLUMNS)
+
+
+def _run_issues(spark: SparkSession, data_dir: str, cohort: str) -> tuple[DataFrame, bool]:
+    t = _tables(spark, data_dir)
+    run = ds.newest_run(t.novels, cohort)
+    novels = ds.cohort_slice(t.novels, cohort, run)
+    episodes = ds.cohort_slice(t.episodes, cohort, run)
+    section = SECTION_OF_COHORT[cohort]
+    stats = ds.stats_slice(t.novel_stats, section, ds.newest_stats_run(t.novel_stats, section))
+    issues = (
+        qa.table_suite(novels, "novels", ["run_id"])
+        .unionByName(qa.table_suite(episodes, "episodes", ["run_id"]))
+        .unionByName(qa.orphan_rows(episodes, novels))
+        .drop("run_id")
+        .unionByName(qa.table_suite(stats, "novel_stats", ["run_id"]).drop("run_id"))
+        .unionByName(qa.key_coverage(stats, novels).select(F.lit("novel_stats").alias("table_name"), "*"))
+    )
+    return issues.select(*qa.ISSUE_COLUMNS), run is not None
+
+
+def validate_run(spark: SparkSession, data_dir: str, cohort: str = "free") -> DataFrame:
+    """Every quality issue of one cohort's newest run and its statistics snapshot."""
+    return _run_issues(spark, data_dir, cohort)[0]
+
+
+def validate_run_verdict(spark: SparkSession, data_dir: str, cohort: str = "free") -> DataFrame:
+    """Pass or fail of one cohort's newest run: fails on any error or when it has no novels."""
+    issues, has_novels = _run_issues(spark, data_dir, cohort)
+    return qa.verdict(issues, has_novels)
+
+
+# ---------------------------------------------------------------- profiles of the paid sample
+
+
+def _newest_paid_profile(t: RawTables) -> DataFrame:
+    eps = t.episodes.where(F.col("cohort") == PAID_COHORT)
+    run = eps.agg(F.max("run_id")).first()[0]
+    return seq.contiguity_profile(eps.where(F.col("run_id") == F.lit(run)))
+
+
+def _newest_paid_stats(t: RawTables) -> DataFrame:
+    return ds.stats_slice(t.novel_stats, PAID_SECTION, ds.newest_stats_run(t.novel_stats, PAID_SECTION))
+
+
+def contiguity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free-episode contiguity over the newest paid run: all-free novels, violations, free episodes a cut loses."""
+    return prof.contiguity_report(_newest_paid_profile(_tables(spark, data_dir)))
+
+
+def quantile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free episodes, total episodes and free percentage of the newest paid run, with exact quantiles."""
+    p = _newest_paid_profile(_tables(spark, data_dir))
+    return prof.quantile_profile(
+        p,
+        {
+            "free_episodes": F.col("free_episodes"),
+            "total_episodes": F.col("total_episodes"),
+            "free_pct": F.col("free_ratio") * 100,
+        },
+    )
+
+
+def n_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the newest paid run's novels with at least N free episodes, N in 10, 20, 30, 50."""
+    return prof.n_coverage(_newest_paid_profile(_tables(spark, data_dir)))
+
+
+def target_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and rentals of the newest finished-serial snapshot: positives and distribution."""
+    return prof.target_validity(_newest_paid_stats(_tables(spark, data_dir)))
+
+
+def entry_count_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid serials whose listed entry count differs from the episodes collected."""
+    t = _tables(spark, data_dir)
+    return prof.entry_count_mismatch(_newest_paid_profile(t), ds.first_stats_rows(_newest_paid_stats(t)))
+
+
+def paid_sample_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row check of the paid sample: contiguity, window coverage, purchases, entry counts."""
+    t = _tables(spark, data_dir)
+    profile = _newest_paid_profile(t)
+    stats = _newest_paid_stats(t)
+    report = prof.contiguity_report(profile).drop("first_violators")
+    cov = profile.agg(
+        *[F.avg((F.col("free_episodes") >= n).cast("double")).alias(f"share_n{n}") for n in (10, 20, 30, 50)]
+    )
+    purchases = stats.agg(
+        F.count_if(F.coalesce(F.col("purchased_count"), F.lit(0)) > 0).cast("long").alias("with_purchases"),
+        F.count("*").cast("long").alias("stats_rows"),
+    )
+    entry = prof.entry_count_mismatch(profile, ds.first_stats_rows(stats)).select(
+        F.col("compared").alias("entry_compared"), F.col("mismatched").alias("entry_mismatch")
+    )
+    return report.crossJoin(cov).crossJoin(purchases).crossJoin(entry)
+
+
+def approx_quantile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch quantiles of leading-run length and rank-1 views over every (run, novel)."""
+    ranked = seq.rank_leading_free(seq.dedupe_episodes(_tables(spark, data_dir).episodes))
+    per_novel = ranked.groupBy("run_id", "novel_id").agg(
+        F.max("leading_free_episodes").alias("leading_free_episodes"),
+        F.max(F.when(F.col("episode_rank") == 1, F.col("view_count"))).alias("views_rank1"),
+    )
+    return prof.approx_quantile_profile(
+        per_novel,
+        {"leading_free_episodes": F.col("leading_free_episodes"), "views_rank1": F.col("views_rank1")},
+    )
+
+
+# ---------------------------------------------------------------- profiles of the model datasets
+
+
+def describe_measure(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    """Summary of the training target."""
+    labeled = ds.labeled_dataset(ds.paid_inputs(_tables(spark, data_dir)), n)
+    return prof.describe_measure(labeled)
+
+
+def _histogram_series(free: DataFrame, labeled: DataFrame, n: int) -> DataFrame:
+    views = f"free_views_1_{n}"
+    y = F.col(TARGET).cast("double")
+    return (
+        labeled.select(F.lit("target").alias("series"), y.alias("value"))
+        .unionByName(labeled.select(F.lit("log1p_target").alias("series"), F.log1p(y).alias("value")))
+        .unionByName(free.select(F.lit("log1p_views_free").alias("series"), F.log1p(F.col(views)).alias("value")))
+        .unionByName(
+            labeled.select(F.lit("log1p_views_labeled").alias("series"), F.log1p(F.col(views)).alias("value"))
+        )
+    )
+
+
+def histogram(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    """Sixty equal-width bins of the target (raw and log-scaled) and of log-scaled early views per cohort."""
+    free, labeled = _datasets(spark, data_dir, n)
+    return prof.histogram(_histogram_series(free, labeled, n))
+
+
+def covariate_shift(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    """Each numeric feature compared between the training and scoring cohorts."""
+    free, labeled = _datasets(spark, data_dir, n)
+    return prof.covariate_shift(labeled, free, seq.feature_names(n))
+
+
+def genre_target_medians(spark: SparkSession, data_dir: str, min_rows: int = 30, n: int = DEFAULT_N) -> DataFrame:
+    """Median training target per genre token with at least ``min_rows`` novels."""
+    labeled = ds.labeled_dataset(ds.paid_inputs(_tables(spark, data_dir)), n)
+    return prof.genre_target_medians(labeled, min_rows)
+
+
+def eda_report(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    """Exploratory profile of both cohorts in one long table ``section, item, metric, value``.
+
+    Sections: target summary, histogram counts, covariate shift, band shares and
+    genre medians (tokens with at least 30 labeled rows).
+    """
+    free, labeled = _datasets(spark, data_dir, n)
+    views = f"free_views_1_{n}"
+
+    def melt(df: DataFrame, section: str, item, metrics: list[str]) -> DataFrame:
+        pairs = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]
+        return df.select(F.lit(section).alias("section"), item.cast("string").alias("item"), F.inline(F.array(*pairs)))
+
+    target = prof.describe_measure(labeled)
+    hist = prof.histogram(_histogram_series(free, labeled, n))
+    shift = prof.covariate_shift(labeled, free, seq.feature_names(n))
+    bands = sup.band_distribution(sup.support_band(free, sup.support_bounds(labeled, views), views))
+    genres = prof.genre_target_medians(labeled)
+    return (
+        melt(target, "target_summary", F.lit(TARGET), target.columns)
+        .unionByName(melt(hist, "histogram", F.concat_ws(":", "series", "bin"), ["bin_lo", "bin_hi", "count", "density"]))
+        .unionByName(melt(shift, "covariate_shift", F.col("feature"), shift.columns[1:]))
+        .unionByName(melt(bands, "band_share", F.col("support_band"), ["count", "pct"]))
+        .unionByName(melt(genres, "genre_median", F.col("token"), ["rows", "median_target"]))
+    )
+
+
+# ---------------------------------------------------------------- text functions over the raw tables
+
+
+def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display-clean title, author and genres of every novels row."""
+    novels = _tables(spark, data_dir).novels
+    return novels.select("ingest_seq", *[txt.clean_text(c).alias(c) for c in ("title", "author", "genres")])
+
+
+def tokenize_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean genre tokens of every novels row."""
+    novels = _tables(spark, data_dir).novels
+    return novels.select("ingest_seq", txt.tokenize_genres("genres").alias("tokens"))
+
+
+def extract_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The novel id pasted into each pricing request, if any."""
+    return cat.extract_ids(_tables(spark, data_dir).score_requests)
+
+
+# ---------------------------------------------------------------- the catalog
+
+
+def _loglog_catalog(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    t = _tables(spark, data_dir)
+    inputs = ds.free_inputs(t)
+    free = materialize(ds.free_dataset(inputs, n))
+    labeled = materialize(ds.labeled_dataset(ds.paid_inputs(t), n))
+    bounds = sup.support_bounds(labeled, f"free_views_1_{n}")
+    scores = score_dataset(LogLogBaseline(n).fit(labeled), free, bounds, n)
+    return materialize(cat.build_catalog(scores, inputs.first_novels))
+
+
+def catalog_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each typed search's first hits in catalog order, up to its limit."""
+    catalog = _loglog_catalog(spark, data_dir)
+    return cat.catalog_search(catalog, _tables(spark, data_dir).search_queries)
+
+
+def catalog_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog row of each pricing request's pasted id."""
+    catalog = _loglog_catalog(spark, data_dir)
+    return cat.catalog_lookup(catalog, _tables(spark, data_dir).score_requests)
+
+
+def estimate_revenue(spark: SparkSession, data_dir: str, price: int = DEFAULT_PRICE) -> DataFrame:
+    """Revenue per paid episode of every catalog row at one unit price."""
+    return cat.estimate_revenue(_loglog_catalog(spark, data_dir), price)
+
+
+def rank_predictions(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """The top ``k`` catalog rows by rounded prediction."""
+    return _rank_predictions(_loglog_catalog(spark, data_dir), k)
+
+
+def request_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pricing request answered: id found in the catalog, typed price, revenue per episode."""
+    catalog = _loglog_catalog(spark, data_dir)
+    return cat.request_revenue(catalog, _tables(spark, data_dir).score_requests)
+
+
+def catalog_meta(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    """Collection dates in Seoul time, counts, missing titles and novels left out of the catalog."""
+    inputs = ds.free_inputs(_tables(spark, data_dir))
+    free = ds.free_dataset(inputs, n)
+    return cat.catalog_meta(inputs.first_novels, free, FREE_SECTION, n)

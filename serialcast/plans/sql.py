@@ -157,3 +157,169 @@ DATASET_FUNNEL = (
   (SELECT quantile_cont(target_paid_events_per_episode, 0.5) FROM labeled_ds) AS target_median,
   (SELECT max(target_paid_events_per_episode) FROM labeled_ds) AS target_max"""
 )
+
+# ---------------------------------------------------------------- dataset profiles
+
+DESCRIBE_MEASURE = (
+    "WITH "
+    + DATASET_CTES
+    + """, d AS (SELECT count(target_paid_events_per_episode) AS n, avg(target_paid_events_per_episode) AS mean,
+              stddev_samp(target_paid_events_per_episode) AS std, min(target_paid_events_per_episode) AS min,
+              quantile_cont(target_paid_events_per_episode, [0.05, 0.25, 0.5, 0.75, 0.95]) AS q,
+              max(target_paid_events_per_episode) AS max FROM labeled_ds)
+SELECT n, mean, std, min, q[1] AS q05, q[2] AS q25, q[3] AS q50, q[4] AS q75, q[5] AS q95, max,
+       max / nullif(q[3], 0) AS max_over_median FROM d"""
+)
+
+_FEATURE_LIST = ["free_views_1_10", "retention_1_to_10", "retention_1_to_3", "likes_1_10", "comments_1_10"]
+
+
+def _long(source: str) -> str:
+    return "\n  UNION ALL ".join(
+        f"SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS v FROM {source}" for f in _FEATURE_LIST
+    )
+
+
+COVARIATE_SHIFT = (
+    "WITH "
+    + DATASET_CTES
+    + f""", lab AS ({_long('labeled_ds')}),
+fre AS ({_long('free_ds')}),
+tr AS (SELECT feature, quantile_cont(v, 0.5) AS median_labeled, quantile_cont(v, 0.05) AS train_p05,
+              quantile_cont(v, 0.95) AS train_p95, min(v) AS lo, max(v) AS hi FROM lab GROUP BY feature),
+sc AS (SELECT f.feature, quantile_cont(f.v, 0.5) AS median_free,
+              count(*) FILTER (WHERE f.v IS NOT NULL AND f.v BETWEEN t.lo AND t.hi) * 100.0 / count(*) AS pct_within
+       FROM fre f JOIN tr t ON f.feature = t.feature GROUP BY f.feature)
+SELECT t.feature, t.median_labeled, s.median_free, t.train_p05, t.train_p95, s.pct_within
+FROM tr t JOIN sc s ON t.feature = s.feature"""
+)
+
+_WS = r"[\s\p{Z}\x{85}\x{0B}]"
+
+GENRE_TARGET_MEDIANS = (
+    "WITH "
+    + DATASET_CTES
+    + f""", tok AS (
+  SELECT regexp_replace(unnest(string_split(genres, ',')), '^{_WS}+|{_WS}+$', '', 'g') AS token,
+         target_paid_events_per_episode AS y
+  FROM labeled_ds WHERE genres IS NOT NULL)
+SELECT token, count(*) AS rows, quantile_cont(y, 0.5) AS median_target
+FROM tok GROUP BY token HAVING count(*) >= 30"""
+)
+
+HISTOGRAM = (
+    "WITH "
+    + DATASET_CTES
+    + """, series AS (
+  SELECT 'target' AS series, CAST(target_paid_events_per_episode AS DOUBLE) AS v FROM labeled_ds
+  UNION ALL SELECT 'log1p_target', ln(1 + target_paid_events_per_episode) FROM labeled_ds
+  UNION ALL SELECT 'log1p_views_free', ln(1 + free_views_1_10) FROM free_ds
+  UNION ALL SELECT 'log1p_views_labeled', ln(1 + free_views_1_10) FROM labeled_ds),
+r AS (SELECT series, count(v) AS n,
+             CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+             CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi
+      FROM series WHERE v IS NOT NULL GROUP BY series),
+g AS (SELECT r.series, b.bin, r.n, r.lo + (b.bin - 1) * (r.hi - r.lo) / 60 AS bin_lo,
+             r.lo + b.bin * (r.hi - r.lo) / 60 AS bin_hi, (r.hi - r.lo) / 60 AS w
+      FROM r, (SELECT range AS bin FROM range(1, 61)) b)
+SELECT g.series, g.bin, g.bin_lo, g.bin_hi,
+       (SELECT count(*) FROM series s WHERE s.series = g.series AND s.v IS NOT NULL AND s.v >= g.bin_lo
+          AND (s.v < g.bin_hi OR (g.bin = 60 AND s.v <= g.bin_hi))) AS count,
+       (SELECT count(*) FROM series s WHERE s.series = g.series AND s.v IS NOT NULL AND s.v >= g.bin_lo
+          AND (s.v < g.bin_hi OR (g.bin = 60 AND s.v <= g.bin_hi))) / (g.n * g.w) AS density
+FROM g"""
+)
+
+# ---------------------------------------------------------------- the catalog (one-feature model)
+
+_MARKS = r"[\x{FEFF}\x{200B}]"
+
+
+def _clean(col: str) -> str:
+    return (
+        f"regexp_replace(regexp_replace(coalesce({col}, ''), '^{_MARKS}+|{_MARKS}+$', '', 'g'),"
+        f" '^{_WS}+|{_WS}+$', '', 'g')"
+    )
+
+
+_CATALOG = (
+    DATASET_CTES
+    + _SCORED
+    + f""", cat AS (
+  SELECT s.novel_id, {_clean('n.title')} AS title, {_clean('n.author')} AS author, {_clean('n.genres')} AS genres,
+         s.predicted_paid_events_per_episode, s.free_views_1_10, s.support_band
+  FROM scored s LEFT JOIN nv n ON n.ds = 'free' AND n.novel_id = s.novel_id),
+req AS (
+  SELECT *, nullif(list_reduce(list_prepend('', regexp_extract_all(request_text, '\\p{{Nd}}{{4,}}')),
+                   lambda acc, x: CASE WHEN length(x) > length(acc) THEN x ELSE acc END), '') AS rid
+  FROM score_requests QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY requested_at) = 1)
+"""
+)
+
+CATALOG_SEARCH = (
+    "WITH "
+    + _CATALOG
+    + f""", q AS (
+  SELECT query_id, replace(lower(regexp_replace(coalesce(query_text, ''), '^{_WS}+|{_WS}+$', '', 'g')), ' ', '') AS q,
+         coalesce(max_hits, 50) AS k
+  FROM search_queries),
+h AS (
+  SELECT q.query_id, c.novel_id, q.k,
+         row_number() OVER (PARTITION BY q.query_id
+                            ORDER BY c.predicted_paid_events_per_episode DESC NULLS LAST, c.novel_id) AS hit_rank
+  FROM q JOIN cat c ON length(q.q) > 0
+   AND (contains(replace(lower(c.title), ' ', ''), q.q) OR contains(replace(lower(c.author), ' ', ''), q.q)))
+SELECT query_id, novel_id, hit_rank FROM h WHERE hit_rank <= k"""
+)
+
+CATALOG_LOOKUP = (
+    "WITH "
+    + _CATALOG
+    + """SELECT r.request_id, c.* FROM req r JOIN cat c ON r.rid = c.novel_id"""
+)
+
+ESTIMATE_REVENUE = (
+    "WITH "
+    + _CATALOG
+    + """SELECT novel_id, predicted_paid_events_per_episode,
+       predicted_paid_events_per_episode * 100 AS revenue_per_episode FROM cat"""
+)
+
+RANK_PREDICTIONS = (
+    "WITH "
+    + _CATALOG
+    + """SELECT row_number() OVER (ORDER BY predicted_paid_events_per_episode DESC NULLS LAST, novel_id) AS rank,
+       novel_id, predicted_paid_events_per_episode
+FROM cat ORDER BY rank LIMIT 50"""
+)
+
+REQUEST_REVENUE = (
+    "WITH "
+    + _CATALOG
+    + f""", priced AS (
+  SELECT r.request_id, r.rid AS novel_id, c.novel_id IS NOT NULL AS found,
+         CASE WHEN r.unit_price IS NULL THEN 100
+              WHEN replace(regexp_replace(r.unit_price, '^{_WS}+|{_WS}+$', '', 'g'), ',', '') = '' THEN 0
+              WHEN regexp_full_match(replace(regexp_replace(r.unit_price, '^{_WS}+|{_WS}+$', '', 'g'), ',', ''),
+                                     '[0-9]+')
+                THEN TRY_CAST(replace(regexp_replace(r.unit_price, '^{_WS}+|{_WS}+$', '', 'g'), ',', '') AS BIGINT)
+         END AS price,
+         c.predicted_paid_events_per_episode AS p
+  FROM req r LEFT JOIN cat c ON r.rid = c.novel_id)
+SELECT request_id, novel_id, found, price, CASE WHEN found AND price IS NOT NULL THEN p * price END AS revenue_per_episode
+FROM priced"""
+)
+
+CATALOG_META = (
+    "WITH "
+    + DATASET_CTES
+    + """, fn AS (SELECT * FROM nv WHERE ds = 'free')
+SELECT CAST(min(timezone('Asia/Seoul', crawled_at)) AS DATE) AS first_collected,
+       CAST(max(timezone('Asia/Seoul', crawled_at)) AS DATE) AS last_collected,
+       count(*) AS novel_count,
+       (SELECT count(*) FROM free_ds) AS catalog_rows,
+       count(*) FILTER (WHERE title IS NULL OR title = '') AS missing_titles,
+       count(*) - (SELECT count(*) FROM free_ds f JOIN fn n ON f.novel_id = n.novel_id) AS left_out,
+       'nv.free' AS section, 10 AS n
+FROM fn"""
+)

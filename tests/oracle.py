@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -41,6 +42,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        v = datetime.datetime.combine(v, datetime.time())
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         v = v.replace(tzinfo=None)
     if isinstance(v, (int,)) and not isinstance(v, bool):

@@ -27,6 +27,34 @@ CASES = [
     ("median_baseline", jobs.median_baseline, plan_sql.MEDIAN_BASELINE),
     ("loglog_baseline", jobs.loglog_baseline, plan_sql.LOGLOG_BASELINE),
     ("revenue_leaderboard", jobs.revenue_leaderboard, plan_sql.REVENUE_LEADERBOARD),
+    ("duplicate_keys", jobs.duplicate_keys, op_sql.DUPLICATE_KEYS),
+    ("missing_rate", jobs.missing_rate, op_sql.MISSING_RATE),
+    ("negative_values", jobs.negative_values, op_sql.NEGATIVE_VALUES),
+    ("orphan_rows", jobs.orphan_rows, op_sql.ORPHAN_ROWS),
+    ("key_coverage", jobs.key_coverage, op_sql.KEY_COVERAGE),
+    ("validate_novels", jobs.validate_novels, op_sql.VALIDATE_NOVELS),
+    ("validate_episodes", jobs.validate_episodes, op_sql.VALIDATE_EPISODES),
+    ("validate_stats", jobs.validate_stats, op_sql.VALIDATE_STATS),
+    ("validate_run", jobs.validate_run, op_sql.VALIDATE_RUN),
+    ("contiguity_report", jobs.contiguity_report, op_sql.CONTIGUITY_REPORT),
+    ("quantile_profile", jobs.quantile_profile, op_sql.QUANTILE_PROFILE),
+    ("n_coverage", jobs.n_coverage, op_sql.N_COVERAGE),
+    ("target_validity", jobs.target_validity, op_sql.TARGET_VALIDITY),
+    ("entry_count_mismatch", jobs.entry_count_mismatch, op_sql.ENTRY_COUNT_MISMATCH),
+    ("paid_sample_report", jobs.paid_sample_report, op_sql.PAID_SAMPLE_REPORT),
+    ("clean_text", jobs.clean_text, op_sql.CLEAN_TEXT),
+    ("tokenize_genres", jobs.tokenize_genres, op_sql.TOKENIZE_GENRES),
+    ("extract_ids", jobs.extract_ids, op_sql.EXTRACT_IDS),
+    ("describe_measure", jobs.describe_measure, plan_sql.DESCRIBE_MEASURE),
+    ("covariate_shift", jobs.covariate_shift, plan_sql.COVARIATE_SHIFT),
+    ("genre_target_medians", jobs.genre_target_medians, plan_sql.GENRE_TARGET_MEDIANS),
+    ("histogram", jobs.histogram, plan_sql.HISTOGRAM),
+    ("catalog_search", jobs.catalog_search, plan_sql.CATALOG_SEARCH),
+    ("catalog_lookup", jobs.catalog_lookup, plan_sql.CATALOG_LOOKUP),
+    ("estimate_revenue", jobs.estimate_revenue, plan_sql.ESTIMATE_REVENUE),
+    ("rank_predictions", jobs.rank_predictions, plan_sql.RANK_PREDICTIONS),
+    ("request_revenue", jobs.request_revenue, plan_sql.REQUEST_REVENUE),
+    ("catalog_meta", jobs.catalog_meta, plan_sql.CATALOG_META),
 ]
 
 
