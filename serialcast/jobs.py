@@ -23,6 +23,7 @@ from serialcast.constants import (
 )
 from serialcast.functions import text as txt
 from serialcast.operators import catalog as cat
+from serialcast.operators import ingest as ing
 from serialcast.operators import profiling as prof
 from serialcast.operators import quality as qa
 from serialcast.operators import sequences as seq
@@ -34,8 +35,9 @@ from serialcast.plans.baselines import LogLogBaseline, MedianBaseline
 from serialcast.plans.scoring import rank_predictions as _rank_predictions
 from serialcast.plans.scoring import revenue_leaderboard as _leaderboard
 from serialcast.plans.scoring import score_dataset
-from serialcast.session import checkpoint_root, configure
+from serialcast.session import checkpoint_root, configure, scratch_path
 from serialcast.sources.tables import RawTables
+from serialcast.streaming import ingest as stream_ingest
 
 
 def _tables(spark: SparkSession, data_dir: str) -> RawTables:
@@ -80,11 +82,6 @@ def contiguity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return seq.contiguity_profile(_tables(spark, data_dir).episodes)
 
 
-def truncate_at_first_paid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per (run, novel) of the raw episodes: rows kept before the first paid one, and whether one existed."""
-    return seq.truncation_summary(_tables(spark, data_dir).episodes)
-
-
 # ---------------------------------------------------------------- targets and datasets
 
 
@@ -511,3 +508,107 @@ def catalog_meta(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> Data
     inputs = ds.free_inputs(_tables(spark, data_dir))
     free = ds.free_dataset(inputs, n)
     return cat.catalog_meta(inputs.first_novels, free, FREE_SECTION, n)
+
+
+# ---------------------------------------------------------------- landed responses
+
+
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tables(spark, data_dir).landed_payloads
+
+
+def explode_list_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per novel listed on each landed list page."""
+    items = ing.list_items(_landed(spark, data_dir))
+    return items.select("run_id", "section", "page", "pos", "novel_id", "title", "page_total")
+
+
+def list_page_range(spark: SparkSession, data_dir: str, start_page: int = 1, max_pages: int | None = None) -> DataFrame:
+    """The list pages each landed run walks."""
+    return ing.list_page_range(ing.list_items(_landed(spark, data_dir)), start_page, max_pages)
+
+
+def normalize_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed statistics rows of every listed novel of every landed list page."""
+    return ing.normalize_stats(ing.list_items(_landed(spark, data_dir)))
+
+
+def coerce_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw and boolean values of the three flags of every listed novel."""
+    return ing.coerce_flags(ing.list_items(_landed(spark, data_dir)))
+
+
+def coalesce_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which field alias supplied title, author, views and chapters in each landed detail."""
+    return ing.coalesce_aliases(_landed(spark, data_dir))
+
+
+def flatten_label_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres and tags of each landed detail as comma-joined text."""
+    return ing.flatten_label_lists(_landed(spark, data_dir))
+
+
+def normalize_novels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed novels rows of landed details of novels not quarantined."""
+    return ing.normalize_novels(_landed(spark, data_dir))
+
+
+def assemble_chapter_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items of each novel's landed chapter pages, in order, through the first short page."""
+    return ing.assemble_chapter_pages(_landed(spark, data_dir))
+
+
+def normalize_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed episodes rows of assembled chapter items of novels not quarantined."""
+    return ing.normalize_episodes(_landed(spark, data_dir))
+
+
+def quarantine_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Novels whose landed detail or examined chapter pages are malformed, with the reason."""
+    return ing.quarantine_payloads(_landed(spark, data_dir))
+
+
+def truncate_at_first_paid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (run, novel): rows kept before the first paid episode, and whether one existed.
+
+    Covers the raw episodes (landing order) and the freshly normalized episodes
+    of the landed runs (page, position order).
+    """
+    t = _tables(spark, data_dir)
+    raw = seq.truncation_summary(t.episodes)
+    fresh = seq.truncation_summary(ing.normalize_episodes(t.landed_payloads), F.struct("page", "pos"))
+    return raw.unionByName(fresh)
+
+
+# ---------------------------------------------------------------- resumable ingest of landed runs
+
+
+def _landed_source(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/landed_payloads.parquet"
+
+
+def ingest_landed_run(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Ingest every landed run once per novel id and report each requested id's outcome.
+
+    Writes novels, episodes, statistics, quarantined payloads and a ledger of
+    finished ids under ``store_root`` (a fresh folder under the checkpoint
+    directory by default) through a resumable stream.
+    """
+    configure(spark)
+    root = store_root or scratch_path(spark, "landed-ingest")
+    store = stream_ingest.run_landed_ingest(spark, _landed_source(data_dir), root)
+    return stream_ingest.read_outcomes(store).select("run_id", "novel_id", "outcome", "episode_rows", "stats_row")
+
+
+def ingest_summary(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Per landed run: novels, episodes and statistics written, rejected ids and whether it aborted."""
+    outcomes = ingest_landed_run(spark, data_dir, store_root)
+    return stream_ingest.ingest_summary(outcomes)
+
+
+def stats_snapshot_ingest(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """A statistics snapshot of every landed run's list pages, once per listed id; resumable."""
+    configure(spark)
+    root = store_root or scratch_path(spark, "stats-ingest")
+    store = stream_ingest.run_stats_ingest(spark, _landed_source(data_dir), root)
+    return stream_ingest.read_table(store, "novel_stats")
