@@ -19,6 +19,7 @@ from serialcast.constants import (
     PAID_COHORT,
     PAID_SECTION,
     SECTION_OF_COHORT,
+    PREDICTION,
     TARGET,
 )
 from serialcast.functions import text as txt
@@ -31,12 +32,16 @@ from serialcast.operators import support as sup
 from serialcast.operators.targets import paid_episode_counts as _paid_counts
 from serialcast.operators.targets import purchase_target as _purchase_target
 from serialcast.plans import datasets as ds
+from serialcast.plans import evaluation as ev
+from serialcast.plans import models as mdl
+from serialcast.plans import scoring
 from serialcast.plans.baselines import LogLogBaseline, MedianBaseline
 from serialcast.plans.scoring import rank_predictions as _rank_predictions
 from serialcast.plans.scoring import revenue_leaderboard as _leaderboard
 from serialcast.plans.scoring import score_dataset
 from serialcast.session import checkpoint_root, configure, scratch_path
 from serialcast.sources.tables import RawTables
+from serialcast.sources import snapshots as snap
 from serialcast.streaming import ingest as stream_ingest
 
 
@@ -612,3 +617,135 @@ def stats_snapshot_ingest(spark: SparkSession, data_dir: str, store_root: str |
     root = store_root or scratch_path(spark, "stats-ingest")
     store = stream_ingest.run_stats_ingest(spark, _landed_source(data_dir), root)
     return stream_ingest.read_table(store, "novel_stats")
+
+
+# ---------------------------------------------------------------- models
+
+
+def _model_inputs(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> tuple[DataFrame, DataFrame]:
+    free, labeled = _datasets(spark, data_dir, n)
+    return free, labeled
+
+
+def genre_multi_hot(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    """Genre indicators (one row per set indicator) of both datasets, vocabulary from the labeled one."""
+    free, labeled = _model_inputs(spark, data_dir, n)
+    lab = mdl.genre_multi_hot(labeled, labeled).select(F.lit("labeled").alias("dataset"), "novel_id", "token")
+    fre = mdl.genre_multi_hot(labeled, free).select(F.lit("free").alias("dataset"), "novel_id", "token")
+    return lab.unionByName(fre)
+
+
+def impute_log_scale(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    """Prepared numeric features of both datasets under the labeled dataset's fit."""
+    free, labeled = _model_inputs(spark, data_dir, n)
+    feats = seq.feature_names(n)
+    lab = mdl.impute_log_scale(labeled, labeled, feats).select(F.lit("labeled").alias("dataset"), "*")
+    fre = mdl.impute_log_scale(labeled, free, feats).select(F.lit("free").alias("dataset"), "*")
+    return lab.unionByName(fre)
+
+
+def stratified_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Seeded 80/20 split of the labeled dataset, stratified by target decile."""
+    _, labeled = _model_inputs(spark, data_dir)
+    return ev.stratified_split(labeled, seed)
+
+
+def regression_metrics(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    """Metrics of the one-feature model fitted and scored on the whole labeled dataset."""
+    _, labeled = _model_inputs(spark, data_dir, n)
+    return ev.regression_metrics(ev.scored_pairs(LogLogBaseline(n).fit(labeled), labeled))
+
+
+def cross_validate(spark: SparkSession, data_dir: str, folds: int = 5, n: int = DEFAULT_N) -> DataFrame:
+    """Five-fold cross-validated metrics of the one-feature model over the labeled dataset."""
+    _, labeled = _model_inputs(spark, data_dir, n)
+    return ev.cross_validate(LogLogBaseline(n), labeled, folds, keep=materialize)
+
+
+def _fit_and_score(spark: SparkSession, data_dir: str, estimator) -> DataFrame:
+    free, labeled = _model_inputs(spark, data_dir)
+    return estimator.fit(labeled).transform(free).select("novel_id", F.col("prediction").cast("double"))
+
+
+def ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge (alpha 1.0) predictions for every free dataset row."""
+    return _fit_and_score(spark, data_dir, mdl.ridge())
+
+
+def elastic_net_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elastic-net (alpha 0.01, L1 ratio 0.5) predictions for every free dataset row."""
+    return _fit_and_score(spark, data_dir, mdl.elastic_net())
+
+
+def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random-forest (300 trees) predictions for every free dataset row."""
+    return _fit_and_score(spark, data_dir, mdl.random_forest())
+
+
+def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gradient-boosted-tree predictions for every free dataset row."""
+    return _fit_and_score(spark, data_dir, mdl.boosted_trees())
+
+
+def log_target_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of the log-target pipeline around the first candidate learner (ridge)."""
+    return _fit_and_score(spark, data_dir, mdl.candidates()[0])
+
+
+def error_by_band(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    """Holdout MdAPE per support band of the one-feature model, bounds from the training part."""
+    _, labeled = _model_inputs(spark, data_dir, n)
+    train, holdout = ev.split_frames(labeled, materialize(ev.stratified_split(labeled)))
+    return ev.error_by_band(LogLogBaseline(n).fit(train), train, holdout, n)
+
+
+_SELECTIONS: dict = {}
+
+
+def _selection(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> tuple[ev.Selection, DataFrame, DataFrame]:
+    """Model selection over the labeled dataset, computed once per session and folder."""
+    key = (spark.sparkContext.applicationId, data_dir, n)
+    if key not in _SELECTIONS:
+        free, labeled = _model_inputs(spark, data_dir, n)
+        sel = ev.select_model(
+            labeled, [MedianBaseline(), LogLogBaseline(n)], mdl.candidates(n), keep=materialize
+        )
+        _SELECTIONS[key] = (sel, free, labeled)
+    return _SELECTIONS[key]
+
+
+def train_select_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Leaderboard of baselines and candidates; the winner is refitted and stored with its metadata."""
+    sel, _, labeled = _selection(spark, data_dir)
+    root = model_dir or scratch_path(spark, "models")
+    scoring.publish_model(sel, labeled, root)
+    return sel.leaderboard
+
+
+def batch_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every free serial scored by the selected model, highest prediction first; stored as a dated snapshot."""
+    sel, free, labeled = _selection(spark, data_dir)
+    bounds = sup.support_bounds(labeled, "free_views_1_10")
+    scores = materialize(score_dataset(sel.refit, free, bounds))
+    root = out_dir or scratch_path(spark, "predictions")
+    snap.write_dated_snapshot(scores, f"{root}/predictions")
+    return scores.orderBy(F.col(PREDICTION).desc_nulls_last(), "novel_id")
+
+
+def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The searchable catalog of the selected model's scores, highest prediction first."""
+    sel, free, labeled = _selection(spark, data_dir)
+    bounds = sup.support_bounds(labeled, "free_views_1_10")
+    scores = score_dataset(sel.refit, free, bounds)
+    first = ds.free_inputs(_tables(spark, data_dir)).first_novels
+    return cat.build_catalog(scores, first).orderBy(F.col(PREDICTION).desc_nulls_last(), "novel_id")
+
+
+def permutation_importance(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    """Fall in holdout R-squared when each input column is shuffled, for the selected candidate."""
+    sel, _, labeled = _selection(spark, data_dir, n)
+    estimator = next(c for c in mdl.candidates(n) if c.name == sel.selected)
+    split = materialize(ev.stratified_split(labeled))
+    train, holdout = ev.split_frames(labeled, split)
+    holdout = materialize(holdout)
+    return ev.permutation_importance(estimator.fit(train), holdout, ["genres", *seq.feature_names(n)])

@@ -43,3 +43,79 @@ def rank_predictions(catalog: DataFrame, k: int | None = 50) -> DataFrame:
     top = catalog.orderBy(*order).limit(int(k))
     # At most k rows: ordering them in one task is bounded by k.
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank"), "novel_id", PREDICTION)
+
+
+# ---------------------------------------------------------------- stored models and bundles
+
+
+def publish_model(selection, labeled: DataFrame, root: str, n: int = DEFAULT_N, snapshot_date: str | None = None) -> str:
+    """Store the refitted winner under ``root/<date>/``: the pipeline plus a metadata table.
+
+    Metadata holds the model name, support bounds over the whole labeled set,
+    training time, training rows and the leaderboard metrics. Returns the folder.
+    """
+    from serialcast.operators.support import support_bounds
+    from serialcast.sources.snapshots import seoul_today
+
+    date = snapshot_date or seoul_today()
+    folder = f"{root.rstrip('/')}/{date}"
+    selection.refit.save(f"{folder}/pipeline")
+    bounds = support_bounds(labeled, f"free_views_1_{n}")
+    meta = bounds.select(
+        F.lit(selection.selected).alias("model"),
+        "lower",
+        "upper",
+        F.lit(float(selection.trained_at)).alias("trained_at_epoch"),
+        F.lit(int(selection.train_rows)).cast("long").alias("train_rows"),
+        F.lit(date).alias("snapshot_date"),
+    )
+    meta.write.mode("overwrite").parquet(f"{folder}/metadata")
+    selection.leaderboard.write.mode("overwrite").parquet(f"{folder}/metrics")
+    return folder
+
+
+BUNDLE_PARTS = ("pipeline", "metadata", "metrics", "catalog", "catalog_meta")
+
+
+def newest_model_folder(spark, root: str) -> str | None:
+    """The newest dated folder under a model root, or None."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    dates = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
+    return f"{root.rstrip('/')}/{dates[-1]}" if dates else None
+
+
+def write_bundle(spark, model_folder: str, catalog: DataFrame, catalog_meta: DataFrame, bundle_root: str) -> str:
+    """Bundle a stored model with the catalog and its metadata for lookup; returns the bundle folder."""
+    from serialcast.plans.models import FittedModel
+
+    name = model_folder.rstrip("/").rsplit("/", 1)[-1]
+    folder = f"{bundle_root.rstrip('/')}/{name}"
+    meta = spark.read.parquet(f"{model_folder}/metadata")
+    FittedModel.load(meta.first()["model"], f"{model_folder}/pipeline").save(f"{folder}/pipeline")
+    meta.write.mode("overwrite").parquet(f"{folder}/metadata")
+    spark.read.parquet(f"{model_folder}/metrics").write.mode("overwrite").parquet(f"{folder}/metrics")
+    catalog.write.mode("overwrite").parquet(f"{folder}/catalog")
+    catalog_meta.write.mode("overwrite").parquet(f"{folder}/catalog_meta")
+    return folder
+
+
+class BundleError(RuntimeError):
+    """Raised when a bundle lacks parts; the message names every missing one."""
+
+
+def load_bundle(spark, folder: str) -> dict:
+    """The parts of a bundle (pipeline as a fitted model, the rest as DataFrames)."""
+    from serialcast.plans.models import FittedModel
+
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    missing = [p for p in BUNDLE_PARTS if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{p}"))]
+    if missing:
+        raise BundleError(f"bundle {folder} lacks: {', '.join(missing)}")
+    parts = {p: spark.read.parquet(f"{folder}/{p}") for p in BUNDLE_PARTS if p != "pipeline"}
+    parts["pipeline"] = FittedModel.load(parts["metadata"].first()["model"], f"{folder}/pipeline")
+    return parts
