@@ -41,6 +41,7 @@ from serialcast.plans.scoring import revenue_leaderboard as _leaderboard
 from serialcast.plans.scoring import score_dataset
 from serialcast.session import checkpoint_root, configure, scratch_path
 from serialcast.sources.tables import RawTables
+from serialcast.sources import sinks
 from serialcast.sources import snapshots as snap
 from serialcast.streaming import ingest as stream_ingest
 
@@ -749,3 +750,41 @@ def permutation_importance(spark: SparkSession, data_dir: str, n: int = DEFAULT_
     train, holdout = ev.split_frames(labeled, split)
     holdout = materialize(holdout)
     return ev.permutation_importance(estimator.fit(train), holdout, ["genres", *seq.feature_names(n)])
+
+
+# ---------------------------------------------------------------- landed files, sinks and snapshots
+
+
+def latest_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest landed file, and the run its name carries, per raw table and file prefix."""
+    return snap.latest_snapshot_scan(_tables(spark, data_dir).snapshot_files)
+
+
+def paired_run_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per prefix, the run of the newest novels file with its same-run episodes, and their row counts."""
+    t = _tables(spark, data_dir)
+    return snap.paired_run_scan(t.snapshot_files, t.novels, t.episodes)
+
+
+def run_sink(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Stores every (cohort, run) slice of episodes, rewrites the newest free slice, and counts what is stored."""
+    t = _tables(spark, data_dir)
+    root = store or scratch_path(spark, "run-sink")
+    sinks.write_run_slices(t.episodes, root)
+    newest_free = ds.cohort_slice(t.episodes, "free", ds.newest_run(t.novels, "free"))
+    sinks.write_run_slices(newest_free, root)
+    stored = spark.read.parquet(root)
+    return stored.groupBy("cohort", "run_id").agg(F.count("*").cast("long").alias("row_count"))
+
+
+def dated_snapshot_sink(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Dated dataset snapshots: a new date adds a snapshot, the same date replaces it; rows per date."""
+    free, labeled = _datasets(spark, data_dir)
+    root = store or scratch_path(spark, "dated-snapshots")
+    snap.write_dated_snapshot(free, root, "20250401")
+    snap.write_dated_snapshot(labeled, root, "20250402")
+    snap.write_dated_snapshot(free, root, "20250402")
+    stored = spark.read.option("mergeSchema", True).parquet(root)
+    return stored.groupBy(F.col("snapshot_date").cast("string").alias("snapshot_date")).agg(
+        F.count("*").cast("long").alias("row_count")
+    )

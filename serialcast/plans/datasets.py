@@ -162,3 +162,27 @@ def dataset_funnel(inputs: CohortInputs, n: int = DEFAULT_N) -> DataFrame:
         "target_median",
         "target_max",
     )
+
+
+def feature_contract(df: DataFrame, n: int = DEFAULT_N, with_target: bool = True) -> DataFrame:
+    """``column_name, problem``: expected names that are missing and present names that are unexpected.
+
+    Both kinds are reported together; an exact match (in any order) gives no row.
+    Unexpected names include columns that would leak the outcome or depend on
+    the cohort (lifetime counts, tags, status).
+    """
+    expected = dataset_columns(n, with_target)
+    present = df.columns
+    rows = [(c, "missing") for c in expected if c not in present]
+    rows += [(c, "unexpected") for c in present if c not in expected]
+    return df.sparkSession.createDataFrame(rows, "column_name string, problem string")
+
+
+def assert_feature_contract(df: DataFrame, n: int = DEFAULT_N, with_target: bool = True) -> DataFrame:
+    """Returns ``df`` projected to the contract columns; raises naming every missing and unexpected column."""
+    expected = dataset_columns(n, with_target)
+    missing = [c for c in expected if c not in df.columns]
+    unexpected = [c for c in df.columns if c not in expected]
+    if missing or unexpected:
+        raise ValueError(f"dataset columns differ: missing {missing}, unexpected {unexpected}")
+    return df.select(*expected)

@@ -36,7 +36,8 @@ SCHEMAS = {"novels": NOVELS_SCHEMA, "episodes": EPISODES_SCHEMA, "novel_stats":
 
 
 def _typed(column: str, dtype) -> F.Column:
-    c = F.col(column)
+    # An empty field is NULL whether or not it was quoted.
+    c = F.nullif(F.col(column), F.lit(""))
     if isinstance(dtype, LongType):
         # '10.0' is how a whole number lands when its batch held a missing value.
         return F.coalesce(c.try_cast("long"), c.try_cast("decimal(38,6)").try_cast("long")).alias(column)
