@@ -788,3 +788,43 @@ def dated_snapshot_sink(spark: SparkSession, data_dir: str, store: str | None =
     return stored.groupBy(F.col("snapshot_date").cast("string").alias("snapshot_date")).agg(
         F.count("*").cast("long").alias("row_count")
     )
+
+
+# ---------------------------------------------------------------- model bundles and scoring landed responses
+
+
+def publish_bundle(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the dated selected model, bundle the newest stored one with the catalog and its metadata.
+
+    Returns the bundle's manifest read back from storage: one row per part
+    with its row count, the model name and the snapshot date.
+    """
+    sel, _, labeled = _selection(spark, data_dir)
+    base = root or scratch_path(spark, "bundle")
+    scoring.publish_model(sel, labeled, f"{base}/models")
+    newest = scoring.newest_model_folder(spark, f"{base}/models")
+    catalog = build_catalog(spark, data_dir)
+    meta = catalog_meta(spark, data_dir)
+    folder = scoring.write_bundle(spark, newest, catalog, meta, f"{base}/bundles")
+    parts = scoring.load_bundle(spark, folder)
+    head = parts["metadata"].select("model", "snapshot_date")
+    counted = [
+        parts[p].agg(F.count("*").cast("long").alias("row_count")).select(F.lit(p).alias("part"), "row_count")
+        for p in scoring.BUNDLE_PARTS
+        if p != "pipeline"
+    ]
+    manifest = counted[0]
+    for c in counted[1:]:
+        manifest = manifest.unionByName(c)
+    info = head.first()
+    return manifest.select(
+        "part", "row_count", F.lit(info["model"]).alias("model"), F.lit(info["snapshot_date"]).alias("snapshot_date")
+    )
+
+
+def score_payloads(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    """Score every novel requested in the landed responses with the selected model, or say why not."""
+    sel, _, labeled = _selection(spark, data_dir, n)
+    bounds = materialize(sup.support_bounds(labeled, f"free_views_1_{n}"))
+    landed = _landed(spark, data_dir)
+    return scoring.score_payloads(landed, sel.refit, bounds, n, keep=materialize)

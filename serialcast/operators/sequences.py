@@ -148,6 +148,16 @@ def first_n_features(episodes: DataFrame, n: int = DEFAULT_N, deduplicated: bool
     views at rank n and at rank 3 over views at rank 1 (NULL when that is 0 or
     NULL), and the full run length.
     """
+    feats = window_features(episodes, n, deduplicated)
+    return feats.where(F.col("leading_free_episodes") >= n)
+
+
+def window_features(episodes: DataFrame, n: int = DEFAULT_N, deduplicated: bool = False) -> DataFrame:
+    """The :func:`first_n_features` columns for every novel whose run has at least one episode.
+
+    Runs shorter than ``n`` keep their rows, so callers can report the run
+    length of a novel that has too few free episodes to be scored.
+    """
     if n < 3:
         raise ValueError(f"the feature window needs at least 3 episodes, got n={n}")
     deduped = episodes if deduplicated else dedupe_episodes(episodes)
@@ -163,7 +173,7 @@ def first_n_features(episodes: DataFrame, n: int = DEFAULT_N, deduplicated: bool
         F.coalesce(F.sum("like_count"), F.lit(0)).cast("long").alias(f"likes_1_{n}"),
         F.coalesce(F.sum("comment_count"), F.lit(0)).cast("long").alias(f"comments_1_{n}"),
     )
-    return agg.where(F.col("leading_free_episodes") >= n).select(
+    return agg.select(
         *NOVEL_KEY,
         F.col("leading_free_episodes").cast("long"),
         *feature_names(n),

@@ -119,3 +119,81 @@ def load_bundle(spark, folder: str) -> dict:
     parts = {p: spark.read.parquet(f"{folder}/{p}") for p in BUNDLE_PARTS if p != "pipeline"}
     parts["pipeline"] = FittedModel.load(parts["metadata"].first()["model"], f"{folder}/pipeline")
     return parts
+
+
+# ---------------------------------------------------------------- scoring straight from landed responses
+
+SCORE_REASONS = ("blocked", "unavailable", "too_few_free_episodes")
+
+
+def score_payloads(landed: DataFrame, model, bounds: DataFrame, n: int = DEFAULT_N, keep=None) -> DataFrame:
+    """One scoring result per requested novel of landed responses, with a reason for each failure.
+
+    Requests are the distinct ``(run_id, novel_id)`` of detail responses.
+    Checks run in order: every detail response refused ('blocked'); no
+    status-200 detail, or the payloads are quarantined ('unavailable'); a
+    leading free run shorter than ``n`` episodes ('too_few_free_episodes',
+    reporting its length, possibly 0). Otherwise the novel is scored like the
+    batch: rounded prediction of ``model`` and support band against ``bounds``.
+
+    Everything is per-novel aggregates joined on the novel key, so no novel's
+    rows meet in one task beyond what the sequence operators bound.
+    ``keep`` is applied to the parsed pages and details that several branches
+    share (pass a checkpointing function to compute them once).
+    """
+    from serialcast.functions import json as J
+    from serialcast.functions.text import clean_text
+    from serialcast.operators import ingest as ing
+    from serialcast.operators.sequences import NOVEL_KEY, dedupe_keep_first, window_features
+
+    keep = keep or (lambda df: df)
+    views = f"free_views_1_{n}"
+    pages = keep(ing.chapter_pages(landed))
+    det = keep(ing.details(landed))
+    rejects = ing.quarantine_from(det, pages).select(*NOVEL_KEY, F.lit(True).alias("_rejected"))
+    status = ing.detail_status(landed)
+
+    valid = det.where(J.is_object(F.col("info"))).join(rejects, NOVEL_KEY, "left_anti")
+    novels = ing.map_novels(valid).select(
+        "run_id", F.col("requested_id").alias("novel_id"), "crawled_at", "title", "author", "genres"
+    )
+    first = dedupe_keep_first(novels, NOVEL_KEY, seq_col="crawled_at").select(
+        *NOVEL_KEY, clean_text("title").alias("title"), clean_text("author").alias("author"), "genres"
+    )
+
+    items = ing.chapter_items(pages).join(rejects, NOVEL_KEY, "left_anti")
+    episodes = ing.map_episodes(items).withColumn("ingest_seq", F.struct("page", "pos"))
+    feats = window_features(episodes, n)
+
+    decided = keep(
+        status.join(rejects, NOVEL_KEY, "left")
+        .join(first, NOVEL_KEY, "left")
+        .join(feats, NOVEL_KEY, "left")
+        .withColumn(
+            "reason",
+            F.when(F.coalesce(F.col("all_blocked"), F.lit(False)), F.lit(SCORE_REASONS[0]))
+            .when(
+                ~F.coalesce(F.col("any_ok"), F.lit(False)) | F.coalesce(F.col("_rejected"), F.lit(False)),
+                F.lit(SCORE_REASONS[1]),
+            )
+            .when(F.coalesce(F.col("leading_free_episodes"), F.lit(0)) < n, F.lit(SCORE_REASONS[2])),
+        )
+    )
+    ok = F.col("reason").isNull()
+    scorable = decided.where(ok)
+    scored = support_band(
+        model.transform(scorable).withColumn(PREDICTION, rounded()), bounds, views
+    ).select(*NOVEL_KEY, PREDICTION, "support_band")
+    known = F.coalesce(~F.col("reason").isin(*SCORE_REASONS[:2]), F.lit(True))
+    return decided.join(scored, NOVEL_KEY, "left").select(
+        *NOVEL_KEY,
+        ok.alias("ok"),
+        "reason",
+        F.when(known, F.col("title")).alias("title"),
+        F.when(known, F.col("author")).alias("author"),
+        F.when(known, F.coalesce(F.col("leading_free_episodes"), F.lit(0))).cast("long").alias(
+            "leading_free_episodes"
+        ),
+        F.when(ok, F.col(PREDICTION)).cast("long").alias(PREDICTION),
+        F.when(ok, F.col("support_band")).alias("support_band"),
+    )
