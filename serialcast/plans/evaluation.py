@@ -53,7 +53,7 @@ def regression_metrics(pairs: DataFrame, y: str = "y", p: str = "p", clip: bool
         F.sum((ly - lp) ** 2).alias("_ssr"),
         (F.var_pop(ly) * F.count("*")).alias("_sst"),
         F.avg(F.abs(F.col("_p") - F.col("_y"))).alias("mae"),
-        F.median(F.abs(F.col("_p") - F.col("_y")) / F.col("_y") * 100).alias("mdape"),
+        F.median(F.try_divide(F.abs(F.col("_p") - F.col("_y")), F.col("_y")) * 100).alias("mdape"),
     )
     ranked = average_ranks(average_ranks(base, "_p", "_rp"), "_y", "_ry")
     corr = ranked.agg(
@@ -178,7 +178,7 @@ def error_by_band(model, train: DataFrame, holdout: DataFrame, n: int = DEFAULT_
     banded = support_band(scored, bounds, views)
     return banded.groupBy("support_band").agg(
         F.count("*").cast("long").alias("rows"),
-        F.median(F.abs(F.col("_p") - F.col("_y")) / F.col("_y") * 100).cast("double").alias("mdape"),
+        F.median(F.try_divide(F.abs(F.col("_p") - F.col("_y")), F.col("_y")) * 100).cast("double").alias("mdape"),
     )
 
 
