@@ -6,7 +6,9 @@ import pytest
 
 from serialcast import jobs
 from serialcast.operators import sql as op_sql
+from serialcast.operators.sequences import truncation_summary
 from serialcast.plans import sql as plan_sql
+from serialcast.sources.tables import RawTables
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -15,7 +17,8 @@ CASES = [
     ("first_n_features", jobs.first_n_features, op_sql.FIRST_N_FEATURES),
     ("novel_features", jobs.novel_features, op_sql.NOVEL_FEATURES),
     ("contiguity_profile", jobs.contiguity_profile, op_sql.CONTIGUITY_PROFILE),
-    ("truncation_summary", jobs.truncate_at_first_paid, op_sql.TRUNCATION_SUMMARY),
+    ("truncation_summary", lambda spark, folder: truncation_summary(RawTables(spark, folder).episodes),
+     op_sql.TRUNCATION_SUMMARY),
     ("paid_episode_counts", jobs.paid_episode_counts, op_sql.PAID_EPISODE_COUNTS),
     ("purchase_target", jobs.purchase_target, plan_sql.PURCHASE_TARGET),
     ("build_free_dataset", jobs.build_free_dataset, plan_sql.BUILD_FREE_DATASET),
