@@ -144,13 +144,11 @@ def approx_support_bounds(spark: SparkSession, data_dir: str, n: int = DEFAULT_N
     """Sketch-based support bounds, and how many free rows fall inside them."""
     free, labeled = _datasets(spark, data_dir, n)
     views = f"free_views_1_{n}"
-    bounds = sup.approx_support_bounds(labeled, views)
-    inside = free.crossJoin(F.broadcast(bounds)).agg(
-        F.count_if(
-            F.col(views).isNull() | ((F.col(views) >= F.col("lower")) & (F.col(views) <= F.col("upper")))
-        ).alias("band_normal_free")
+    lower, upper = sup.bound_values(sup.approx_support_bounds(labeled, views))
+    inside = F.col(views).isNull() | ((F.col(views) >= lower) & (F.col(views) <= upper))
+    return free.agg(F.count_if(inside).cast("long").alias("band_normal_free")).select(
+        lower.alias("lower"), upper.alias("upper"), "band_normal_free"
     )
-    return bounds.crossJoin(inside).select("lower", "upper", F.col("band_normal_free").cast("long"))
 
 
 def support_band(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
@@ -183,8 +181,13 @@ def loglog_baseline(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> D
     free, labeled = _datasets(spark, data_dir, n)
     model = LogLogBaseline(n)
     fitted = model.fit(labeled)
-    coef = model.coefficients(labeled)
-    return fitted.transform(free).crossJoin(F.broadcast(coef)).select("novel_id", "prediction", "slope", "intercept")
+    line = fitted.values()
+    return fitted.transform(free).select(
+        "novel_id",
+        "prediction",
+        F.lit(line["_slope"]).cast("double").alias("slope"),
+        F.lit(line["_intercept"]).cast("double").alias("intercept"),
+    )
 
 
 def revenue_leaderboard(

@@ -43,12 +43,17 @@ def band_of(value, lower, upper):
     )
 
 
+def bound_values(bounds: DataFrame) -> tuple[F.Column, F.Column]:
+    """The two numbers of a one-row bounds table, as double literals."""
+    row = bounds.select("lower", "upper").first()
+    lower, upper = (None, None) if row is None else (row["lower"], row["upper"])
+    return F.lit(lower).cast("double"), F.lit(upper).cast("double")
+
+
 def support_band(df: DataFrame, bounds: DataFrame, column: str = "free_views_1_10") -> DataFrame:
     """Adds ``support_band`` to every row. ``bounds`` is the one-row bounds table."""
-    b = F.broadcast(bounds.select(F.col("lower").alias("_lower"), F.col("upper").alias("_upper")))
-    return df.crossJoin(b).withColumn(
-        "support_band", band_of(F.col(column), F.col("_lower"), F.col("_upper"))
-    ).drop("_lower", "_upper")
+    lower, upper = bound_values(bounds)
+    return df.withColumn("support_band", band_of(F.col(column), lower, upper))
 
 
 def band_distribution(banded: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Baseline predictors of purchases per paid episode.
 
 Both fit to a one-row parameter table computed by a single aggregate over the
-training rows; scoring cross-joins that broadcast row onto the rows to score.
+training rows; scoring reads that row once and applies its numbers as literals.
 """
 
 from __future__ import annotations
@@ -22,10 +22,16 @@ class FittedParams:
     params: DataFrame
     expression: object  # callable(params columns) -> Column
 
+    def values(self) -> dict:
+        """The fitted parameters (computed once)."""
+        if not hasattr(self, "_values"):
+            row = self.params.first()
+            self._values = {c: (None if row is None else row[c]) for c in self.params.columns}
+        return self._values
+
     def transform(self, df: DataFrame) -> DataFrame:
-        return df.crossJoin(F.broadcast(self.params)).withColumn("prediction", self.expression()).drop(
-            *self.params.columns
-        )
+        params = [F.lit(v).cast("double").alias(c) for c, v in self.values().items()]
+        return df.select("*", *params).withColumn("prediction", self.expression()).drop(*self.params.columns)
 
 
 class MedianBaseline:
