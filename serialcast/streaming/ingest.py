@@ -115,6 +115,30 @@ def _chapters_complete(pages: DataFrame) -> DataFrame:
     return ended.unionByName(paid.select(*NOVEL_KEY)).distinct()
 
 
+OUTCOME_SCHEMA = "run_id string, novel_id string, outcome string, episode_rows bigint, stats_row boolean"
+
+
+def _late_listings(store: IngestStore, batch_id: int, stats: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Statistics rows, and updated outcomes, of ids finished earlier whose list item lands only now.
+
+    An id can be finished from its detail and chapter pages before the list
+    page naming it lands; its statistics row is written when the list item
+    arrives, and a newer outcome row records it.
+    """
+    earlier = store.read("outcomes", OUTCOME_SCHEMA, before=batch_id)
+    latest = earlier.groupBy(*NOVEL_KEY).agg(F.max("batch_id").alias("batch_id"))
+    prior = earlier.join(latest, [*NOVEL_KEY, "batch_id"]).drop("batch_id")
+    waiting = prior.where((F.col("outcome") != "blocked") & ~F.col("stats_row"))
+    late_stats = _keep(stats.join(waiting.select(*NOVEL_KEY), NOVEL_KEY, "left_semi"))
+    late_outcomes = waiting.join(late_stats.select(*NOVEL_KEY).distinct(), NOVEL_KEY, "left_semi").withColumn(
+        "stats_row", F.lit(True)
+    )
+    return late_stats, late_outcomes.select(*OUTCOME_SCHEMA_COLUMNS)
+
+
+OUTCOME_SCHEMA_COLUMNS = [c.split()[0] for c in OUTCOME_SCHEMA.split(", ")]
+
+
 def process_landed(
     store: IngestStore,
     batch_id: int,
@@ -142,12 +166,13 @@ def process_landed(
             .unionByName(decided.where(F.col("outcome") == "done").join(complete, NOVEL_KEY, "left_semi").select(*NOVEL_KEY))
         )
     ready = _keep(ready.distinct())
+    late_stats, late_outcomes = _late_listings(store, batch_id, result.stats)
     store.write(result.novels.join(ready, NOVEL_KEY, "left_semi"), "novels", batch_id)
     store.write(result.episodes.join(ready, NOVEL_KEY, "left_semi"), "episodes", batch_id)
-    store.write(result.stats.join(ready, NOVEL_KEY, "left_semi"), "novel_stats", batch_id)
+    store.write(result.stats.join(ready, NOVEL_KEY, "left_semi").unionByName(late_stats), "novel_stats", batch_id)
     store.write(result.rejects.join(ready, NOVEL_KEY, "left_semi"), "rejects", batch_id)
     finished = outcomes.join(ready, NOVEL_KEY, "left_semi")
-    store.write(finished, "outcomes", batch_id)
+    store.write(finished.unionByName(late_outcomes), "outcomes", batch_id)
     # The ledger goes last: an id counts as finished only once its rows are stored.
     store.write(finished.where(F.col("outcome") != "blocked").select(*NOVEL_KEY, "outcome"), "ledger", batch_id)
 

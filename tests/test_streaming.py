@@ -76,3 +76,18 @@ def test_no_id_finished_twice(streamed):
     store = streamed[3]
     ledger = stream_ingest.read_table(store, "ledger")
     assert ledger.count() == ledger.select("run_id", "novel_id").distinct().count()
+
+
+def test_list_page_landing_after_its_novel_still_gives_stats(spark, small_dir, tmp_path):
+    landed = read_table(spark, small_dir, "landed_payloads")
+    source = str(tmp_path / "landed")
+    # Details and chapter pages first, list pages last.
+    landed.where(F.col("kind") != "list").coalesce(1).write.parquet(source)
+    time.sleep(1.1)
+    landed.where(F.col("kind") == "list").coalesce(1).write.mode("append").parquet(source)
+    store = stream_ingest.run_landed_ingest(spark, source, str(tmp_path / "store"), max_files_per_trigger=1)
+    batch = ing.LandedIngest(landed)
+    assert _rows(stream_ingest.read_outcomes(store).select(*OUTCOME_COLUMNS)) == _rows(
+        batch.outcomes.select(*OUTCOME_COLUMNS)
+    )
+    assert _rows(stream_ingest.read_table(store, "novel_stats")) == _rows(batch.stats)
