@@ -4,14 +4,15 @@ A stream over the landed-responses table feeds ``foreachBatch``. Each
 micro-batch:
 
 1. stages its rows under ``staged/batch_id=N`` (overwritten on replay);
-2. reads everything staged so far, minus ids the ledger finished in *earlier*
-   batches;
+2. reads its own detail and chapter rows plus the rows still open after the
+   previous batch (its *carry*), minus ids the ledger finished in *earlier*
+   batches, and every list page staged so far;
 3. finishes the ids whose responses are complete: a detail response landed and
    it failed, or the payloads are malformed, or the chapter pages reached their
    last (short) page or, for finished paid serials, a paid episode;
 4. overwrites ``novels``, ``episodes``, ``novel_stats``, ``rejects`` and
-   ``outcomes`` at ``batch_id=N`` for those ids, and only then the ledger
-   partition ``ledger/batch_id=N``.
+   ``outcomes`` at ``batch_id=N`` for those ids, then the ledger partition
+   ``ledger/batch_id=N``, then the carry of the rows still open.
 
 A replayed batch rewrites the same partitions, so nothing is written twice,
 and a restart resumes from the stream checkpoint. Blocked ids are reported but
@@ -91,6 +92,13 @@ class IngestStore:
             df = df.where(F.col("batch_id") < before)
         return df
 
+    def carry(self, batch_id: int, like: DataFrame) -> DataFrame:
+        """The open rows carried out of ``batch_id`` (none before the first batch), shaped like ``like``."""
+        path = self.path("carry", batch_id)
+        if batch_id < 0 or not _exists(self.spark, path):
+            return like.limit(0)
+        return self.spark.read.parquet(path).select(*like.columns)
+
     def latest_batch(self) -> int:
         staged = self.read("staged")
         if staged is None:
@@ -147,10 +155,16 @@ def process_landed(
     max_pages: int | None = None,
 ) -> None:
     """Finish the ready ids of everything staged up to ``batch_id`` (every remaining id when ``final``)."""
-    staged = store.read("staged").where(F.col("batch_id") <= batch_id).drop("batch_id")
+    staged = store.read("staged")
+    lists = staged.where((F.col("batch_id") <= batch_id) & (F.col("kind") == "list")).drop("batch_id")
+    fresh = staged.where((F.col("batch_id") == batch_id) & (F.col("kind") != "list")).drop("batch_id")
     done = store.read("ledger", "run_id string, novel_id string, outcome string", before=batch_id)
-    # Rows without a novel id (list pages) never match the ledger and always stay.
-    pending = _keep(staged.join(done.select(*NOVEL_KEY), NOVEL_KEY, "left_anti"))
+    # Unfinished detail and chapter rows of earlier batches come from the previous
+    # batch's carry, so a batch reads its own rows and what is still open, not
+    # the whole history. List pages have no novel id and always stay.
+    carried = store.carry(batch_id - 1, fresh)
+    open_rows = carried.unionByName(fresh).join(done.select(*NOVEL_KEY), NOVEL_KEY, "left_anti")
+    pending = _keep(open_rows.unionByName(lists))
     result = ing.LandedIngest(pending, start_page, max_pages, keep=_keep)
     # Ids listed again on a page are not requested again once finished.
     outcomes = result.outcomes.join(done.select(*NOVEL_KEY), NOVEL_KEY, "left_anti")
@@ -173,8 +187,13 @@ def process_landed(
     store.write(result.rejects.join(ready, NOVEL_KEY, "left_semi"), "rejects", batch_id)
     finished = outcomes.join(ready, NOVEL_KEY, "left_semi")
     store.write(finished.unionByName(late_outcomes), "outcomes", batch_id)
-    # The ledger goes last: an id counts as finished only once its rows are stored.
-    store.write(finished.where(F.col("outcome") != "blocked").select(*NOVEL_KEY, "outcome"), "ledger", batch_id)
+    # The ledger goes after the data: an id counts as finished only once its rows are stored.
+    ledger = finished.where(F.col("outcome") != "blocked").select(*NOVEL_KEY, "outcome")
+    store.write(ledger, "ledger", batch_id)
+    if not final:
+        # What stays open is carried into the next batch; a replay rewrites it identically.
+        still_open = pending.where(F.col("kind") != "list").join(ledger.select(*NOVEL_KEY), NOVEL_KEY, "left_anti")
+        store.write(still_open, "carry", batch_id)
 
 
 def run_landed_ingest(
