@@ -115,9 +115,17 @@ def rank_leading_free(
     return ranked.drop("_bucket", "_key", "_before")
 
 
+# The episode columns the sequence features read. Deduplication keeps whole
+# rows through one struct, which hides unused columns from scan pruning, so
+# callers project to these first.
+SEQUENCE_COLUMNS = [
+    *NOVEL_KEY, "order_index", "ingest_seq", "access_type", "view_count", "like_count", "comment_count",
+]
+
+
 def leading_free_run(episodes: DataFrame) -> DataFrame:
     """Each novel's leading free episodes after deduplication, ranked from 1."""
-    ranked = rank_leading_free(dedupe_episodes(episodes))
+    ranked = rank_leading_free(dedupe_episodes(episodes.select(*SEQUENCE_COLUMNS)))
     return ranked.select(
         *NOVEL_KEY,
         F.col("episode_rank").cast("long"),
@@ -160,7 +168,7 @@ def window_features(episodes: DataFrame, n: int = DEFAULT_N, deduplicated: bool
     """
     if n < 3:
         raise ValueError(f"the feature window needs at least 3 episodes, got n={n}")
-    deduped = episodes if deduplicated else dedupe_episodes(episodes)
+    deduped = episodes if deduplicated else dedupe_episodes(episodes.select(*SEQUENCE_COLUMNS))
     ranked = rank_leading_free(deduped, max_rank=n)
     rank = F.col("episode_rank")
     views = F.col("view_count")
