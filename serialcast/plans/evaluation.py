@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -127,6 +128,21 @@ def split_frames(labeled: DataFrame, split: DataFrame) -> tuple[DataFrame, DataF
 
 # ---------------------------------------------------------------- cross-validation
 
+# Independent fits submitted at once. Each fit of a small training set leaves
+# most of the cluster idle, so a few run side by side, as MLlib's
+# CrossValidator does with its ``parallelism`` setting.
+DEFAULT_PARALLELISM = 4
+
+
+def parallel_map(fn, items, parallelism: int = DEFAULT_PARALLELISM) -> list:
+    """``[fn(x) for x in items]`` with up to ``parallelism`` Spark jobs submitted at once; order kept."""
+    items = list(items)
+    if parallelism <= 1 or len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 
 def fold_assignment(rows: DataFrame, folds: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
     """``novel_id, fold``: a seeded shuffle dealt round-robin, so fold sizes differ by at most one."""
@@ -140,26 +156,40 @@ def scored_pairs(model, holdout: DataFrame, target: str = TARGET) -> DataFrame:
 
 
 def fold_metrics(
-    estimator, rows: DataFrame, folds: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED, keep=None
+    estimator,
+    rows: DataFrame,
+    folds: int = DEFAULT_FOLDS,
+    seed: int = DEFAULT_SEED,
+    keep=None,
+    parallelism: int = DEFAULT_PARALLELISM,
 ) -> DataFrame:
     """Per fold: the metrics of the estimator fitted on the other folds (preprocessing refitted)."""
     keep = keep or (lambda df: df)
     assigned = keep(rows.join(fold_assignment(rows, folds, seed), "novel_id"))
-    parts = []
-    for k in range(folds):
+
+    def one_fold(k: int) -> DataFrame:
         train = assigned.where(F.col("fold") != k).drop("fold")
         test = assigned.where(F.col("fold") == k).drop("fold")
         fitted = estimator.fit(train)
-        parts.append(regression_metrics(scored_pairs(fitted, test)).withColumn("fold", F.lit(k)))
+        return regression_metrics(scored_pairs(fitted, test)).withColumn("fold", F.lit(k))
+
+    parts = parallel_map(one_fold, range(folds), parallelism)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def cross_validate(estimator, rows: DataFrame, folds: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED, keep=None) -> DataFrame:
+def cross_validate(
+    estimator,
+    rows: DataFrame,
+    folds: int = DEFAULT_FOLDS,
+    seed: int = DEFAULT_SEED,
+    keep=None,
+    parallelism: int = DEFAULT_PARALLELISM,
+) -> DataFrame:
     """One row: ``cv_`` means of the fold metrics (NULL if any fold's is NULL) and the population deviation of log RMSE."""
-    per_fold = fold_metrics(estimator, rows, folds, seed, keep)
+    per_fold = fold_metrics(estimator, rows, folds, seed, keep, parallelism)
     means = [
         F.when(F.count_if(F.col(m).isNull()) > 0, F.lit(None)).otherwise(F.avg(m)).cast("double").alias(f"cv_{m}")
         for m in METRICS
@@ -243,6 +273,7 @@ def select_model(
     folds: int = DEFAULT_FOLDS,
     seed: int = DEFAULT_SEED,
     keep=None,
+    parallelism: int = DEFAULT_PARALLELISM,
 ) -> Selection:
     """Scores baselines and candidates on one holdout; picks the lowest cross-validated log RMSE.
 
@@ -257,10 +288,13 @@ def select_model(
     for b in baselines:
         m = regression_metrics(scored_pairs(b.fit(train), holdout)).first().asDict()
         rows.append((b.name, m, None, None, False))
-    for c in candidates:
+
+    def evaluate(c):
         m = regression_metrics(scored_pairs(c.fit(train), holdout)).first().asDict()
-        cv = cross_validate(c, train, folds, seed, keep).first().asDict()
-        rows.append((c.name, m, cv["cv_log_rmse"], cv["cv_log_rmse_std"], True))
+        cv = cross_validate(c, train, folds, seed, keep, parallelism).first().asDict()
+        return (c.name, m, cv["cv_log_rmse"], cv["cv_log_rmse_std"], True)
+
+    rows.extend(parallel_map(evaluate, candidates, parallelism))
     cands = [r for r in rows if r[4]]
     best = min(
         range(len(cands)),
