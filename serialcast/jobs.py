@@ -831,3 +831,10 @@ def score_payloads(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> Da
     bounds = materialize(sup.support_bounds(labeled, f"free_views_1_{n}"))
     landed = _landed(spark, data_dir)
     return scoring.score_payloads(landed, sel.refit, bounds, n, keep=materialize)
+
+
+def genre_revenue_summary(spark: SparkSession, data_dir: str, price: int = DEFAULT_PRICE) -> DataFrame:
+    """Per genre of the scored free catalog: titles, median and total revenue per episode, normal-band share."""
+    return cat.genre_revenue_summary(build_catalog(spark, data_dir), price).orderBy(
+        F.col("total_revenue_per_episode").desc_nulls_last(), "genre"
+    )
