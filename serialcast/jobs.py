@@ -94,14 +94,15 @@ def contiguity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def paid_episode_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated paid episodes of every paid-cohort novel and run."""
     t = _tables(spark, data_dir)
-    novels = seq.dedupe_novels(t.novels.where(F.col("cohort") == PAID_COHORT))
+    paid = t.novels.where(F.col("cohort") == PAID_COHORT)
+    novels = seq.dedupe_novels(paid.select(*seq.NOVEL_KEY, "ingest_seq", "chapter_count"))
     return _paid_counts(novels, t.episodes.where(F.col("cohort") == PAID_COHORT))
 
 
 def purchase_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label for every row of the newest finished-serial statistics snapshot."""
     inputs = ds.paid_inputs(_tables(spark, data_dir))
-    counts = _paid_counts(inputs.first_novels, inputs.episodes)
+    counts = _paid_counts(inputs.first_novels_with("chapter_count"), inputs.episodes)
     return _purchase_target(inputs.stats, counts)
 
 
@@ -481,7 +482,7 @@ def _loglog_catalog(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> D
     labeled = materialize(ds.labeled_dataset(ds.paid_inputs(t), n))
     bounds = sup.support_bounds(labeled, f"free_views_1_{n}")
     scores = score_dataset(LogLogBaseline(n).fit(labeled), free, bounds, n)
-    return materialize(cat.build_catalog(scores, inputs.first_novels))
+    return materialize(cat.build_catalog(scores, inputs.first_novels_with("title", "author", "genres")))
 
 
 def catalog_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -741,7 +742,7 @@ def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     sel, free, labeled = _selection(spark, data_dir)
     bounds = sup.support_bounds(labeled, "free_views_1_10")
     scores = score_dataset(sel.refit, free, bounds)
-    first = ds.free_inputs(_tables(spark, data_dir)).first_novels
+    first = ds.free_inputs(_tables(spark, data_dir)).first_novels_with("title", "author", "genres")
     return cat.build_catalog(scores, first).orderBy(F.col(PREDICTION).desc_nulls_last(), "novel_id")
 
 

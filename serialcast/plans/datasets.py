@@ -59,6 +59,14 @@ class CohortInputs:
     def first_novels(self) -> DataFrame:
         return dedupe_novels(self.novels)
 
+    def first_novels_with(self, *columns: str) -> DataFrame:
+        """Each novel's first novels row, holding only ``columns`` besides the key.
+
+        Projecting before the keep-first aggregate lets the scan read only
+        these columns.
+        """
+        return dedupe_novels(self.novels.select(*NOVEL_KEY, "ingest_seq", *columns))
+
 
 def free_inputs(tables: RawTables) -> CohortInputs:
     """Novels and episodes of the newest free run."""
@@ -100,7 +108,7 @@ def project_dataset(df: DataFrame, n: int = DEFAULT_N, with_target: bool = False
 def featurize(inputs: CohortInputs, n: int = DEFAULT_N) -> DataFrame:
     """Features of a cohort run joined to genres from each novel's first novels row."""
     feats = first_n_features(inputs.episodes, n)
-    return novel_features(feats, inputs.first_novels)
+    return novel_features(feats, inputs.first_novels_with("genres"))
 
 
 def free_dataset(inputs: CohortInputs, n: int = DEFAULT_N) -> DataFrame:
@@ -115,7 +123,7 @@ def first_stats_rows(stats: DataFrame) -> DataFrame:
 
 def labels(inputs: CohortInputs) -> DataFrame:
     """``purchase_target`` over the snapshot's first row per novel."""
-    counts = paid_episode_counts(inputs.first_novels, inputs.episodes)
+    counts = paid_episode_counts(inputs.first_novels_with("chapter_count"), inputs.episodes)
     return purchase_target(first_stats_rows(inputs.stats), counts)
 
 
@@ -135,7 +143,7 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
 def dataset_funnel(inputs: CohortInputs, n: int = DEFAULT_N) -> DataFrame:
     """Row counts at each step of building the labeled dataset, in one row."""
     feats = first_n_features(inputs.episodes, n)
-    counts = paid_episode_counts(inputs.first_novels, inputs.episodes)
+    counts = paid_episode_counts(inputs.first_novels_with("chapter_count"), inputs.episodes)
     target = purchase_target(inputs.stats, counts)
     final = labeled_dataset(inputs, n)
     input_novels = inputs.novels.agg(F.count("*").alias("input_novels"))
