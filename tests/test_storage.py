@@ -74,3 +74,16 @@ def test_typed_csv_scan_keeps_ids_as_text(spark, tmp_path):
 def test_seoul_today_is_a_date_stamp():
     stamp = snap.seoul_today()
     assert len(stamp) == 8 and datetime.datetime.strptime(stamp, "%Y%m%d")
+
+
+def test_loading_an_incomplete_bundle_names_every_missing_part(spark, tmp_path):
+    from serialcast.plans.scoring import BundleError, load_bundle
+
+    folder = str(tmp_path / "bundle")
+    spark.createDataFrame([("ridge",)], "model string").write.parquet(f"{folder}/metadata")
+    spark.createDataFrame([("1",)], "novel_id string").write.parquet(f"{folder}/catalog")
+    with pytest.raises(BundleError) as err:
+        load_bundle(spark, folder)
+    for part in ("pipeline", "metrics", "catalog_meta"):
+        assert part in str(err.value)
+    assert "metadata" not in str(err.value).split("lacks:")[1]
