@@ -2,7 +2,8 @@
 
 Jobs that write intermediate tables or checkpoints put them under the shared
 folder the cluster names in ``spark.checkpoint.dir``. A local session without
-that setting (tests, a laptop) gets a fresh temporary folder of its own.
+that setting (tests, a laptop) gets a fresh temporary folder of its own; a
+cluster session without it is refused.
 """
 
 from __future__ import annotations
@@ -37,6 +38,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            # Executors on other machines could not read a folder on this one.
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="serialcast-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
