@@ -560,22 +560,22 @@ def flatten_label_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_novels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed novels rows of landed details of novels not quarantined."""
-    return ing.normalize_novels(_landed(spark, data_dir))
+    return ing.normalize_novels(_landed(spark, data_dir), keep=materialize)
 
 
 def assemble_chapter_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of each novel's landed chapter pages, in order, through the first short page."""
-    return ing.assemble_chapter_pages(_landed(spark, data_dir))
+    return ing.assemble_chapter_pages(_landed(spark, data_dir), keep=materialize)
 
 
 def normalize_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed episodes rows of assembled chapter items of novels not quarantined."""
-    return ing.normalize_episodes(_landed(spark, data_dir))
+    return ing.normalize_episodes(_landed(spark, data_dir), keep=materialize)
 
 
 def quarantine_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Novels whose landed detail or examined chapter pages are malformed, with the reason."""
-    return ing.quarantine_payloads(_landed(spark, data_dir))
+    return ing.quarantine_payloads(_landed(spark, data_dir), keep=materialize)
 
 
 def truncate_at_first_paid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -586,7 +586,7 @@ def truncate_at_first_paid(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = _tables(spark, data_dir)
     raw = seq.truncation_summary(t.episodes)
-    fresh = seq.truncation_summary(ing.normalize_episodes(t.landed_payloads), F.struct("page", "pos"))
+    fresh = seq.truncation_summary(ing.normalize_episodes(t.landed_payloads, keep=materialize), F.struct("page", "pos"))
     return raw.unionByName(fresh)
 
 

@@ -316,9 +316,17 @@ def chapter_items(pages: DataFrame) -> DataFrame:
     ).withColumn("pos", F.col("pos").cast("long"))
 
 
-def assemble_chapter_pages(landed: DataFrame) -> DataFrame:
-    """``run_id, novel_id, page, pos, item_id`` for every item of every novel's reached pages."""
-    items = chapter_items(chapter_pages(landed))
+def _identity(df: DataFrame) -> DataFrame:
+    return df
+
+
+def assemble_chapter_pages(landed: DataFrame, keep=None) -> DataFrame:
+    """``run_id, novel_id, page, pos, item_id`` for every item of every novel's reached pages.
+
+    ``keep`` is applied to the parsed chapter pages, which several steps read
+    (pass a checkpointing function to parse the bodies once).
+    """
+    items = chapter_items((keep or _identity)(chapter_pages(landed)))
     return items.select(*NOVEL_KEY, "page", "pos", J.as_text(J.field(F.col("item"), "id")).alias("item_id"))
 
 
@@ -373,14 +381,16 @@ def _first_paid_page(episodes: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_payloads(landed: DataFrame) -> DataFrame:
+def quarantine_payloads(landed: DataFrame, keep=None) -> DataFrame:
     """``run_id, novel_id, reason`` for every novel whose examined payloads are malformed.
 
     Details are checked first (invalid JSON, then result.novelInfo not an
     object); then the chapter pages the assembly reaches, in page order, and for
     finished paid serials none after the page holding the first paid episode.
+    ``keep`` is applied to the parsed details and chapter pages.
     """
-    return quarantine_from(details(landed), chapter_pages(landed))
+    keep = keep or _identity
+    return quarantine_from(keep(details(landed)), keep(chapter_pages(landed)))
 
 
 def quarantine_from(det: DataFrame, pages: DataFrame) -> DataFrame:
@@ -413,17 +423,27 @@ def quarantine_from(det: DataFrame, pages: DataFrame) -> DataFrame:
     return codes.where(F.col("_c").isNotNull()).select(*NOVEL_KEY, F.element_at(names, F.col("_c")).alias("reason"))
 
 
-def normalize_novels(landed: DataFrame) -> DataFrame:
-    """Typed novels rows of valid details of novels not quarantined."""
-    rejected = quarantine_payloads(landed)
-    valid = valid_details(landed).join(rejected, NOVEL_KEY, "left_anti")
+def normalize_novels(landed: DataFrame, keep=None) -> DataFrame:
+    """Typed novels rows of valid details of novels not quarantined.
+
+    ``keep`` is applied to the parsed details and chapter pages.
+    """
+    keep = keep or _identity
+    det = keep(details(landed))
+    rejected = quarantine_from(det, keep(chapter_pages(landed)))
+    valid = det.where(J.is_object(F.col("info"))).join(rejected, NOVEL_KEY, "left_anti")
     return map_novels(valid).drop("section")
 
 
-def normalize_episodes(landed: DataFrame) -> DataFrame:
-    """Typed episodes rows of assembled chapter items of novels not quarantined."""
-    rejected = quarantine_payloads(landed)
-    items = chapter_items(chapter_pages(landed)).join(rejected, NOVEL_KEY, "left_anti")
+def normalize_episodes(landed: DataFrame, keep=None) -> DataFrame:
+    """Typed episodes rows of assembled chapter items of novels not quarantined.
+
+    ``keep`` is applied to the parsed details and chapter pages.
+    """
+    keep = keep or _identity
+    pages = keep(chapter_pages(landed))
+    rejected = quarantine_from(keep(details(landed)), pages)
+    items = chapter_items(pages).join(rejected, NOVEL_KEY, "left_anti")
     return map_episodes(items).drop("section")
 
 
