@@ -129,7 +129,7 @@ def build_labeled_dataset(spark: SparkSession, data_dir: str, n: int = DEFAULT_N
 
 def dataset_funnel(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
     """Row counts at each step of building the labeled dataset."""
-    return ds.dataset_funnel(ds.paid_inputs(_tables(spark, data_dir)), n)
+    return ds.dataset_funnel(ds.paid_inputs(_tables(spark, data_dir)), n, keep=materialize)
 
 
 # ---------------------------------------------------------------- support and baselines

@@ -133,6 +133,13 @@ def labeled_dataset(inputs: CohortInputs, n: int = DEFAULT_N) -> DataFrame:
     return project_dataset(featurize(inputs, n).join(target, "novel_id"), n, with_target=True)
 
 
+def _labeled_from(inputs: CohortInputs, feats: DataFrame, counts: DataFrame, n: int) -> DataFrame:
+    """:func:`labeled_dataset` from already computed features and paid-episode counts."""
+    target = purchase_target(first_stats_rows(inputs.stats), counts).where(F.col("kept")).select("novel_id", TARGET)
+    featured = novel_features(feats, inputs.first_novels_with("genres"))
+    return project_dataset(featured.join(target, "novel_id"), n, with_target=True)
+
+
 def require_rows(df: DataFrame, what: str) -> DataFrame:
     """Fail when a dataset is empty; returns it unchanged otherwise."""
     if df.isEmpty():
@@ -140,12 +147,17 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
     return df
 
 
-def dataset_funnel(inputs: CohortInputs, n: int = DEFAULT_N) -> DataFrame:
-    """Row counts at each step of building the labeled dataset, in one row."""
-    feats = first_n_features(inputs.episodes, n)
-    counts = paid_episode_counts(inputs.first_novels_with("chapter_count"), inputs.episodes)
+def dataset_funnel(inputs: CohortInputs, n: int = DEFAULT_N, keep=None) -> DataFrame:
+    """Row counts at each step of building the labeled dataset, in one row.
+
+    The features and paid-episode counts feed several steps; ``keep`` is
+    applied to them (pass a checkpointing function to compute them once).
+    """
+    keep = keep or (lambda df: df)
+    feats = keep(first_n_features(inputs.episodes, n))
+    counts = keep(paid_episode_counts(inputs.first_novels_with("chapter_count"), inputs.episodes))
     target = purchase_target(inputs.stats, counts)
-    final = labeled_dataset(inputs, n)
+    final = _labeled_from(inputs, feats, counts, n)
     input_novels = inputs.novels.agg(F.count("*").alias("input_novels"))
     eligible = feats.agg(F.count("*").alias("eligible"))
     tgt = target.agg(
