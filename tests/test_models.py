@@ -87,3 +87,32 @@ def test_metrics_of_constant_target_and_prediction(spark):
 def test_negative_predictions_are_clipped_for_metrics(spark):
     pairs = spark.createDataFrame([("A", 0.0, -4.0), ("B", 1.0, 1.0)], "novel_id string, y double, p double")
     assert ev.regression_metrics(pairs).first()["mae"] == pytest.approx(0.0)
+
+
+def test_error_by_band_with_loglog_baseline_matches_numpy(spark):
+    import numpy as np
+
+    # Made-up rows: a noisy power law, with holdout views below, inside and above the training range.
+    rng = random.Random(3)
+    train = [(f"T{i}", v, math.expm1(0.8 * math.log1p(v) - 1.0) * rng.uniform(0.6, 1.4))
+             for i, v in enumerate(rng.randint(500, 50_000) for _ in range(80))]
+    hold = [(f"H{i}", v, math.expm1(0.8 * math.log1p(v) - 1.0) * rng.uniform(0.5, 1.5))
+            for i, v in enumerate([50, 120, 900, 4_000, 12_000, 30_000, 48_000, 90_000, 250_000])]
+    schema = f"novel_id string, free_views_1_10 bigint, {TARGET} double"
+    tr, ho = spark.createDataFrame(train, schema), spark.createDataFrame(hold, schema)
+    got = {r["support_band"]: (r["rows"], r["mdape"])
+           for r in ev.error_by_band(LogLogBaseline().fit(tr), tr, ho).collect()}
+
+    x = np.log1p([r[1] for r in train])
+    y = np.log1p([r[2] for r in train])
+    slope, intercept = np.polyfit(x, y, 1)
+    lower, upper = np.quantile([r[1] for r in train], [0.05, 0.95])
+    bands = {}
+    for _, v, t in hold:
+        p = math.expm1(intercept + slope * math.log1p(v))
+        band = "희박(하한 미만)" if v < lower else "희박(상한 초과)" if v > upper else "정상"
+        bands.setdefault(band, []).append(abs(p - t) / t * 100)
+    assert got.keys() == bands.keys()
+    for band, errs in bands.items():
+        assert got[band][0] == len(errs)
+        assert got[band][1] == pytest.approx(float(np.median(errs)), rel=1e-9)
