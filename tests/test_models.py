@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,3 +117,29 @@ def test_error_by_band_with_loglog_baseline_matches_numpy(spark):
     for band, errs in bands.items():
         assert got[band][0] == len(errs)
         assert got[band][1] == pytest.approx(float(np.median(errs)), rel=1e-9)
+
+
+def test_stratified_split_takes_the_test_share_and_is_seeded(labeled):
+    split = ev.stratified_split(labeled)
+    rows = split.collect()
+    assert len(rows) == 120
+    assert sum(r["is_test"] for r in rows) == math.ceil(0.2 * 120)
+    again = {r["novel_id"]: r["is_test"] for r in ev.stratified_split(labeled).collect()}
+    assert again == {r["novel_id"]: r["is_test"] for r in rows}
+    per_stratum = {}
+    for r in rows:
+        per_stratum.setdefault(r["stratum"], []).append(r["is_test"])
+    for flags in per_stratum.values():
+        share = sum(flags) / len(flags)
+        assert abs(share - 0.2) <= 1 / len(flags) + 1e-9
+
+
+def test_folds_are_balanced_and_cv_means_the_folds(labeled):
+    folds = ev.fold_assignment(labeled, 5).groupBy("fold").count().collect()
+    sizes = sorted(r["count"] for r in folds)
+    assert len(sizes) == 5 and sizes[-1] - sizes[0] <= 1 and sum(sizes) == 120
+    per_fold = ev.fold_metrics(LogLogBaseline(), labeled, 5).collect()
+    cv = ev.cross_validate(LogLogBaseline(), labeled, 5).first()
+    rmses = [r["log_rmse"] for r in per_fold]
+    assert cv["cv_log_rmse"] == pytest.approx(sum(rmses) / 5)
+    assert cv["cv_log_rmse_std"] == pytest.approx(statistics.pstdev(rmses))
