@@ -143,3 +143,14 @@ def test_folds_are_balanced_and_cv_means_the_folds(labeled):
     rmses = [r["log_rmse"] for r in per_fold]
     assert cv["cv_log_rmse"] == pytest.approx(sum(rmses) / 5)
     assert cv["cv_log_rmse_std"] == pytest.approx(statistics.pstdev(rmses))
+
+
+def test_permutation_importance_is_zero_for_unused_columns(labeled):
+    # The log-log baseline reads only early views; shuffling anything else changes nothing.
+    fitted = LogLogBaseline().fit(labeled)
+    got = {r["feature"]: r for r in
+           ev.permutation_importance(fitted, labeled, ["genres", "likes_1_10", "free_views_1_10"], repeats=3).collect()}
+    for unused in ("genres", "likes_1_10"):
+        assert got[unused]["importance_mean"] == pytest.approx(0.0, abs=1e-12)
+        assert got[unused]["importance_std"] == pytest.approx(0.0, abs=1e-12)
+    assert got["free_views_1_10"]["importance_mean"] > 0
