@@ -154,3 +154,15 @@ def test_permutation_importance_is_zero_for_unused_columns(labeled):
         assert got[unused]["importance_mean"] == pytest.approx(0.0, abs=1e-12)
         assert got[unused]["importance_std"] == pytest.approx(0.0, abs=1e-12)
     assert got["free_views_1_10"]["importance_mean"] > 0
+
+
+def test_approx_support_bounds_are_near_the_exact_ranks(labeled):
+    from serialcast.operators.support import approx_support_bounds, support_bounds
+
+    views = sorted(r[0] for r in labeled.select("free_views_1_10").collect())
+    approx = approx_support_bounds(labeled, "free_views_1_10").first()
+    exact = support_bounds(labeled, "free_views_1_10").first()
+    for q, a, e in ((0.05, approx["lower"], exact["lower"]), (0.95, approx["upper"], exact["upper"])):
+        rank = views.index(a)
+        assert abs(rank - q * (len(views) - 1)) <= 1.5
+        assert abs(a - e) <= max(views[min(rank + 1, len(views) - 1)] - views[max(rank - 1, 0)], 1)
