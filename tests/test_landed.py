@@ -197,3 +197,36 @@ def test_assemble_stops_after_first_short_page(spark):
     out = ing.assemble_chapter_pages(landed(spark, rows))
     counts = {r["novel_id"]: r["n"] for r in out.groupBy("novel_id").agg(F.count("*").alias("n")).collect()}
     assert counts == {"P1": 103, "P2": 2}
+
+
+def list_page(page, items, last, minute=0):
+    body = json.dumps({"list": items, "last": last}, ensure_ascii=False)
+    return (RUN, FREE, "list", None, page, 200, T0 + datetime.timedelta(minutes=minute), body)
+
+
+def listed(nv, title="t", **extra):
+    return {"nvSrl": nv, "nvTitle": title, **extra}
+
+
+def test_list_items_drop_missing_ids_and_repeats_within_a_page(spark):
+    rows = [
+        list_page(1, [listed(101), listed(None), listed("101", "again"), listed(102)], 3),
+        # A later landing of page 1 is ignored; the earliest one is read.
+        list_page(1, [listed(999)], 3, minute=5),
+        list_page(2, [listed(101), listed(103)], 3),
+    ]
+    items = ing.list_items(landed(spark, rows))
+    got = sorted((r["page"], r["pos"], r["novel_id"], r["title"]) for r in items.collect())
+    assert got == [(1, 0, "101", "t"), (1, 3, "102", "t"), (2, 0, "101", "t"), (2, 1, "103", "t")]
+
+
+def test_page_walk_stops_at_the_page_reaching_its_total(spark):
+    rows = [list_page(p, [listed(100 + p)], 3) for p in (1, 2, 3, 4)]
+    items = ing.list_items(landed(spark, rows))
+
+    def walk(start, most):
+        return sorted(r["page"] for r in ing.list_page_range(items, start, most).collect())
+
+    assert walk(1, None) == [1, 2, 3]
+    assert walk(2, None) == [2, 3]
+    assert walk(1, 2) == [1, 2]
