@@ -230,3 +230,26 @@ def test_page_walk_stops_at_the_page_reaching_its_total(spark):
     assert walk(1, None) == [1, 2, 3]
     assert walk(2, None) == [2, 3]
     assert walk(1, 2) == [1, 2]
+
+
+@pytest.mark.parametrize(
+    "raw,expected",
+    [(None, None), ("0", False), ("007", True), ("00", False), ("false", True), ("", False), (0, False),
+     (2.5, True), (True, True), (False, False), ([], False), ([0], True), ({}, False), ({"a": 1}, True)],
+)
+def test_flag_truthiness(spark, raw, expected):
+    rows = [list_page(1, [listed(1, nvOptFinish=raw)], 1)]
+    got = ing.coerce_flags(ing.list_items(landed(spark, rows))).where(F.col("flag") == "nvOptFinish").first()
+    assert got["value"] is expected
+
+
+def test_label_lists_flatten(spark):
+    rows = [
+        detail("L1", {"genres": ["판타지", {"id": 1, "title": "무협"}], "tags": [{"id": 2, "title": "회귀"}]}),
+        detail("L2", {"genre": "로맨스", "tags": None}),
+        detail("L3", {"genres": [], "tags": [{"id": 3}]}),
+    ]
+    got = {r["requested_id"]: (r["genres"], r["tags"]) for r in ing.flatten_label_lists(landed(spark, rows)).collect()}
+    assert got["L1"] == ("판타지,무협", "회귀")
+    assert got["L2"] == ("로맨스", "")
+    assert got["L3"] == ("", '{"id":3}')
