@@ -253,3 +253,28 @@ def test_label_lists_flatten(spark):
     assert got["L1"] == ("판타지,무협", "회귀")
     assert got["L2"] == ("로맨스", "")
     assert got["L3"] == ("", '{"id":3}')
+
+
+def test_episode_access_type_derivation(spark):
+    items = [
+        {"id": 1, "order": 1, "accessType": "PAID", "free": True},
+        {"id": 2, "order": 2, "free": True},
+        {"id": 3, "order": 3, "free": "0"},
+        {"id": 4, "order": 4},
+        {"id": 5, "no": 5, "free": 1, "view_count": "12"},
+        {"id": 6, "order": 6, "free": None, "viewCount": "lots"},
+    ]
+    rows = [detail("E1", {"title": "t"}), chapters("E1", 1, items)]
+    got = {r["episode_id"]: r.asDict() for r in ing.normalize_episodes(landed(spark, rows)).collect()}
+    assert [got[str(i)]["access_type"] for i in range(1, 7)] == ["PAID", "FREE", "PAID", None, "FREE", "PAID"]
+    # Values are cast: text holding a number gives the number, other text gives NULL.
+    assert got["5"]["order_index"] == 5 and got["5"]["view_count"] == 12
+    assert got["6"]["view_count"] is None
+
+
+def test_list_item_statistics_are_typed(spark):
+    item = listed(7, nvSumEntry=12, nvSumScore="4.5", nvSumPurchased="many", nvGnMain="판타지", nvOptAdult="1")
+    stats = ing.normalize_stats(ing.list_items(landed(spark, [list_page(1, [item], 1)]))).first()
+    assert (stats["novel_id"], stats["entry_count"], stats["score"]) == ("7", 12, 4.5)
+    assert stats["purchased_count"] is None and stats["genre_main"] == "판타지"
+    assert stats["is_adult"] is True and stats["is_finished"] is None
