@@ -278,3 +278,26 @@ def test_list_item_statistics_are_typed(spark):
     assert (stats["novel_id"], stats["entry_count"], stats["score"]) == ("7", 12, 4.5)
     assert stats["purchased_count"] is None and stats["genre_main"] == "판타지"
     assert stats["is_adult"] is True and stats["is_finished"] is None
+
+
+def test_paid_serials_cut_at_first_paid_and_ignore_later_pages(spark):
+    paid = "pl.serial_end"
+
+    def paid_row(kind, novel_id, page, body):
+        return (RUN, paid, kind, novel_id, page, 200, T0, body)
+
+    # Page 1 is full and holds the first paid episode; page 2 is malformed but never examined.
+    first = [episode(1), {**episode(2), "accessType": None}, episode(3, "PAID"), episode(4)]
+    first += [episode(i) for i in range(5, 101)]
+    rows = [
+        paid_row("detail", "S1", None, envelope({"novelInfo": {"title": "Paid"}})),
+        paid_row("chapters", "S1", 1, envelope({"list": first})),
+        paid_row("chapters", "S1", 2, "not json"),
+    ]
+    df = landed(spark, rows)
+    assert ing.quarantine_payloads(df).count() == 0
+    run = ing.LandedIngest(df)
+    kept = sorted(r["order_index"] for r in run.episodes.collect())
+    # NULL access does not cut; the first PAID one and everything after it go.
+    assert kept == [1, 2]
+    assert [r["outcome"] for r in run.outcomes.collect()] == ["done"]
