@@ -301,3 +301,29 @@ def test_paid_serials_cut_at_first_paid_and_ignore_later_pages(spark):
     # NULL access does not cut; the first PAID one and everything after it go.
     assert kept == [1, 2]
     assert [r["outcome"] for r in run.outcomes.collect()] == ["done"]
+
+
+def test_ingest_outcomes_per_requested_id(spark):
+    rows = [
+        list_page(1, [listed("A"), listed("B"), listed("F"), listed("Q")], 1),
+        detail("A", None, status=403, body=""),
+        detail("B", None, status=500, body=""),
+        detail("F", {"title": "ok"}),
+        chapters("F", 1, [episode(i) for i in range(1, 4)]),
+        detail("Q", {"title": "bad"}),
+        chapters("Q", 1, [episode(1), 5]),
+        # Fetched without being listed: no statistics row.
+        detail("Z", {"title": "unlisted"}),
+        chapters("Z", 1, [episode(1)]),
+    ]
+    run = ing.LandedIngest(landed(spark, rows))
+    got = {r["novel_id"]: (r["outcome"], r["episode_rows"], r["stats_row"]) for r in run.outcomes.collect()}
+    assert got == {
+        "A": ("blocked", 0, False),
+        "B": ("unavailable", 0, True),
+        "F": ("done", 3, True),
+        "Q": ("rejected", 0, True),
+        "Z": ("done", 1, False),
+    }
+    assert {r["novel_id"] for r in run.stats.collect()} == {"B", "F", "Q"}
+    assert {r["novel_id"] for r in run.rejects.collect()} == {"Q"}
