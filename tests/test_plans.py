@@ -45,3 +45,12 @@ def test_episode_scans_read_only_sequence_columns(spark, small_dir, job):
     for cols in scans:
         names = {c.split("#")[0] for c in cols.split(",")}
         assert "title" not in names and "published_at" not in names and "episode_id" not in names
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.normalize_episodes, jobs.normalize_novels, jobs.quarantine_payloads], ids=lambda j: j.__name__
+)
+def test_landed_jobs_read_parsed_pages_not_the_bodies_again(spark, small_dir, job):
+    df = job(spark, small_dir)
+    df.collect()
+    assert "landed_payloads" not in _plan(df)
