@@ -87,3 +87,44 @@ def test_loading_an_incomplete_bundle_names_every_missing_part(spark, tmp_path):
     for part in ("pipeline", "metrics", "catalog_meta"):
         assert part in str(err.value)
     assert "metadata" not in str(err.value).split("lacks:")[1]
+
+
+FILES = "path string, modified_at timestamp"
+
+
+def _t(day, hour=0):
+    return datetime.datetime(2025, 3, day, hour)
+
+
+def test_latest_snapshot_scan_by_modification_and_prefix(spark):
+    # Made-up landed file names and times.
+    files = spark.createDataFrame([
+        ("raw/novels_20250301_000000.csv", _t(2)),
+        ("raw/novels_20250315_000000.csv", _t(16)),
+        ("raw/novels_20250320_000000.csv", _t(10)),
+        ("raw/paid_novels_20250303_000000.csv", _t(20)),
+        ("raw/novel_stats_20250318_000000.csv", _t(19)),
+        ("raw/novels_notes.txt", _t(25)),
+    ], FILES)
+    got = {(r["table_name"], r["prefix"]): r["run_id"] for r in snap.latest_snapshot_scan(files).collect()}
+    # The newest by modification time wins, not the greatest run id; prefixes never mix.
+    assert got == {
+        ("novels", ""): "20250315_000000",
+        ("novels", "paid_"): "20250303_000000",
+        ("novel_stats", ""): "20250318_000000",
+    }
+
+
+def test_paired_run_scan_takes_episodes_of_the_same_run(spark):
+    files = spark.createDataFrame([
+        ("raw/novels_r1.csv", _t(2)),
+        ("raw/episodes_r1.csv", _t(2)),
+        ("raw/episodes_r0.csv", _t(5)),
+        ("raw/paid_novels_p1.csv", _t(3)),
+    ], FILES)
+    novels = spark.createDataFrame([("1", "r1", "free"), ("2", "r1", "free"), ("3", "p1", "paid")],
+                                   "novel_id string, run_id string, cohort string")
+    episodes = spark.createDataFrame([("1", "r1", "free"), ("9", "r0", "free")], "novel_id string, run_id string, cohort string")
+    got = sorted(tuple(r) for r in snap.paired_run_scan(files, novels, episodes).collect())
+    # A newer episodes file of another run is ignored; the paid prefix has no partner and gives nothing.
+    assert got == [("", "episodes", "r1", 1), ("", "novels", "r1", 2)]
