@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serialcast.llm import leaks, mixing, passages, quality, rules, tokens
+from serialcast.llm import leaks, mixing, passages, quality, rules, similar, tokens
 from serialcast.session import configure, scratch_path
 
 
@@ -56,13 +56,19 @@ def default_tokenizer() -> str:
     return Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
 
 
-def token_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents as a token dataset, read it back, and tell where each document lies in it."""
+def stored_tokens(documents: DataFrame) -> DataFrame:
+    """Write ``documents`` as a new token dataset, read it back, and tell where each document lies in it."""
+    spark = documents.sparkSession
     path = scratch_path(spark, "tokens")
-    tokens.write_tokens(_table(spark, data_dir, "documents"), path, default_tokenizer())
+    tokens.write_tokens(documents, path, default_tokenizer())
     return tokens.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def token_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place, size and checksum of every document in a token dataset of all of them."""
+    return stored_tokens(_table(spark, data_dir, "documents"))
+
+
 def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages that an earlier one holds, as a digest."""
     cut = passages.remove_repeats(_table(spark, data_dir, "documents"))
@@ -72,3 +78,8 @@ def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the edits between them."""
     return leaks.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of similar documents that every document belongs to."""
+    return similar.similar_groups(_table(spark, data_dir, "documents"))
