@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from serialcast.session import scratch_path
+
 
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores added until no column of ``df`` has that name in any case."""
@@ -17,6 +19,13 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` computed once, written to the shared scratch folder and read from there."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def map_texts(
     df: DataFrame, work: Callable[[pa.Array], Sequence[pa.Array]], added: StructType, keep: Sequence[str]
 ) -> DataFrame:

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from serialcast.llm.frames import stored
 from serialcast.llm.passages import pack_gaps, unpack_gaps
 from serialcast.llm.words import Words, mix, split_words
 from serialcast.session import checkpoint_root
@@ -30,7 +31,11 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 BLOCK_SHINGLES = 2_000_000
 
+# Up to _SMALL differences, choices of parts sign; from _LARGE on, parts with at least _FULL_PART shingles.
 _SMALL = 4
+_LARGE = 12
+_FULL_PART = 3
+_ID_BITS = 24
 
 
 def shingle_sets(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -73,6 +78,11 @@ def signatures(
     its own. Sets of those bands differ in ``most`` elements at most if they link.
     Above ``_SMALL``, parts are two more than that, so that two agree and one may be
     empty; below, each choice of parts that leaves out ``most`` of them signs.
+
+    Linked sets with room for ``_LARGE`` differences agree on about a third of their
+    parts, of about five shingles each. There, parts of one or two shingles do not
+    sign: a line that many texts share fills such parts, and a linked pair that has
+    no other part in common is rarer than one in 10,000 at the very limit.
     """
     edges = size_bands(int(sizes.max(initial=0)), percent)
     band = np.searchsorted(edges, sizes, side="right") - 1
@@ -85,16 +95,15 @@ def signatures(
         first = np.cumsum(parts) - parts
         cell = first[docs] + ((hashes >> np.uint64(32)) * parts[docs].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
         sums = np.zeros(int(parts.sum()), dtype=np.uint64)
-        filled = np.zeros(len(sums), dtype=bool)
         order = np.argsort(cell, kind="stable")
         heads = np.flatnonzero(np.diff(cell[order], prepend=-1))
         if len(heads):
             at = cell[order][heads]
             sums[at] = np.add.reduceat(values[order], heads)
-            filled[at] = True
+        held = np.bincount(cell, minlength=len(sums))
         doc = np.repeat(np.arange(len(sizes)), parts)
         label = mix(own[doc].astype(np.uint64) << np.uint64(32) | (np.arange(len(sums)) - first[doc]).astype(np.uint64))
-        plain = filled & (own >= 0)[doc] & ((most == 0) | (most > _SMALL))[doc]
+        plain = (held >= np.where(most < _LARGE, 1, _FULL_PART)[doc]) & (own >= 0)[doc] & ((most == 0) | (most > _SMALL))[doc]
         found.append((doc[plain], mix(sums[plain] + label[plain])))
         for k in range(1, _SMALL + 1):
             few = np.flatnonzero((most == k) & (own >= 0) & (sizes > 0))
@@ -228,38 +237,76 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _between_groups(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets in different groups that may link, found by their rarest shingles.
 
-    A set of n shingles that links with one of m shares at least ``need`` of them, so
-    one of its n - need + 1 rarest is shared. Shingles that no other set has come
-    first; a set with too many of them links with nothing.
+    ``groups`` has the component of each set. A set of n shingles that links with one
+    of m shares at least ``need`` of them, so one of its n - need + 1 rarest is shared.
+    Shingles that no other set has come first; a set with too many of them links with
+    nothing. The set of the later group is the one whose rarest shingles are looked up.
     """
     share = percent / 100
-    sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("_members")), "component")
-    each = (
-        sets.join(sized.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("doc_id", F.coalesce("component", "doc_id").alias("component"), F.coalesce("_members", F.lit(1)).alias("members"),
-                F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    each = sets.join(groups, "doc_id").select(
+        "doc_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")
     )
-    common = each.groupBy("shingle").agg(F.count("*").alias("_df")).where("_df > 1")
-    shared = each.join(common, "shingle")
-    possible = shared.groupBy("doc_id").agg(F.count("*").alias("_shared"), F.first("n").alias("_n")).where(
-        F.col("_shared") * 100 >= F.col("_n") * percent
+    common = each.groupBy("shingle").agg(F.count("*").cast("int").alias("df")).where("df > 1")
+    shared = stored(each.join(common, "shingle"), "shared-shingles")
+    possible = (
+        shared.groupBy("doc_id").agg(F.count("*").alias("_shared"), F.first("n").alias("_n"))
+        .where(F.col("_shared") * 100 >= F.col("_n") * percent)
+        .select("doc_id", "_shared")
     )
-    shared = _kept(shared.join(possible.select("doc_id", "_shared"), "doc_id"))
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("_df", "shingle")) + F.col("n") - F.col("_shared")
+    shared = shared.join(possible, "doc_id")
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("df", "shingle")) + F.col("n") - F.col("_shared")
     rare = shared.withColumn("_rank", rank).where(F.col("_rank") <= F.col("n") - F.ceil(F.col("n") * share - 1e-6) + 1)
-    rare = rare.select("shingle", "_rank", *[F.col(c).alias(f"_{c}") for c in ("doc_id", "component", "members", "n")])
+    rare = rare.select("shingle", "_rank", *[F.col(c).alias(f"_{c}") for c in ("doc_id", "component", "n")])
     need = F.ceil((F.col("_n") + F.col("n")) * (share / (1 + share)) - 1e-6)
-    smaller = (F.col("_members") < F.col("members")) | (
-        (F.col("_members") == F.col("members")) & (F.col("_component") < F.col("component"))
-    )
     return (
-        rare.join(shared.select("shingle", "doc_id", "component", "members", "n"), "shingle")
-        .where((F.col("_component") != F.col("component")) & smaller & (F.col("_rank") <= F.col("_n") - need + 1))
+        rare.join(shared.select("shingle", "doc_id", "component", "n"), "shingle")
+        .where((F.col("_component") > F.col("component")) & (F.col("_rank") <= F.col("_n") - need + 1))
         .select(F.col("_doc_id").alias("a"), F.col("doc_id").alias("b"))
         .distinct()
     )
 
 
+def _id_bits(ids: DataFrame) -> np.ndarray:
+    """A table of ``_ID_BITS`` truth values in which that of each doc_id, modulo the size, is set."""
+    place = F.col("doc_id").bitwiseAND((1 << _ID_BITS) - 1)
+    words = (
+        ids.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, int(doc_id & 63))").alias("bit"))
+        .groupBy("word")
+        .agg(F.bit_or("bit").alias("bits"))
+        .toPandas()
+    )
+    table = np.zeros(1 << (_ID_BITS - 6), dtype=np.int64)
+    table[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
+    return np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool)
+
+
+def _sets_of(documents: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
+    """The shingles of the documents in ``ids``, and of a few more.
+
+    A bit table of fixed size tells the tasks which texts to take, so no text is
+    moved. Other documents with the same bit come along; joins leave them out.
+    """
+    bits = np.packbits(_id_bits(ids), bitorder="little")
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(bits, bitorder="little").astype(bool)
+        for batch in batches:
+            numbers = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            batch = batch.filter(pa.array(wanted[numbers & ((1 << _ID_BITS) - 1)]))
+            for words in split_words(batch.column(1), lower=True):
+                docs, hashes = shingle_sets(words, shingle)
+                bounds = np.searchsorted(docs, np.arange(len(words.counts) + 1))
+                sets = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes.view(np.int64)))
+                own = batch.column(0).slice(words.first, len(words.counts))
+                yield pa.RecordBatch.from_arrays([own, sets], ["doc_id", "shingles"])
+
+    return (
+        documents.where(F.col("doc_id").isNotNull())
+        .select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+        .mapInArrow(work, "doc_id long, shingles array<long>")
+    )
+
+
 def similar_groups(documents: DataFrame, shingle: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the smallest doc_id it is linked to.
 
@@ -269,7 +316,7 @@ def similar_groups(documents: DataFrame, shingle: int = SHINGLE_WORDS, percent:
     """
     spark = documents.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    found = _kept(
+    found = stored(
         documents.where(F.col("doc_id").isNotNull())
         .select(F.col("doc_id").cast("long").alias("doc_id"), "text")
         .mapInArrow(
@@ -277,7 +324,8 @@ def similar_groups(documents: DataFrame, shingle: int = SHINGLE_WORDS, percent:
             "part int, facts binary, pairs binary, values binary, owners binary, counts binary",
         )
         .groupBy("part")
-        .applyInArrow(_meet, "doc_id long, other long, n_shingles long, key_a long, key_b long")
+        .applyInArrow(_meet, "doc_id long, other long, n_shingles long, key_a long, key_b long"),
+        "signatures",
     )
     facts = found.where("other is null").drop("other")
     key = ["n_shingles", "key_a", "key_b"]
@@ -294,11 +342,14 @@ def similar_groups(documents: DataFrame, shingle: int = SHINGLE_WORDS, percent:
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
     )
-    met = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = _kept(_sets_of(documents.join(met, "doc_id", "left_semi"), shingle))
+    met = _kept(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
+    sets = stored(_sets_of(documents, met, shingle), "shingle-sets")
     links = _kept(_linked(pairs, sets, percent))
     groups = connected_groups(links)
-    more = _kept(_linked(_between_groups(sets, groups, percent), sets, percent))
+    placed = met.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("component")
+    )
+    more = _kept(_linked(_between_groups(sets, placed, percent), sets, percent))
     if not more.isEmpty():
         groups = connected_groups(links.union(more))
     return named.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
@@ -306,22 +357,6 @@ def similar_groups(documents: DataFrame, shingle: int = SHINGLE_WORDS, percent:
     )
 
 
-def _sets_of(documents: DataFrame, shingle: int) -> DataFrame:
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words in split_words(batch.column(1), lower=True):
-                docs, hashes = shingle_sets(words, shingle)
-                bounds = np.searchsorted(docs, np.arange(len(words.counts) + 1))
-                sets = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes.view(np.int64)))
-                ids = batch.column(0).slice(words.first, len(words.counts))
-                yield pa.RecordBatch.from_arrays([ids, sets], ["doc_id", "shingles"])
-
-    return (
-        documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .mapInArrow(work, "doc_id long, shingles array<long>")
-    )
-
-
 def keep_first_of_similar(documents: DataFrame, **options: int) -> DataFrame:
     """The rows of ``documents``, columns unchanged, without those similar to a smaller doc_id.
 
