@@ -47,14 +47,20 @@ def _runs(starts: np.ndarray) -> np.ndarray:
     return np.stack([starts[heads], np.diff(heads, append=len(starts))], axis=1)
 
 
-def _marks(docs: np.ndarray, starts: np.ndarray) -> tuple[list[int], list[bytes]]:
-    """Marked runs of words by document: its id, and the runs' first words as ``_runs``."""
-    order = np.lexsort((starts, docs))
-    docs, starts = docs[order], starts[order]
-    heads = np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1)) if len(docs) else np.zeros(0, dtype=np.int64)
-    bounds = np.append(heads, len(docs)).tolist()
-    found = [_runs(starts[a:b]).astype("<i8").tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    return docs[heads].tolist(), found
+def _pack_places(docs: np.ndarray, places: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """Pairs of a document and a place in it, in ascending order: ids, places of each, gaps between places."""
+    heads = np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1))
+    gaps = np.diff(places, prepend=0)
+    gaps[heads] = places[heads]
+    return docs[heads].astype("<i8").tobytes(), pack_gaps(np.diff(heads, append=len(docs))), pack_gaps(gaps)
+
+
+def _unpack_places(docs: bytes, counts: bytes, gaps: bytes) -> tuple[np.ndarray, np.ndarray]:
+    sizes, upto = unpack_gaps(counts), np.cumsum(unpack_gaps(gaps))
+    heads = np.cumsum(sizes) - sizes
+    # Gaps start anew in each document.
+    before = np.where(heads > 0, upto[heads - 1], 0)
+    return np.repeat(np.frombuffer(docs, "<i8"), sizes), upto - np.repeat(before, sizes)
 
 
 def _block_rows(ids: np.ndarray, parts: int, held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -69,22 +75,18 @@ def _block_rows(ids: np.ndarray, parts: int, held: list[tuple[np.ndarray, np.nda
     first = np.empty(len(order), dtype=np.int64)
     first[order] = owners[order][np.flatnonzero(new)][np.cumsum(new) - 1]
     settled = owners > first
-    marked, runs = _marks(owners[settled], starts[settled])
+    rows: list[tuple] = []
+    if settled.any():
+        # Settled marks travel along with any part and need no comparison there.
+        rows.append((int(ids[0]) % parts, None, *_pack_places(owners[settled], starts[settled])))
     hashes, owners, starts = hashes[~settled], owners[~settled], starts[~settled]
     part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
     order = np.argsort(part, kind="stable")
     bounds = np.searchsorted(part[order], np.arange(parts + 1))
-    # Settled marks travel along with any part and need no comparison there.
-    rows: list[tuple] = [(d % parts, None, np.int64(d).tobytes(), None, r) for d, r in zip(marked, runs, strict=True)]
     for p in np.flatnonzero(np.diff(bounds)).tolist():
         at = order[bounds[p] : bounds[p + 1]]
         keys = hashes[at].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
-        doc, place = owners[at], starts[at]
-        heads = np.flatnonzero(np.diff(doc, prepend=doc[0] - 1))
-        gaps = np.diff(place, prepend=0)
-        gaps[heads] = place[heads]
-        counts = np.diff(heads, append=len(doc))
-        rows.append((p, keys.tobytes(), doc[heads].astype("<i8").tobytes(), pack_gaps(counts), pack_gaps(gaps)))
+        rows.append((p, keys.tobytes(), *_pack_places(owners[at], starts[at])))
     kinds = [pa.int32(), *[pa.binary()] * 4]
     columns = zip(*rows, strict=True) if rows else [[]] * 5
     return pa.RecordBatch.from_arrays(
@@ -111,40 +113,64 @@ def _hash_windows(window: int, parts: int, block_words: int):
     return work
 
 
-def _find_repeats(table: pa.Table) -> pa.Table:
+def _find_repeats(parts: int):
     """Among all hashes of one part, the places of those that a document with a smaller id has too."""
-    keys, docs, starts = [], [], []
-    ids, runs = [], []
-    for row in table.select(["hashes", "docs", "counts", "gaps"]).to_pylist():
-        if row["hashes"] is None:
-            ids.append(int(np.frombuffer(row["docs"], "<i8")[0]))
-            runs.append(row["gaps"])
-            continue
-        raw = np.frombuffer(row["hashes"], dtype=np.uint8).reshape(-1, _KEY_BYTES)
-        wide = np.zeros((len(raw), 8), dtype=np.uint8)
-        wide[:, :_KEY_BYTES] = raw
-        counts, places = unpack_gaps(row["counts"]), np.cumsum(unpack_gaps(row["gaps"]))
-        heads = np.cumsum(counts) - counts
-        # Gaps start anew in each document.
-        before = np.where(heads > 0, places[heads - 1], 0)
-        keys.append(wide.view("<u8").ravel())
-        docs.append(np.repeat(np.frombuffer(row["docs"], "<i8"), counts))
-        starts.append(places - np.repeat(before, counts))
-    if keys:
-        keys, docs, starts = (np.concatenate(x) for x in (keys, docs, starts))
-        order = np.argsort(keys)
-        new = np.diff(keys[order], prepend=~keys[order[:1]]) != 0
-        least = np.minimum.reduceat(docs[order], np.flatnonzero(new))
-        again = order[docs[order] > least[np.cumsum(new) - 1]]
-        found = _marks(docs[again], starts[again])
-        ids, runs = ids + found[0], runs + found[1]
-    return pa.table({"doc_id": pa.array(ids, pa.int64()), "runs": pa.array(runs, pa.binary())})
+
+    def work(table: pa.Table) -> pa.Table:
+        keys, docs, starts = [], [], []
+        marked, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for row in table.to_pylist():
+            own, at = _unpack_places(row["docs"], row["counts"], row["gaps"])
+            if row["hashes"] is None:
+                marked.append(own)
+                places.append(at)
+                continue
+            raw = np.frombuffer(row["hashes"], dtype=np.uint8).reshape(-1, _KEY_BYTES)
+            wide = np.zeros((len(raw), 8), dtype=np.uint8)
+            wide[:, :_KEY_BYTES] = raw
+            keys.append(wide.view("<u8").ravel())
+            docs.append(own)
+            starts.append(at)
+        if keys:
+            key, doc, start = (np.concatenate(x) for x in (keys, docs, starts))
+            order = np.argsort(key)
+            new = np.diff(key[order], prepend=~key[order[:1]]) != 0
+            least = np.minimum.reduceat(doc[order], np.flatnonzero(new))
+            again = order[doc[order] > least[np.cumsum(new) - 1]]
+            marked.append(doc[again])
+            places.append(start[again])
+        doc, place = np.concatenate(marked), np.concatenate(places)
+        group = doc % parts
+        order = np.lexsort((place, doc, group))
+        bounds = np.searchsorted(group[order], np.arange(parts + 1))
+        rows = []
+        for g in np.flatnonzero(np.diff(bounds)).tolist():
+            at = order[bounds[g] : bounds[g + 1]]
+            rows.append((g, *_pack_places(doc[at], place[at])))
+        columns = zip(*rows, strict=True) if rows else [[]] * 4
+        kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+        arrays = [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)]
+        return pa.table(arrays, names=["doc_group", "docs", "counts", "gaps"])
+
+    return work
+
+
+def _gather_marks(table: pa.Table) -> pa.Table:
+    """One row for each document of a group, with the runs of its marked windows."""
+    found = [_unpack_places(r["docs"], r["counts"], r["gaps"]) for r in table.to_pylist()]
+    docs, places = (np.concatenate([f[k] for f in found]) for k in (0, 1))
+    order = np.lexsort((places, docs))
+    docs, places = docs[order], places[order]
+    heads = np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1))
+    bounds = np.append(heads, len(docs)).tolist()
+    runs = [_runs(places[a:b]).astype("<i8").tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    return pa.table({"doc_id": pa.array(docs[heads], pa.int64()), "runs": pa.array(runs, pa.binary())})
 
 
 def repeated_windows(documents: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The windows of words that a document with a smaller doc_id holds too: doc_id and ``runs``.
 
-    A document can have several rows. ``runs`` holds pairs of little-endian 64-bit
+    ``runs`` holds pairs of little-endian 64-bit
     numbers: the first word of a window, and how many windows in a row start there.
     """
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -156,17 +182,18 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW, block_words: in
             "part int, hashes binary, docs binary, counts binary, gaps binary",
         )
         .groupBy("part")
-        .applyInArrow(_find_repeats, "doc_id long, runs binary")
+        .applyInArrow(_find_repeats(parts), "doc_group int, docs binary, counts binary, gaps binary")
+        .groupBy("doc_group")
+        .applyInArrow(_gather_marks, "doc_id long, runs binary")
     )
 
 
-def _cut(words: list[bytes], runs: list[bytes], window: int) -> tuple[bytes, int, list[int]]:
+def _cut(words: list[bytes], runs: bytes, window: int) -> tuple[bytes, int, list[int]]:
     """The words left, joined by one space, how many went, and the intervals they filled."""
     edges = np.zeros(len(words) + 1, dtype=np.int64)
-    for raw in runs:
-        first, length = np.frombuffer(raw, "<i8").reshape(-1, 2).T
-        np.add.at(edges, first, 1)
-        np.add.at(edges, first + length - 1 + window, -1)
+    first, length = np.frombuffer(runs, "<i8").reshape(-1, 2).T
+    np.add.at(edges, first, 1)
+    np.add.at(edges, first + length - 1 + window, -1)
     gone = np.cumsum(edges[:-1]) > 0
     intervals = np.flatnonzero(np.diff(gone, prepend=False, append=False))
     kept = [w for w, g in zip(words, gone.tolist(), strict=True) if not g]
@@ -182,11 +209,11 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, block_words: int
     turn). Remaining words are joined by one space. NULL texts have no words. Rows
     that share a doc_id must be equal. A NULL doc_id neither loses nor claims words.
     """
-    runs = repeated_windows(documents, window, block_words).groupBy("doc_id").agg(F.collect_list("runs").alias("_runs"))
+    runs = repeated_windows(documents, window, block_words)
     joined = (
         documents.select("doc_id", "text", F.col("doc_id").cast("long").alias("_id"))
         .join(runs.withColumnRenamed("doc_id", "_id"), "_id", "left")
-        .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "_runs")
+        .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "runs")
     )
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
