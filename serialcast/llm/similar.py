@@ -6,15 +6,17 @@ domain of shingles into more parts than may differ, so a linked pair agrees on
 whole parts (PartEnum). What a set holds of a part, or of a choice of parts for
 small sets, is one signature.
 
-Sets that share a signature are first compared with one of them only, which
-joins large groups of copies without meeting pair by pair. Links that this
-misses are found among the remaining sets by their rarest shingles; only pairs
-in different groups are compared there. So no link between groups is lost.
+Sets that share a signature are first compared with one of them only, then with
+the most typical one that has a rare shingle of theirs. This joins large groups of
+copies without meeting pair by pair. Links that it misses are found by the rarest
+shingles of all sets that share a signature; only pairs in different groups are
+compared there. So no link between groups is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -234,33 +236,60 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _between_groups(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in different groups that may link, found by their rarest shingles.
+def _shared_shingles(sets: DataFrame, ids: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """What sets have in common, and the rarest shingles of each set.
 
-    ``groups`` has the component of each set. A set of n shingles that links with one
-    of m shares at least ``need`` of them, so one of its n - need + 1 rarest is shared.
-    Shingles that no other set has come first; a set with too many of them links with
-    nothing. The set of the later group is the one whose rarest shingles are looked up.
+    Of the sets in ``ids``, the first table has the shingles found in another one,
+    with ``n``, the set's size, and ``own``, how many of its shingles no other set has.
+    A set with too many of those links with nothing and is left out. The second table
+    adds ``rank`` by rarity, own ones first, up to the last rank that a link needs.
     """
-    share = percent / 100
-    each = sets.join(groups, "doc_id").select(
-        "doc_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")
-    )
+    each = sets.join(ids, "doc_id").select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     common = each.groupBy("shingle").agg(F.count("*").cast("int").alias("df")).where("df > 1")
     shared = stored(each.join(common, "shingle"), "shared-shingles")
-    possible = (
-        shared.groupBy("doc_id").agg(F.count("*").alias("_shared"), F.first("n").alias("_n"))
-        .where(F.col("_shared") * 100 >= F.col("_n") * percent)
-        .select("doc_id", "_shared")
+    own = shared.groupBy("doc_id").agg((F.first("n") - F.count("*")).cast("int").alias("own"), F.first("n").alias("_n"))
+    own = own.where((F.col("_n") - F.col("own")) * 100 >= F.col("_n") * percent).select("doc_id", "own")
+    shared = shared.join(_kept(own), "doc_id")
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("df", "shingle")) + F.col("own")
+    rare = shared.withColumn("rank", rank).where(
+        F.col("rank") <= F.col("n") - F.ceil(F.col("n") * (percent / 100) - 1e-6) + 1
     )
-    shared = shared.join(possible, "doc_id")
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("df", "shingle")) + F.col("n") - F.col("_shared")
-    rare = shared.withColumn("_rank", rank).where(F.col("_rank") <= F.col("n") - F.ceil(F.col("n") * share - 1e-6) + 1)
-    rare = rare.select("shingle", "_rank", *[F.col(c).alias(f"_{c}") for c in ("doc_id", "component", "n")])
+    return shared.drop("df"), stored(rare.drop("df"), "rare-shingles")
+
+
+def _central_pairs(shared: DataFrame, rare: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each set with the most typical holder of each of its rarest shingles, if in another group.
+
+    The text that many copies were made from has the fewest shingles of its own.
+    """
+    typical = shared.groupBy("shingle").agg(F.min(F.struct("own", "doc_id")).alias("_first"))
+    met = rare.join(typical, "shingle").select(F.col("doc_id").alias("a"), F.col("_first.doc_id").alias("b"))
+    return _apart(met.where("a <> b").distinct(), groups)
+
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    left, right = (groups.select(F.col("doc_id").alias(c), F.col("component").alias(f"_{c}")) for c in "ab")
+    return pairs.join(left, "a").join(right, "b").where("_a <> _b").select("a", "b")
+
+
+def _remaining_pairs(shared: DataFrame, rare: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets in different groups that may still link.
+
+    Sets of n and m shingles link if they share ``need`` of them. Then one of the
+    n - need + 1 rarest of the first is shared, and neither has so many of its own
+    that fewer are left. The set of the later group is the one looked up.
+    """
+    share = percent / 100
+    names = ("doc_id", "component", "n", "own")
+    later = rare.join(groups, "doc_id").select("shingle", "rank", *[F.col(c).alias(f"_{c}") for c in names])
     need = F.ceil((F.col("_n") + F.col("n")) * (share / (1 + share)) - 1e-6)
     return (
-        rare.join(shared.select("shingle", "doc_id", "component", "n"), "shingle")
-        .where((F.col("_component") > F.col("component")) & (F.col("_rank") <= F.col("_n") - need + 1))
+        later.join(shared.join(groups, "doc_id").select("shingle", *names), "shingle")
+        .where(
+            (F.col("_component") > F.col("component"))
+            & (F.col("rank") <= F.col("_n") - need + 1)
+            & (F.least(F.col("_n") - F.col("_own"), F.col("n") - F.col("own")) >= need)
+        )
         .select(F.col("_doc_id").alias("a"), F.col("doc_id").alias("b"))
         .distinct()
     )
@@ -345,13 +374,15 @@ def similar_groups(documents: DataFrame, shingle: int = SHINGLE_WORDS, percent:
     met = _kept(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
     sets = stored(_sets_of(documents, met, shingle), "shingle-sets")
     links = _kept(_linked(pairs, sets, percent))
+    shared, rare = _shared_shingles(sets, met, percent)
+    for find in (_central_pairs, partial(_remaining_pairs, percent=percent)):
+        placed = _kept(
+            met.join(connected_groups(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+                "doc_id", F.coalesce("component", "doc_id").alias("component")
+            )
+        )
+        links = _kept(links.union(_linked(find(shared, rare, placed), sets, percent)))
     groups = connected_groups(links)
-    placed = met.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    more = _kept(_linked(_between_groups(sets, placed, percent), sets, percent))
-    if not more.isEmpty():
-        groups = connected_groups(links.union(more))
     return named.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")
     )
