@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serialcast.llm import leaks, mixing, passages, quality, rules, similar, tokens
+from serialcast.llm import counts, leaks, licenses, mixing, passages, quality, rules, similar, tokens
 from serialcast.session import configure, scratch_path
 
 
@@ -83,3 +83,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of similar documents that every document belongs to."""
     return similar.similar_groups(_table(spark, data_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words and word pieces every document has, by the ranks of ``byte_bpe_50k.tiktoken``."""
+    ranks = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_text(encoding="ascii")
+    return counts.count_tokens(_table(spark, data_dir, "documents"), ranks)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with the licence it names."""
+    documents = _table(spark, data_dir, "documents")
+    return licenses.find_licenses(documents, licenses.fit_license_model(documents))
