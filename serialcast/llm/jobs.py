@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serialcast.llm import counts, leaks, licenses, mixing, passages, quality, rules, similar, tokens
+from serialcast.llm import counts, leaks, licenses, mixing, passages, quality, repeated_lines, rules, similar, tokens
 from serialcast.session import configure, scratch_path
 
 
@@ -95,3 +95,8 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents, with the licence it names."""
     documents = _table(spark, data_dir, "documents")
     return licenses.find_licenses(documents, licenses.fit_license_model(documents))
+
+
+def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the documents that repeats an earlier one, up to one word."""
+    return repeated_lines.repeated_lines(_table(spark, data_dir, "documents"))

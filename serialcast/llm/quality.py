@@ -62,12 +62,12 @@ def fit_line_model(
                 ["doc_id", "quality", "lines"],
             )
 
-    got = texts.mapInArrow(rows, "doc_id long, quality int, lines binary").toPandas()
-    got = got.sort_values(["doc_id", "quality", "lines"])
-    chains = [np.frombuffer(x, dtype=np.float32).reshape(-1, len(FEATURES)) for x in got["lines"]]
+    got = texts.mapInArrow(rows, "doc_id long, quality int, lines binary").collect()
+    got.sort(key=lambda row: (row["doc_id"], row["quality"], bytes(row["lines"])))
+    chains = [np.frombuffer(row["lines"], dtype=np.float32).reshape(-1, len(FEATURES)) for row in got]
     sizes = np.array([len(x) for x in chains], dtype=np.int64)
     features = np.concatenate(chains) if chains else np.zeros((0, len(FEATURES)), np.float32)
-    targets = np.repeat(got["quality"].to_numpy(dtype=np.int64), sizes)
+    targets = np.repeat(np.array([row["quality"] for row in got], dtype=np.int64), sizes)
     return crf.fit(features, np.concatenate([[0], np.cumsum(sizes)]), targets)
 
 

@@ -295,18 +295,23 @@ def _remaining_pairs(shared: DataFrame, rare: DataFrame, groups: DataFrame, perc
     )
 
 
-def _id_bits(ids: DataFrame) -> np.ndarray:
-    """A table of ``_ID_BITS`` truth values in which that of each doc_id, modulo the size, is set."""
-    place = F.col("doc_id").bitwiseAND((1 << _ID_BITS) - 1)
-    words = (
-        ids.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, int(doc_id & 63))").alias("bit"))
-        .groupBy("word")
-        .agg(F.bit_or("bit").alias("bits"))
-        .toPandas()
+def id_bits(ids: DataFrame) -> np.ndarray:
+    """A table of ``2**_ID_BITS`` bits, packed, in which that of each doc_id, modulo the size, is set."""
+    word = F.shiftright(F.col("doc_id").bitwiseAND((1 << _ID_BITS) - 1), 6)
+    rows = (
+        ids.groupBy(word.alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, int(doc_id & 63))")).alias("bits"))
+        .toArrow()
     )
     table = np.zeros(1 << (_ID_BITS - 6), dtype=np.int64)
-    table[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
-    return np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool)
+    table[rows["word"].to_numpy()] = rows["bits"].to_numpy()
+    return table
+
+
+def in_bits(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether the bit of each id is set."""
+    place = ids & ((1 << _ID_BITS) - 1)
+    return (bits[place >> 6] >> (place & 63)) & 1 == 1
 
 
 def _sets_of(documents: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
@@ -315,13 +320,12 @@ def _sets_of(documents: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
     A bit table of fixed size tells the tasks which texts to take, so no text is
     moved. Other documents with the same bit come along; joins leave them out.
     """
-    bits = np.packbits(_id_bits(ids), bitorder="little")
+    bits = id_bits(ids)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(bits, bitorder="little").astype(bool)
         for batch in batches:
             numbers = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            batch = batch.filter(pa.array(wanted[numbers & ((1 << _ID_BITS) - 1)]))
+            batch = batch.filter(pa.array(in_bits(bits, numbers)))
             for words in split_words(batch.column(1), lower=True):
                 docs, hashes = shingle_sets(words, shingle)
                 bounds = np.searchsorted(docs, np.arange(len(words.counts) + 1))
