@@ -78,7 +78,7 @@ def truthy(v: Column) -> Column:
     return (
         F.when(~has_value(v), F.lit(None).cast("boolean"))
         .when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
-        .when(t == "STRING", F.when(s.rlike("^[0-9]+$"), s.rlike("[1-9]")).otherwise(F.length(s) > 0))
+        .when(t == "STRING", F.when(s.rlike(r"\A[0-9]+\z"), s.rlike("[1-9]")).otherwise(F.length(s) > 0))
         .when(t.startswith("ARRAY"), F.size(as_array(v)) > 0)
         .when(t.startswith("OBJECT"), t != "OBJECT<>")
         .otherwise(F.try_variant_get(v, "$", "double") != 0)

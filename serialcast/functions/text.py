@@ -22,13 +22,13 @@ def _col(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Removes Unicode white space (tabs and U+3000 included) from both ends."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"(?U)\A\s+|\s+\z", "")
 
 
 def clean_text(c: Column | str) -> Column:
     """NULL becomes ''; then edge marks, then white space, are stripped from both ends, once each."""
     marks = f"[{_EDGE_MARKS}]"
-    no_marks = F.regexp_replace(F.coalesce(_col(c), F.lit("")), f"^{marks}+|{marks}+$", "")
+    no_marks = F.regexp_replace(F.coalesce(_col(c), F.lit("")), f"\\A{marks}+|{marks}+\\z", "")
     return strip_space(no_marks)
 
 

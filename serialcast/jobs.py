@@ -115,16 +115,30 @@ def novel_features(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> Da
     )
 
 
-def build_free_dataset(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
-    """The scoring dataset of the newest free run."""
+def build_free_dataset(
+    spark: SparkSession, data_dir: str, n: int = DEFAULT_N, out_dir: str | None = None
+) -> DataFrame:
+    """The scoring dataset of the newest free run, also stored as a dated snapshot ``free_dataset``."""
     free = ds.free_dataset(ds.free_inputs(_tables(spark, data_dir)), n)
-    return ds.require_rows(materialize(free), "the free dataset")
+    free = ds.require_rows(materialize(free), "the free dataset")
+    snap.write_dated_snapshot(free, f"{out_dir or scratch_path(spark, 'datasets')}/free_dataset")
+    return free
+
 
+def build_labeled_dataset(
+    spark: SparkSession, data_dir: str, n: int = DEFAULT_N, out_dir: str | None = None
+) -> DataFrame:
+    """The training dataset of the newest paid run.
 
-def build_labeled_dataset(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
-    """The training dataset of the newest paid run."""
+    It is also stored as a dated snapshot ``labeled_dataset``, with the counts of
+    each step of the build beside it as ``labeled_funnel``.
+    """
     labeled = ds.labeled_dataset(ds.paid_inputs(_tables(spark, data_dir)), n)
-    return ds.require_rows(materialize(labeled), "the labeled dataset")
+    labeled = ds.require_rows(materialize(labeled), "the labeled dataset")
+    root = out_dir or scratch_path(spark, "datasets")
+    snap.write_dated_snapshot(labeled, f"{root}/labeled_dataset")
+    snap.write_dated_snapshot(dataset_funnel(spark, data_dir, n), f"{root}/labeled_funnel")
+    return labeled
 
 
 def dataset_funnel(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
@@ -707,9 +721,18 @@ def error_by_band(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> Dat
 _SELECTIONS: dict = {}
 
 
+def _input_files(tables: RawTables) -> frozenset:
+    """Name, size and time of every file that the datasets are built from."""
+    found = frozenset()
+    for table in (tables.novels, tables.episodes, tables.novel_stats):
+        files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        found |= {tuple(row) for row in files.distinct().collect()}
+    return found
+
+
 def _selection(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> tuple[ev.Selection, DataFrame, DataFrame]:
-    """Model selection over the labeled dataset, computed once per session and folder."""
-    key = (spark.sparkContext.applicationId, data_dir, n)
+    """Model selection and both datasets, computed once per session for the same input files."""
+    key = (spark.sparkContext.applicationId, _input_files(_tables(spark, data_dir)), n)
     if key not in _SELECTIONS:
         free, labeled = _model_inputs(spark, data_dir, n)
         sel = ev.select_model(
@@ -728,12 +751,21 @@ def train_select_model(spark: SparkSession, data_dir: str, model_dir: str | None
 
 
 def batch_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every free serial scored by the selected model, highest prediction first; stored as a dated snapshot."""
+    """Every free serial scored by the selected model, highest prediction first.
+
+    Stored as dated snapshots: ``predictions``, and ``report`` with the share of each
+    support band and the median and largest prediction.
+    """
     sel, free, labeled = _selection(spark, data_dir)
     bounds = sup.support_bounds(labeled, "free_views_1_10")
     scores = materialize(score_dataset(sel.refit, free, bounds))
     root = out_dir or scratch_path(spark, "predictions")
     snap.write_dated_snapshot(scores, f"{root}/predictions")
+    # One row of totals beside a few rows of bands.
+    totals = scores.agg(
+        F.expr(f"percentile({PREDICTION}, 0.5)").alias("median_prediction"), F.max(PREDICTION).alias("max_prediction")
+    )
+    snap.write_dated_snapshot(sup.band_distribution(scores).crossJoin(totals), f"{root}/report")
     return scores.orderBy(F.col(PREDICTION).desc_nulls_last(), "novel_id")
 
 

@@ -162,9 +162,13 @@ class LogTargetRegressor:
         stats = labeled.agg(F.count("*").alias("n"), F.stddev_pop(LABEL).alias("sd"), F.avg(LABEL).alias("mu")).first()
         estimator = self.make_estimator(stats)
         estimator.setFeaturesCol(FEATURES).setLabelCol(LABEL).setPredictionCol(LOG_PREDICTION)
+        tokens = _tokens_stage()
+        # Every token seen in training gets an indicator, however many there are.
+        n_tokens = tokens.transform(labeled).select(F.explode(GENRE_TOKENS)).distinct().count()
+        vectorizer = CountVectorizer(inputCol=GENRE_TOKENS, outputCol=GENRE_VECTOR, binary=True, minDF=1.0, minTF=1.0)
         stages = [
-            _tokens_stage(),
-            CountVectorizer(inputCol=GENRE_TOKENS, outputCol=GENRE_VECTOR, binary=True, minDF=1.0, minTF=1.0),
+            tokens,
+            vectorizer.setVocabSize(max(n_tokens, 1)),
             prep,
             VectorAssembler(inputCols=[GENRE_VECTOR, *[f"{f}__prep" for f in self.features]], outputCol=FEATURES),
             estimator,
@@ -188,7 +192,13 @@ def ridge(alpha: float = 1.0, n: int = DEFAULT_N) -> LogTargetRegressor:
     def make(stats):
         reg = alpha * _label_sd(stats) / max(int(stats["n"]), 1)
         return LinearRegression(
-            regParam=reg, elasticNetParam=0.0, standardization=False, solver="normal", fitIntercept=True
+            regParam=reg,
+            elasticNetParam=0.0,
+            standardization=False,
+            solver="l-bfgs",
+            fitIntercept=True,
+            maxIter=1000,
+            tol=1e-10,
         )
 
     return LogTargetRegressor("ridge", make, prepared=True, n=n)
@@ -208,6 +218,7 @@ def elastic_net(alpha: float = 0.01, l1_ratio: float = 0.5, n: int = DEFAULT_N,
             regParam=reg,
             elasticNetParam=alpha * l1_ratio / reg,
             standardization=False,
+            solver="l-bfgs",
             fitIntercept=True,
             maxIter=max_iter,
             tol=1e-10,
