@@ -8,6 +8,7 @@ how often each id occurs, which is all that is needed to decode any block.
 
 from __future__ import annotations
 
+import json
 import os
 import sys
 from array import array
@@ -184,8 +185,7 @@ def write_tokens(
     Rows with equal doc_id are ordered by their ids; a NULL doc_id comes first.
     """
     spark = documents.sparkSession
-    size = max(Tokenizer.from_str(tokenizer_json).get_vocab_size(), end_id + 1)
-    id_type = "<u2" if size <= 1 << 16 else "<u4"
+    id_type = "<u2" if max(_largest_id(tokenizer_json), end_id) < 1 << 16 else "<u4"
     staged_at = scratch_path(spark, "token-ids")
     tokenize(documents, tokenizer_json, end_id, id_type).write.option("compression", "zstd").parquet(staged_at)
     staged = spark.read.parquet(staged_at)
@@ -207,10 +207,16 @@ def write_tokens(
     )
 
 
+def _largest_id(tokenizer_json: str) -> int:
+    found = json.loads(tokenizer_json)
+    return max([*found["model"]["vocab"].values(), *(t["id"] for t in found["added_tokens"])])
+
+
 def _frequencies(spark: SparkSession, path: str) -> np.ndarray:
-    rows = spark.read.parquet(f"{path}/table").toPandas()
-    counts = np.zeros(int(rows["id"].max()) + 1 if len(rows) else 1, dtype=np.int64)
-    counts[rows["id"].to_numpy(dtype=np.int64)] = rows["n"].to_numpy(dtype=np.int64)
+    rows = spark.read.parquet(f"{path}/table").toArrow()
+    ids = rows["id"].to_numpy()
+    counts = np.zeros(int(ids.max(initial=0)) + 1, dtype=np.int64)
+    counts[ids] = rows["n"].to_numpy()
     return rans.scaled_frequencies(counts)
 
 
