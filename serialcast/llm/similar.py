@@ -10,7 +10,7 @@ Sets that share a signature are first compared with one of them only, then with
 the most typical one that has a rare shingle of theirs. This joins large groups of
 copies without meeting pair by pair. Links that it misses are found by the rarest
 shingles of all sets that share a signature; only pairs in different groups are
-compared there. So no link between groups is lost.
+compared there, so no link among sets that share a signature with any other is lost.
 """
 
 from __future__ import annotations
@@ -84,7 +84,7 @@ def signatures(
     Linked sets with room for ``_LARGE`` differences agree on about a third of their
     parts, of about five shingles each. There, parts of one or two shingles do not
     sign: a line that many texts share fills such parts, and a linked pair that has
-    no other part in common is rarer than one in 10,000 at the very limit.
+    no other part in common should be rare, by estimate under one in 10,000 at the very limit.
     """
     edges = size_bands(int(sizes.max(initial=0)), percent)
     band = np.searchsorted(edges, sizes, side="right") - 1
