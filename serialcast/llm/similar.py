@@ -16,7 +16,6 @@ compared there, so no link among sets that share a signature with any other is l
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -27,7 +26,6 @@ from pyspark.sql import functions as F
 from serialcast.llm.frames import stored
 from serialcast.llm.passages import pack_gaps, unpack_gaps
 from serialcast.llm.words import Words, mix, split_words
-from serialcast.session import checkpoint_root
 
 SHINGLE_WORDS = 4
 PERCENT = 85
@@ -196,15 +194,10 @@ def _meet(table: pa.Table) -> pa.Table:
     return pa.table([ids, *columns], names=["doc_id", "other", "n_shingles", "key_a", "key_b"])
 
 
-def _kept(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def connected_groups(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) of all nodes in ``links`` (a, b)."""
-    both = _kept(links.select("a", "b").union(links.select("b", "a")).distinct())
-    groups = _kept(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")))
+    both = links.select("a", "b").union(links.select("b", "a"))
+    groups = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "groups")
     while True:
         near = (
             both.join(groups.withColumnRenamed("node", "b"), "b")
@@ -212,10 +205,11 @@ def connected_groups(links: DataFrame) -> DataFrame:
             .agg(F.min("component").alias("_near"))
         )
         jump = groups.select(F.col("node").alias("component"), F.col("component").alias("_far"))
-        stepped = _kept(
+        stepped = stored(
             groups.join(near, "node")
             .join(jump, "component", "left")
-            .select("node", F.least("component", "_near", "_far").alias("_new"), "component")
+            .select("node", F.least("component", "_near", "_far").alias("_new"), "component"),
+            "groups",
         )
         groups = stepped.select("node", F.col("_new").alias("component"))
         if stepped.where("_new < component").isEmpty():
@@ -249,7 +243,7 @@ def _shared_shingles(sets: DataFrame, ids: DataFrame, percent: int) -> tuple[Dat
     shared = stored(each.join(common, "shingle"), "shared-shingles")
     own = shared.groupBy("doc_id").agg((F.first("n") - F.count("*")).cast("int").alias("own"), F.first("n").alias("_n"))
     own = own.where((F.col("_n") - F.col("own")) * 100 >= F.col("_n") * percent).select("doc_id", "own")
-    shared = shared.join(_kept(own), "doc_id")
+    shared = shared.join(stored(own, "own-shingles"), "doc_id")
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("df", "shingle")) + F.col("own")
     rare = shared.withColumn("rank", rank).where(
         F.col("rank") <= F.col("n") - F.ceil(F.col("n") * (percent / 100) - 1e-6) + 1
@@ -257,19 +251,25 @@ def _shared_shingles(sets: DataFrame, ids: DataFrame, percent: int) -> tuple[Dat
     return shared.drop("df"), stored(rare.drop("df"), "rare-shingles")
 
 
-def _central_pairs(shared: DataFrame, rare: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each set with the most typical holder of each of its rarest shingles, if in another group.
+def _central_pairs(shared: DataFrame, rare: DataFrame) -> DataFrame:
+    """Each set with the most typical other holder of each of its rarest shingles.
 
     The text that many copies were made from has the fewest shingles of its own.
     """
     typical = shared.groupBy("shingle").agg(F.min(F.struct("own", "doc_id")).alias("_first"))
-    met = rare.join(typical, "shingle").select(F.col("doc_id").alias("a"), F.col("_first.doc_id").alias("b"))
-    return _apart(met.where("a <> b").distinct(), groups)
+    return _in_order(rare.join(typical, "shingle").select(F.col("doc_id").alias("a"), F.col("_first.doc_id").alias("b")))
+
 
+def _in_order(pairs: DataFrame) -> DataFrame:
+    """Pairs of two different documents, the later one as ``a``, each once."""
+    return pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    left, right = (groups.select(F.col("doc_id").alias(c), F.col("component").alias(f"_{c}")) for c in "ab")
-    return pairs.join(left, "a").join(right, "b").where("_a <> _b").select("a", "b")
+
+def _grouped(nodes: DataFrame, links: DataFrame, name: str) -> DataFrame:
+    """``nodes`` with ``component``: the group of the node in column ``name``, itself if it has no link."""
+    groups = connected_groups(links).select(F.col("node").alias(name), F.col("component").alias("_group"))
+    joined = nodes.join(groups, name, "left")
+    return joined.withColumn("component", F.coalesce("_group", name)).drop("_group")
 
 
 def _remaining_pairs(shared: DataFrame, rare: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -364,30 +364,31 @@ def similar_groups(documents: DataFrame, shingle: int = SHINGLE_WORDS, percent:
     key = ["n_shingles", "key_a", "key_b"]
     # Equal sets are one from here on, named after their first document.
     first = facts.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("first"))
-    named = _kept(facts.join(first, key, "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")))
+    named = facts.join(first, key, "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first"))
+    named = stored(named, "equal-sets")
     name = named.select("doc_id", "first")
-    pairs = _kept(
-        found.where("other is not null")
-        .select("doc_id", "other")
-        .join(name.withColumnRenamed("first", "a"), "doc_id")
-        .join(name.select(F.col("doc_id").alias("other"), F.col("first").alias("b")), "other")
-        .where("a <> b")
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .distinct()
+    pairs = stored(
+        _in_order(
+            found.where("other is not null")
+            .select("doc_id", "other")
+            .join(name.withColumnRenamed("first", "a"), "doc_id")
+            .join(name.select(F.col("doc_id").alias("other"), F.col("first").alias("b")), "other")
+            .select("a", "b")
+        ),
+        "pairs",
     )
-    met = _kept(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
+    met = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "paired")
     sets = stored(_sets_of(documents, met, shingle), "shingle-sets")
-    links = _kept(_linked(pairs, sets, percent))
     shared, rare = _shared_shingles(sets, met, percent)
-    for find in (_central_pairs, partial(_remaining_pairs, percent=percent)):
-        placed = _kept(
-            met.join(connected_groups(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-                "doc_id", F.coalesce("component", "doc_id").alias("component")
-            )
-        )
-        links = _kept(links.union(_linked(find(shared, rare, placed), sets, percent)))
-    groups = connected_groups(links)
-    return named.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
+    links = stored(_linked(pairs.union(_central_pairs(shared, rare)).distinct(), sets, percent), "links")
+    placed = stored(_grouped(met, links, "doc_id"), "groups")
+    late = _linked(_remaining_pairs(shared, rare, placed, percent), sets, percent)
+    for end in "ab":
+        late = late.join(placed.select(F.col("doc_id").alias(end), F.col("component").alias(f"_{end}")), end)
+    late = stored(late.select(F.col("_a").alias("a"), F.col("_b").alias("b")).distinct(), "links")
+    # Whole groups are joined here, so few links are left to follow.
+    groups = _grouped(placed, late, "component").select(F.col("doc_id").alias("first"), "component")
+    return named.join(groups, "first", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")
     )
 
