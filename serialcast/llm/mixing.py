@@ -23,6 +23,8 @@ MAX_EPOCHS = 3
 _POINT_BITS = 31
 _GOLDEN = 1327217885
 _RUN = 1 << 16
+# Rows of one source meet this many copies of its facts, so a large source is joined in many tasks.
+_COPIES = 64
 
 
 def word_count(text: Column) -> Column:
@@ -66,13 +68,15 @@ def _placed(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """Shuffle each source's documents and add ``offset``, the words of its stream before each."""
     order = [F.col(c) for c in ("_hash", "doc_id", "size")]
     counted = sizes.groupBy("source").agg(F.ceil(F.count("*") / _RUN).alias("_runs"))
-    docs = (
-        sizes.join(sources.join(counted, sources["source"].eqNullSafe(counted["source"])).drop(counted["source"])
-                   .withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-        .drop("_source")
-        .withColumn("_hash", F.xxhash64("doc_id", F.lit(seed)))
-        .withColumn("_run", F.pmod("_hash", "_runs"))
-    )
+    facts = (
+        sources.join(counted, sources["source"].eqNullSafe(counted["source"]))
+        .drop(counted["source"])
+        .withColumnRenamed("source", "_source")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(_COPIES - 1))))
+    )
+    hashed = sizes.withColumn("_hash", F.xxhash64("doc_id", F.lit(seed)))
+    same = F.col("source").eqNullSafe(F.col("_source")) & (F.pmod("_hash", F.lit(_COPIES)) == F.col("_copy"))
+    docs = hashed.join(facts, same).drop("_source", "_copy").withColumn("_run", F.pmod("_hash", "_runs"))
     # A large source is summed in runs of bounded length, then over its runs.
     runs = docs.groupBy("number", "_run").agg(F.sum("size").alias("_words"))
     before = Window.partitionBy("number").orderBy("_run")
