@@ -18,7 +18,7 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ GENRE_TOKENS = "_genre_tokens"
 GENRE_VECTOR = "_genre_vector"
 FEATURES = "_features"
 LOG_PREDICTION = "_log_prediction"
+ROWS_PER_TASK = 100_000
 
 
 def with_label(df: DataFrame, target: str = TARGET) -> DataFrame:
@@ -38,6 +39,17 @@ def with_label(df: DataFrame, target: str = TARGET) -> DataFrame:
     return df.withColumn(LABEL, F.log1p(F.col(target).cast("double")))
 
 
+def _in_fixed_layout(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` of ``rows``, dealt to tasks and sorted by their values.
+
+    Tree learners sample by task and position. This layout follows from the rows
+    alone, so the same rows give the same model however they were stored.
+    """
+    rows = rows.select(*columns)
+    tasks = 1 + rows.count() // ROWS_PER_TASK
+    return rows.repartition(tasks, *columns).sortWithinPartitions(*columns)
+
+
 # ---------------------------------------------------------------- genre indicators
 
 
@@ -153,7 +165,7 @@ class LogTargetRegressor:
         self.target = target
 
     def fit(self, train: DataFrame) -> FittedModel:
-        labeled = with_label(train, self.target)
+        labeled = _in_fixed_layout(with_label(train, self.target), ["genres", *self.features, LABEL])
         if self.prepared:
             prep_exprs = fit_scaling(labeled, self.features).expressions()
         else:
@@ -163,12 +175,13 @@ class LogTargetRegressor:
         estimator = self.make_estimator(stats)
         estimator.setFeaturesCol(FEATURES).setLabelCol(LABEL).setPredictionCol(LOG_PREDICTION)
         tokens = _tokens_stage()
-        # Every token seen in training gets an indicator, however many there are.
-        n_tokens = tokens.transform(labeled).select(F.explode(GENRE_TOKENS)).distinct().count()
-        vectorizer = CountVectorizer(inputCol=GENRE_TOKENS, outputCol=GENRE_VECTOR, binary=True, minDF=1.0, minTF=1.0)
+        # Every token seen in training gets an indicator, in a fixed order; the empty token never occurs.
+        seen = tokens.transform(labeled).select(F.explode(GENRE_TOKENS)).distinct().collect()
+        vocabulary = sorted(row[0] for row in seen) or [""]
+        indicators = CountVectorizerModel.from_vocabulary(vocabulary, GENRE_TOKENS, GENRE_VECTOR, minTF=1.0, binary=True)
         stages = [
             tokens,
-            vectorizer.setVocabSize(max(n_tokens, 1)),
+            indicators,
             prep,
             VectorAssembler(inputCols=[GENRE_VECTOR, *[f"{f}__prep" for f in self.features]], outputCol=FEATURES),
             estimator,

@@ -5,20 +5,21 @@ micro-batch:
 
 1. stages its rows under ``staged/batch_id=N`` (overwritten on replay);
 2. reads its own detail and chapter rows plus the rows still open after the
-   previous batch (its *carry*), minus ids the ledger finished in *earlier*
-   batches, and every list page staged so far;
-3. finishes the ids whose responses are complete: a detail response landed and
-   it failed, or the payloads are malformed, or the chapter pages reached their
-   last (short) page or, for finished paid serials, a paid episode;
+   previous batch (its *carry*), minus ids the ledger finished in *earlier* batches;
+3. finishes the ids whose responses are complete: a usable detail response landed,
+   and the chapter pages reached their last (short) page or, for finished paid
+   serials, a paid episode;
 4. overwrites ``novels``, ``episodes``, ``novel_stats``, ``rejects`` and
    ``outcomes`` at ``batch_id=N`` for those ids, then the ledger partition
    ``ledger/batch_id=N``, then the carry of the rows still open.
 
 A replayed batch rewrites the same partitions, so nothing is written twice,
-and a restart resumes from the stream checkpoint. Blocked ids are reported but
-never enter the ledger, so a later batch may finish them. When the input is
-exhausted a final pass finishes every remaining id (an id whose detail never
-landed is 'unavailable').
+and a restart resumes from the stream checkpoint. When the input is exhausted, a
+final pass reads all list pages once, writes the statistics rows and finishes
+every remaining id: what failed so far might still have been retried, and an
+earlier listing of an id might still have landed. Blocked ids are reported but
+never enter the ledger. The final pass takes the number of the next batch, which
+replaces it if more responses land later.
 """
 
 from __future__ import annotations
@@ -123,30 +124,6 @@ def _chapters_complete(pages: DataFrame) -> DataFrame:
     return ended.unionByName(paid.select(*NOVEL_KEY)).distinct()
 
 
-OUTCOME_SCHEMA = "run_id string, novel_id string, outcome string, episode_rows bigint, stats_row boolean"
-
-
-def _late_listings(store: IngestStore, batch_id: int, stats: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Statistics rows, and updated outcomes, of ids finished earlier whose list item lands only now.
-
-    An id can be finished from its detail and chapter pages before the list
-    page naming it lands; its statistics row is written when the list item
-    arrives, and a newer outcome row records it.
-    """
-    earlier = store.read("outcomes", OUTCOME_SCHEMA, before=batch_id)
-    latest = earlier.groupBy(*NOVEL_KEY).agg(F.max("batch_id").alias("batch_id"))
-    prior = earlier.join(latest, [*NOVEL_KEY, "batch_id"]).drop("batch_id")
-    waiting = prior.where((F.col("outcome") != "blocked") & ~F.col("stats_row"))
-    late_stats = _keep(stats.join(waiting.select(*NOVEL_KEY), NOVEL_KEY, "left_semi"))
-    late_outcomes = waiting.join(late_stats.select(*NOVEL_KEY).distinct(), NOVEL_KEY, "left_semi").withColumn(
-        "stats_row", F.lit(True)
-    )
-    return late_stats, late_outcomes.select(*OUTCOME_SCHEMA_COLUMNS)
-
-
-OUTCOME_SCHEMA_COLUMNS = [c.split()[0] for c in OUTCOME_SCHEMA.split(", ")]
-
-
 def process_landed(
     store: IngestStore,
     batch_id: int,
@@ -156,44 +133,37 @@ def process_landed(
 ) -> None:
     """Finish the ready ids of everything staged up to ``batch_id`` (every remaining id when ``final``)."""
     staged = store.read("staged")
-    lists = staged.where((F.col("batch_id") <= batch_id) & (F.col("kind") == "list")).drop("batch_id")
     fresh = staged.where((F.col("batch_id") == batch_id) & (F.col("kind") != "list")).drop("batch_id")
     done = store.read("ledger", "run_id string, novel_id string, outcome string", before=batch_id)
     # Unfinished detail and chapter rows of earlier batches come from the previous
     # batch's carry, so a batch reads its own rows and what is still open, not
-    # the whole history. List pages have no novel id and always stay.
+    # the whole history.
     carried = store.carry(batch_id - 1, fresh)
     open_rows = carried.unionByName(fresh).join(done.select(*NOVEL_KEY), NOVEL_KEY, "left_anti")
-    pending = _keep(open_rows.unionByName(lists))
-    result = ing.LandedIngest(pending, start_page, max_pages, keep=_keep)
-    # Ids listed again on a page are not requested again once finished.
-    outcomes = result.outcomes.join(done.select(*NOVEL_KEY), NOVEL_KEY, "left_anti")
     if final:
-        ready = outcomes.select(*NOVEL_KEY)
-    else:
-        has_detail = pending.where(F.col("kind") == "detail").select(*NOVEL_KEY).distinct()
-        complete = _chapters_complete(result.pages)
-        decided = outcomes.join(has_detail, NOVEL_KEY, "left_semi")
-        ready = (
-            decided.where(F.col("outcome").isin("unavailable", "rejected", "blocked"))
-            .select(*NOVEL_KEY)
-            .unionByName(decided.where(F.col("outcome") == "done").join(complete, NOVEL_KEY, "left_semi").select(*NOVEL_KEY))
-        )
+        lists = staged.where((F.col("batch_id") <= batch_id) & (F.col("kind") == "list")).drop("batch_id")
+        open_rows = open_rows.unionByName(lists)
+    pending = _keep(open_rows)
+    result = ing.LandedIngest(pending, start_page, max_pages, keep=_keep)
+    # Listed ids that are finished are not requested again.
+    outcomes = result.outcomes.join(done.select(*NOVEL_KEY), NOVEL_KEY, "left_anti").drop("stats_row")
+    ready = outcomes.select(*NOVEL_KEY)
+    if not final:
+        usable = outcomes.where(F.col("outcome") == "done").select(*NOVEL_KEY)
+        ready = usable.join(_chapters_complete(result.pages), NOVEL_KEY, "left_semi")
     ready = _keep(ready.distinct())
-    late_stats, late_outcomes = _late_listings(store, batch_id, result.stats)
     store.write(result.novels.join(ready, NOVEL_KEY, "left_semi"), "novels", batch_id)
     store.write(result.episodes.join(ready, NOVEL_KEY, "left_semi"), "episodes", batch_id)
-    store.write(result.stats.join(ready, NOVEL_KEY, "left_semi").unionByName(late_stats), "novel_stats", batch_id)
+    store.write(result.stats if final else result.stats.limit(0), "novel_stats", batch_id)
     store.write(result.rejects.join(ready, NOVEL_KEY, "left_semi"), "rejects", batch_id)
     finished = outcomes.join(ready, NOVEL_KEY, "left_semi")
-    store.write(finished.unionByName(late_outcomes), "outcomes", batch_id)
+    store.write(finished, "outcomes", batch_id)
     # The ledger goes after the data: an id counts as finished only once its rows are stored.
     ledger = finished.where(F.col("outcome") != "blocked").select(*NOVEL_KEY, "outcome")
     store.write(ledger, "ledger", batch_id)
     if not final:
         # What stays open is carried into the next batch; a replay rewrites it identically.
-        still_open = pending.where(F.col("kind") != "list").join(ledger.select(*NOVEL_KEY), NOVEL_KEY, "left_anti")
-        store.write(still_open, "carry", batch_id)
+        store.write(pending.join(ledger.select(*NOVEL_KEY), NOVEL_KEY, "left_anti"), "carry", batch_id)
 
 
 def run_landed_ingest(
@@ -249,10 +219,9 @@ def read_table(store: IngestStore, name: str) -> DataFrame:
 
 
 def read_outcomes(store: IngestStore) -> DataFrame:
-    """The latest outcome of every requested id."""
-    rows = store.read("outcomes")
-    latest = rows.groupBy(*NOVEL_KEY).agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(latest, [*NOVEL_KEY, "batch_id"]).drop("batch_id")
+    """The outcome of every finished or blocked id, and whether it has a statistics row."""
+    listed = read_table(store, "novel_stats").select(*NOVEL_KEY, F.lit(True).alias("stats_row"))
+    return read_table(store, "outcomes").join(listed, NOVEL_KEY, "left").fillna(False, ["stats_row"])
 
 
 def ingest_summary(outcomes: DataFrame) -> DataFrame:
@@ -277,13 +246,15 @@ def ingest_summary(outcomes: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- statistics snapshot from list pages
 
 
-def process_lists(store: IngestStore, batch_id: int, start_page: int = 1, max_pages: int | None = None) -> None:
-    """Write the statistics rows of ids listed in everything staged so far and not yet finished."""
-    staged = store.read("staged").where(F.col("batch_id") <= batch_id).drop("batch_id")
-    done = store.read("ledger", "run_id string, novel_id string", before=batch_id)
-    snapshot = ing.stats_snapshot(staged, start_page, max_pages).join(done.select(*NOVEL_KEY), NOVEL_KEY, "left_anti")
-    store.write(snapshot, "novel_stats", batch_id)
-    store.write(snapshot.select(*NOVEL_KEY), "ledger", batch_id)
+def settle_lists(store: IngestStore, start_page: int = 1, max_pages: int | None = None) -> None:
+    """Write the statistics row of every id listed in what is staged, then the ledger of those ids.
+
+    The first listing of an id may land last, so this runs once the input is
+    exhausted, and anew when more pages have landed.
+    """
+    staged = store.read("staged").drop("batch_id")
+    store.write(ing.stats_snapshot(staged, start_page, max_pages), "novel_stats", 0)
+    store.write(read_table(store, "novel_stats").select(*NOVEL_KEY), "ledger", 0)
 
 
 def run_stats_ingest(
@@ -294,14 +265,13 @@ def run_stats_ingest(
     start_page: int = 1,
     max_pages: int | None = None,
 ) -> IngestStore:
-    """Append a statistics snapshot of the landed list pages to ``store_root``; resumable."""
+    """Write a statistics snapshot of all landed list pages to ``store_root``; resumable."""
     store = IngestStore(spark, store_root)
     schema = spark.read.parquet(source).schema
     lists = landed_stream(spark, source, schema, max_files_per_trigger).where(F.col("kind") == "list")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         store.write(batch, "staged", batch_id)
-        process_lists(store, batch_id, start_page, max_pages)
 
     query = (
         lists.writeStream.foreachBatch(on_batch)
@@ -310,4 +280,5 @@ def run_stats_ingest(
         .start()
     )
     query.awaitTermination()
+    settle_lists(store, start_page, max_pages)
     return store

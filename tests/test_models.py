@@ -53,6 +53,16 @@ def test_candidates_predict_finite_and_survive_save_load(spark, labeled, estimat
     assert before.join(after, "novel_id").where(F.col(PREDICTION) != F.col("again")).count() == 0
 
 
+def test_forest_does_not_depend_on_how_rows_are_stored(labeled):
+    forest = mdl.random_forest(num_trees=5)
+    layouts = [labeled.coalesce(1), labeled.repartition(7, "likes_1_10"), labeled.orderBy(F.desc("novel_id"))]
+    found = [
+        {r["novel_id"]: r["prediction"] for r in forest.fit(rows).transform(labeled).select("novel_id", "prediction").collect()}
+        for rows in layouts
+    ]
+    assert found[0] == found[1] == found[2]
+
+
 def test_ridge_beats_median_baseline(labeled):
     split = ev.stratified_split(labeled)
     train, holdout = ev.split_frames(labeled, split)

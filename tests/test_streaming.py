@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from serialcast.operators import ingest as ing
 from serialcast.sources.tables import read_table
 from serialcast.streaming import ingest as stream_ingest
+from tests.test_landed import chapters, detail, episode, landed, list_page, listed
 
 OUTCOME_COLUMNS = ["run_id", "novel_id", "outcome", "episode_rows", "stats_row"]
 
@@ -91,3 +92,27 @@ def test_list_page_landing_after_its_novel_still_gives_stats(spark, small_dir, t
         batch.outcomes.select(*OUTCOME_COLUMNS)
     )
     assert _rows(stream_ingest.read_table(store, "novel_stats")) == _rows(batch.stats)
+
+
+def test_tables_do_not_depend_on_the_order_in_which_responses_land(spark, tmp_path):
+    # Made-up responses: A is listed on both pages, and a refused detail of B is tried again later.
+    late_page = [list_page(2, [listed("A", nvSumEntry=7), listed("C")], last=2), detail("B", None, status=404, body="")]
+    early_page = [
+        list_page(1, [listed("A", nvSumEntry=3), listed("B")], last=2),
+        *[detail(i, {"title": i, "author": "someone"}, minute=1) for i in "AB"],
+        *[chapters(i, 1, [episode(k) for k in range(3)]) for i in "AB"],
+    ]
+    source = str(tmp_path / "landed")
+    for rows in (late_page, early_page):
+        landed(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        time.sleep(1.1)
+    batch = ing.LandedIngest(spark.read.parquet(source))
+    assert batch.stats.count() == 3
+    for _ in range(2):
+        # The second pass finds nothing new and leaves the tables as they are.
+        store = stream_ingest.run_landed_ingest(spark, source, str(tmp_path / "store"), max_files_per_trigger=1)
+        assert _rows(stream_ingest.read_table(store, "novel_stats")) == _rows(batch.stats)
+        assert _rows(stream_ingest.read_outcomes(store)) == _rows(batch.outcomes)
+        assert _rows(stream_ingest.read_table(store, "episodes")) == _rows(batch.episodes)
+        lists = stream_ingest.run_stats_ingest(spark, source, str(tmp_path / "lists"), max_files_per_trigger=1)
+        assert _rows(stream_ingest.read_table(lists, "novel_stats")) == _rows(ing.stats_snapshot(spark.read.parquet(source)))
