@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from serialcast.llm import (
     counts,
     crf,
@@ -115,6 +116,13 @@ def test_similar_documents_form_groups(documents, rows):
     assert sorted(r["doc_id"] for r in kept.collect()) == [i for i, _, g in expected if i == g]
 
 
+def test_corpus_keeps_one_of_texts_that_share_four_fifths_of_their_runs(spark):
+    words = [f"w{k}" for k in range(51)]
+    texts = [" ".join(words), " ".join([*words[:25], "other", *words[26:]]), " ".join(f"x{k}" for k in range(51))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()) == [0, 2]
+
+
 def test_lines_repeated_up_to_one_word(spark):
     rng = random.Random(3)
     line = lambda: " ".join(rng.choices("abc", k=rng.randint(0, 5)))
