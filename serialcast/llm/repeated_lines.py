@@ -1,7 +1,8 @@
 """Find lines that repeat an earlier line, up to one word.
 
-Two lines match if at most one word was inserted, left out or replaced. They then
-share a variant: a line without one of its words equals the other line, or both
+Two lines match if they are equal or, from ``EDIT_WORDS`` words on, if one word was
+inserted, left out or replaced. Shorter lines have too little else in common to
+count as a repeat. Lines that differ in one word share a variant: a line without one of its words equals the other line, or both
 without the word at the same place are equal. Variants are joined by hash, and the
 earliest line of each is compared word by word. Only lines that share their
 beginning or end with another line, as any matching line does, get variants.
@@ -21,6 +22,9 @@ from serialcast.llm.lines import split_lines
 from serialcast.llm.similar import id_bits, in_bits
 from serialcast.llm.words import mix, split_words
 
+# Lines of fewer words match only if equal.
+EDIT_WORDS = 4
+
 _BASE = np.uint64(0xE7037ED1A0B428DB)
 _INVERSE = np.uint64(pow(0xE7037ED1A0B428DB, -1, 1 << 64))
 # How a variant came about: nothing left out, a word left out, the word at a given place left out.
@@ -94,6 +98,7 @@ def _variants_of(bits: np.ndarray):
                 hashes = words.hashes()
                 whole, _ = _whole_and_halves(*_sums(hashes), lines.first_word, lines.last_word)
                 _, new = np.unique(whole, return_index=True)
+                new = new[(lines.last_word - lines.first_word)[new] >= EDIT_WORDS]
                 rows = []
                 for k in new[in_bits(bits, whole[new].view(np.int64))].tolist():
                     own = hashes[lines.first_word[k] : lines.last_word[k]]
@@ -119,7 +124,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """One row for each line that matches an earlier one: doc_id, line (of those with words, from 0) and ``exact``.
 
     Lines are ordered by doc_id and place; white space inside them makes no
-    difference. A line without words, a NULL text and a row without a doc_id have
+    difference. Lines of fewer than ``EDIT_WORDS`` words match only equal ones. A line without words, a NULL text and a row without a doc_id have
     no lines. ``exact`` tells whether an earlier line has the very same words.
     """
     source = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")

@@ -125,12 +125,14 @@ def test_corpus_keeps_one_of_texts_that_share_four_fifths_of_their_runs(spark):
 
 def test_lines_repeated_up_to_one_word(spark):
     rng = random.Random(3)
-    line = lambda: " ".join(rng.choices("abc", k=rng.randint(0, 5)))
+    line = lambda: " ".join(rng.choices("abc", k=rng.randint(0, 7)))
     texts = [(i, "\n".join(line() for _ in range(rng.randint(0, 4)))) for i in range(60)] + [(90, None), (91, "")]
     lines = [(i, k, t.split()) for i, x in texts for k, t in enumerate([y for y in (x or "").split("\n") if y.split()])]
 
     def near(a, b):
         a, b = sorted((a, b), key=len)
+        if len(a) < 4:
+            return a == b
         if len(a) == len(b):
             return sum(x != y for x, y in zip(a, b, strict=True)) <= 1
         return len(b) - len(a) == 1 and any(b[:k] + b[k + 1 :] == a for k in range(len(b)))
@@ -144,6 +146,12 @@ def test_lines_repeated_up_to_one_word(spark):
     assert _collected(got) == sorted(expected)
 
 
+def test_short_lines_repeat_only_equal_ones(spark):
+    texts = ["Introduction\nSee below\nSummary\nSee above", "Contents\nSee below\nSee", "one two three four five\none two six four five"]
+    got = repeated_lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert _collected(got) == [(1, 1, True), (2, 1, False)]
+
+
 def test_token_dataset_round_trip(spark, documents, rows, tmp_path):
     text = jobs.default_tokenizer()
     path = str(tmp_path / "tokens")
