@@ -62,8 +62,20 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
     def lowered(self) -> Words:
-        """The same words with A-Z as a-z."""
-        return replace(self, data=_LOWER[self.data])
+        """The same words with A-Z as a-z in those of ASCII bytes alone.
+
+        In others, a letter may form one character with an accent after it.
+        """
+        data = _LOWER[self.data]
+        wide = self.data >= 0x80
+        if wide.any():
+            upto = np.concatenate([[0], np.cumsum(wide)])
+            kept = np.flatnonzero(upto[self.end] > upto[self.begin])
+            step = np.zeros(len(data) + 1, dtype=np.int8)
+            step[self.begin[kept]] += 1
+            step[self.end[kept]] -= 1
+            data = np.where(np.cumsum(step[:-1], dtype=np.int8) > 0, self.data, data)
+        return replace(self, data=data)
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""

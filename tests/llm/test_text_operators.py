@@ -46,7 +46,10 @@ def _rows():
         for _ in range(rng.randint(0, 3)):
             words[rng.randrange(len(words))] = rng.choice(vocabulary)
         texts.append((sentence(15) + "\n" if k % 3 == 0 else "") + " ".join(words))
-    texts += [None, "", " \n\t ", "A b\x1cc\x0bd", "x. ..., it's <|endoftext|> <|ENDOFTEXT|> 12,5", "word " * 3000 + sentence(3000)]
+    texts += [None, "", " \n\t ", "A b\x1cc\x0bd", "x. ..., it's <|endoftext|> <|ENDOFTEXT|> 12,5"]
+    # Letters with an accent of their own character, some of which have no single character in upper case.
+    texts += ["H\u0331amza, J\u030can. \u00c9TE\u0301 T\u0308 PLAIN. W\u030aA, I\u0307"]
+    texts += ["word " * 3000 + sentence(3000)]
     return [(i, t, None if i % 17 == 0 else f"s{i % 3}", 0.0, "x", None) for i, t in enumerate(texts)]
 
 
@@ -165,6 +168,14 @@ def test_token_dataset_round_trip(spark, documents, rows, tmp_path):
     assert _collected(got) == expected
 
 
+def test_accents_after_capitals_keep_their_ids(spark):
+    texts = ["H\u0331amza and J\u030can.", "PLAIN W\u030aA. \u00c9TE\u0301"]
+    tokenizer = Tokenizer.from_str(jobs.default_tokenizer())
+    expected = [(i, [*tokenizer.encode(t, add_special_tokens=False).ids, tokens.END_ID]) for i, t in enumerate(texts)]
+    got = tokens.tokenize(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), jobs.default_tokenizer())
+    assert sorted((r["doc_id"], np.frombuffer(r["ids"], "<u4").tolist()) for r in got.collect()) == expected
+
+
 @pytest.mark.parametrize("n", [0, 1, 70, 5000, 300_001])
 def test_coded_ids_come_back_from_any_checkpoint(n):
     ids = np.minimum(np.random.default_rng(n).geometric(0.01, n) - 1, 900)
