@@ -20,24 +20,22 @@ from pyspark.sql.types import StructType
 from serialcast.llm.frames import map_texts
 from serialcast.llm.words import split_words
 
-LONGEST_PIECE = 16
 
-
-def piece_costs(ranks: str, longest: int = LONGEST_PIECE) -> dict[bytes, float]:
-    """Costs of the pieces in a rank file (base64 and rank on each line), up to ``longest`` bytes.
+def piece_costs(ranks: str) -> dict[bytes, float]:
+    """Costs of the pieces in a rank file (base64 and rank on each line).
 
     Ranks stand in for frequencies by Zipf's law: a piece costs the logarithm of its rank.
     """
     rows = (line.split() for line in ranks.splitlines() if line.strip())
-    costs = {base64.b64decode(piece): math.log(int(rank) + 2) for piece, rank in rows}
-    return {piece: cost for piece, cost in costs.items() if len(piece) <= longest}
+    return {base64.b64decode(piece): math.log(int(rank) + 2) for piece, rank in rows}
 
 
-def count_pieces(words: Iterable[bytes], costs: dict[bytes, float], longest: int = LONGEST_PIECE) -> list[int]:
+def count_pieces(words: Iterable[bytes], costs: dict[bytes, float]) -> list[int]:
     """Pieces in the cheapest cut of each word; ``words`` must be sorted.
 
     Ties go to the fewest pieces. A byte that is no piece counts as one at a high cost.
     """
+    sizes = sorted(set(map(len, costs)))
     best, last = [(0.0, 0)], b""
     out = []
     for word in words:
@@ -49,7 +47,10 @@ def count_pieces(words: Iterable[bytes], costs: dict[bytes, float], longest: int
         del best[shared + 1 :]
         for end in range(shared + 1, len(word) + 1):
             ways = [(best[end - 1][0] + 100.0, best[end - 1][1] + 1)]
-            for begin in range(max(0, end - longest), end):
+            for size in sizes:
+                if size > end:
+                    break
+                begin = end - size
                 cost = costs.get(word[begin:end])
                 if cost is not None:
                     ways.append((best[begin][0] + cost, best[begin][1] + 1))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
@@ -271,6 +272,12 @@ def test_piece_counts_share_beginnings():
     assert counts.count_pieces([b"ab", b"aba", b"abab", b"abc", b"b"], costs) == [1, 2, 2, 2, 1]
 
 
+def test_words_may_be_one_long_piece():
+    word = b" telecommunications"
+    ranks = "\n".join(f"{base64.b64encode(p).decode()} {k}" for k, p in enumerate([b" tele", b"communications", word]))
+    assert counts.count_pieces([word], counts.piece_costs(ranks)) == [1]
+
+
 def test_notices_name_their_licence(spark):
     texts = [(1, "Some words here.\nReleased under the MIT License."), (2, "a plain line of words\nand one more"), (3, None), (4, "")]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
