@@ -1,6 +1,7 @@
 """Find benchmark items inside documents, small edits included.
 
-An item may occur with up to one edit in ``CHARS_PER_EDIT`` characters. Cut into
+An item may occur with up to one edit in ``CHARS_PER_EDIT`` characters. Items of
+fewer than ``MIN_CHARS`` characters must occur unchanged and as whole words. Cut into
 one piece more than it may have edits, at least one piece of it must occur
 unchanged. All pieces are searched for at once, and around each hit Myers'
 bit-parallel algorithm measures the edit distance of the whole item.
@@ -47,11 +48,17 @@ def fewest_edits(item: str, text: str) -> int:
     return best
 
 
+def _whole_words(text: str, begin: int, end: int) -> bool:
+    """Whether no word runs on over either end of ``text[begin:end]``."""
+    cut = lambda k: 0 < k < len(text) and text[k - 1].isalnum() and text[k].isalnum()
+    return not cut(begin) and not cut(end)
+
+
 class Finder:
     """Searches texts for items given as (id, text)."""
 
     def __init__(self, items: Iterable[tuple[int, str]]) -> None:
-        self.items = [(i, t, len(t) // CHARS_PER_EDIT) for i, t in items]
+        self.items = [(i, t, len(t) // CHARS_PER_EDIT if len(t) >= MIN_CHARS else 0) for i, t in items if t]
         places: dict[str, list[tuple[int, int]]] = {}
         for k, (_, text, edits) in enumerate(self.items):
             cuts = [len(text) * p // (edits + 1) for p in range(edits + 2)]
@@ -72,6 +79,10 @@ class Finder:
             for k, piece_end in where:
                 start = stop + 1 - piece_end
                 _, item, edits = self.items[k]
+                if len(item) < MIN_CHARS:
+                    if _whole_words(text, start, stop + 1):
+                        found[k] = 0
+                    continue
                 # Hits on nearby diagonals share one window, widened by as much.
                 lane = start // (edits + 1)
                 if found.get(k) == 0 or (k, lane) in tried:
@@ -85,18 +96,24 @@ class Finder:
 
 
 def with_leaks(
-    documents: DataFrame, benchmark: DataFrame, name: str = "leaks", keep: list[str] | None = None
+    documents: DataFrame,
+    benchmark: DataFrame,
+    name: str = "leaks",
+    keep: list[str] | None = None,
+    short_items: bool = True,
 ) -> DataFrame:
     """``documents`` with an array of the benchmark items in each text: item_id and edits.
 
     ``keep`` names the columns wanted besides (all of them by default).
 
-    Case and the kind of white space make no difference. Items of fewer than
-    ``MIN_CHARS`` characters prove nothing and are left out. Items are sent to the
+    Case and the kind of white space make no difference. Without ``short_items``,
+    items of fewer than ``MIN_CHARS`` characters do not count: a very short one may
+    occur by chance. Items are sent to the
     tasks in blocks of about ``BLOCK_CHARS`` characters, each with a pass of its own
     over the documents, so any number of them can be looked for.
     """
-    items = benchmark.where(F.length("text") >= MIN_CHARS).select(F.col("item_id").cast("long"), "text")
+    shortest = 1 if short_items else MIN_CHARS
+    items = benchmark.where(F.length("text") >= shortest).select(F.col("item_id").cast("long"), "text")
     blocks = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS) + 1
     leaks = StructType().add("item_id", "long").add("edits", "integer")
     out, parts = documents, []
@@ -104,7 +121,7 @@ def with_leaks(
         block = [(r[0], plain(r[1])) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).collect()]
         parts.append(free_name(out, f"_leaks{k}"))
         wanted = out.columns if k < blocks - 1 else [*(keep or documents.columns), *parts[:-1]]
-        out = _search(out, [x for x in block if len(x[1]) >= MIN_CHARS], parts[-1], leaks, wanted)
+        out = _search(out, [x for x in block if len(x[1]) >= shortest], parts[-1], leaks, wanted)
     return out.withColumn(name, F.flatten(F.array(*parts))).drop(*parts)
 
 
@@ -126,13 +143,13 @@ def _search(
     return map_texts(documents, work, StructType().add(name, ArrayType(leaks)), keep)
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_leaks(documents: DataFrame, benchmark: DataFrame, short_items: bool = True) -> DataFrame:
     """One row for each document and benchmark item in it: doc_id, item_id and edits."""
-    found = with_leaks(documents, benchmark, keep=["doc_id"])
+    found = with_leaks(documents, benchmark, keep=["doc_id"], short_items=short_items)
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", "leak.edits")
 
 
-def drop_leaking_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_leaking_documents(documents: DataFrame, benchmark: DataFrame, short_items: bool = True) -> DataFrame:
     """The rows of ``documents``, columns unchanged, whose text holds no benchmark item."""
     name = free_name(documents, "leaks")
-    return with_leaks(documents, benchmark, name).where(F.size(name) == 0).drop(name)
+    return with_leaks(documents, benchmark, name, short_items=short_items).where(F.size(name) == 0).drop(name)

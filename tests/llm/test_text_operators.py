@@ -228,6 +228,15 @@ def test_leaks_are_found_with_small_edits(spark):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [3, 4, 5]
 
 
+def test_short_items_leak_only_as_whole_unchanged_words(spark):
+    texts = ["So: who wrote  Hamlet?", "who wrote hamlets", "who wrote omelet?", "a cat", "concatenate", "who wrote hamlet"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet"), (2, "cat"), (3, " ")], "item_id long, text string")
+    assert _collected(leaks.find_leaks(docs, benchmark)) == [(0, 1, 0), (3, 2, 0), (5, 1, 0)]
+    assert leaks.find_leaks(docs, benchmark, short_items=False).isEmpty()
+    assert leaks.drop_leaking_documents(docs, benchmark).count() == 3
+
+
 def test_rules_count_like_plain_python(documents, rows):
     got = rules.judge_documents(documents, crf.LineModel.neutral(len(quality.FEATURES))).drop("kept", "content_share")
     expected = []
