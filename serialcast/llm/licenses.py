@@ -1,15 +1,15 @@
 """Find licence notices in documents and name the licence.
 
-A sparse logistic regression over hashed words and word pairs gives each
-paragraph (a line with words) a probability for each licence family and for
-``unknown``, calibrated on notices and paragraphs left out of the fit. A
-prediction counts only if the paragraph shares enough word runs with a template
-of that family.
+A notice may be a whole paragraph (a line with words) or a part of one. Parts that
+have enough word runs of a template are looked at: a sparse logistic regression over hashed words and word pairs gives each
+a probability for each licence family and for ``unknown``, calibrated on notices and
+paragraphs left out of the fit. It must choose the template's family.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from bisect import bisect_left, bisect_right
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from serialcast.llm.frames import map_texts
-from serialcast.llm.lines import split_lines
+from serialcast.llm.lines import Lines, split_lines
 from serialcast.llm.words import Words, mix, split_words
 
 # Usual wording of the notices that name each licence.
@@ -58,30 +58,54 @@ SAMPLE_PARAGRAPHS = 5000
 MIN_PROBABILITY = 0.5
 MIN_OVERLAP = 0.5
 OVERLAP_WORDS = 3
+SHIFT_WORDS = 4
+
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[[*b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", *range(0x80, 0x100)]] = True
+
+@dataclass(frozen=True)
+class Template:
+    """A template's family and how many words it has."""
+
+    family: int
+    words: int
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """Weights by bucket and family, a constant for each family, the temperature, and the templates' word runs."""
+    """Weights by bucket and family, a constant for each family, the temperature, and the templates.
+
+    ``places`` has each word run of the templates: the template's number and the run's first word.
+    """
 
     weights: np.ndarray
     constants: np.ndarray
     temperature: float
-    runs: list[np.ndarray]
+    templates: list[Template]
+    places: dict[int, list[tuple[int, int]]]
+
+
+def _bare(words: Words) -> Words:
+    """The same words without the punctuation at their ends, unless they have nothing else."""
+    letters = np.flatnonzero(_LETTER[words.data])
+    first, last = np.searchsorted(letters, words.begin), np.searchsorted(letters, words.end)
+    some = np.flatnonzero(last > first)
+    begin, end = words.begin.copy(), words.end.copy()
+    begin[some], end[some] = letters[first[some]], letters[last[some] - 1] + 1
+    return replace(words, begin=begin, end=end)
 
 
 def _paragraphs(texts: list[str]) -> list[np.ndarray]:
     """Buckets of the words and word pairs of each text, taken as one paragraph."""
     out = []
     for words in split_words(pa.array(texts, pa.string()), lower=True):
-        grams, bounds = _grams(words, words.bounds)
+        grams, bounds = _grams(_bare(words).hashes(), words.bounds)
         out += [grams[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
     return out
 
 
-def _grams(words: Words, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's bucket and that of the pair it starts, in turn; ``bounds`` cut words into paragraphs."""
-    h = words.hashes()
+def _grams(h: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each word hash and that of the pair it starts, in turn; ``bounds`` cut words into paragraphs."""
     pair = h.copy()
     pair[:-1] = mix(h[:-1] + np.uint64(3) * h[1:])
     ends = bounds[1:][np.diff(bounds) > 0] - 1
@@ -106,9 +130,9 @@ def _chances(scores: np.ndarray) -> np.ndarray:
 
 
 def fit_license_model(documents: DataFrame, sample: int = SAMPLE_PARAGRAPHS, steps: int = 150) -> LicenseModel:
-    """Fit on the templates, on parts of them, and on at most ``sample`` paragraphs of ``documents`` as unknown.
+    """Fit on the templates and on parts of them; ``documents`` stand for unknown.
 
-    The paragraphs are the first lines of documents chosen by a hash of their text,
+    At most ``sample`` paragraphs are taken. They are the first lines of documents chosen by a hash of their text,
     without those that speak of a licence.
     """
     first = F.substring(F.substring_index(F.col("text"), "\n", 1), 1, 2000)
@@ -119,17 +143,18 @@ def fit_license_model(documents: DataFrame, sample: int = SAMPLE_PARAGRAPHS, ste
         .limit(sample)
         .collect()
     )
-    texts, labels = [r["line"] for r in rows], [0] * len(rows)
+    texts, kinds = [r["line"] for r in rows], [0] * len(rows)
     rng = np.random.default_rng(0)
-    for label, notices in enumerate(TEMPLATES.values(), 1):
+    for kind, notices in enumerate(TEMPLATES.values(), 1):
         for notice in notices:
             words = notice.split()
             for k in range(40):
                 cut = words if k % 4 == 0 else [w for w in words if rng.random() > 0.15]
                 texts.append(" ".join(cut))
-                labels.append(label)
+                kinds.append(kind)
     grams = _paragraphs(texts)
-    target = np.eye(len(FAMILIES))[labels]
+    kind_of = np.array(kinds)
+    target = np.eye(len(FAMILIES))[kind_of]
     held = np.arange(len(texts)) % 5 == 4
 
     def join(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -138,7 +163,7 @@ def fit_license_model(documents: DataFrame, sample: int = SAMPLE_PARAGRAPHS, ste
 
     flat, bounds, wanted = join(~held)
     size = np.maximum(np.diff(bounds), 1)
-    balance = (1 / wanted.sum(axis=0).clip(1))[wanted.argmax(axis=1)][:, None] / len(FAMILIES)
+    balance = (1 / np.bincount(kind_of[~held]).clip(1))[kind_of[~held]][:, None] / len(FAMILIES)
     weights, constants = np.zeros((BUCKETS, len(FAMILIES))), np.zeros(len(FAMILIES))
     used, place = np.unique(flat, return_inverse=True)
     for _ in range(steps):
@@ -153,47 +178,73 @@ def fit_license_model(documents: DataFrame, sample: int = SAMPLE_PARAGRAPHS, ste
     scores = _scores(weights, constants, flat, bounds)
     loss = lambda t: -np.log(_chances(scores / t)[wanted > 0].clip(1e-12)).mean()
     temperature = min((0.5, 0.7, 1.0, 1.4, 2.0, 3.0), key=loss)
-    runs = []
-    for notices in TEMPLATES.values():
-        found = [w.windows(OVERLAP_WORDS)[0] for w in split_words(pa.array(notices), lower=True)]
-        runs.append(np.unique(np.concatenate(found)))
-    return LicenseModel(weights.astype(np.float32), constants, temperature, runs)
+    templates: list[Template] = []
+    places: dict[int, list[tuple[int, int]]] = {}
+    for family, notice in [(k, n) for k, notices in enumerate(TEMPLATES.values(), 1) for n in notices]:
+        for words in split_words(pa.array([notice]), lower=True):
+            for place, run in enumerate(_bare(words).windows(OVERLAP_WORDS)[0].tolist()):
+                places.setdefault(run, []).append((len(templates), place))
+        templates.append(Template(family, len(notice.split())))
+    return LicenseModel(weights.astype(np.float32), constants, temperature, templates, places)
+
+
+def _candidates(words: Words, lines: Lines, model: LicenseModel) -> list[tuple[int, int, float, int, int]]:
+    """Parts of lines that read like a template: line, family, overlap, and the part's first and last word.
+
+    A part has its template's runs in about their places, up to ``SHIFT_WORDS`` words apart.
+    """
+    hashes, starts = words.windows(OVERLAP_WORDS)
+    known = np.array(sorted(model.places), dtype=np.uint64)
+    hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes)
+    line = np.searchsorted(lines.first_word, starts[hits], side="right") - 1
+    found: dict[tuple[int, int], list[tuple[int, int]]] = {}
+    for k, h, at in zip(line.tolist(), hashes[hits].tolist(), starts[hits].tolist(), strict=True):
+        if at + OVERLAP_WORDS <= lines.last_word[k]:
+            for template, place in model.places[h]:
+                found.setdefault((k, template), []).append((at - place, place))
+    out = []
+    for (k, number), near in found.items():
+        template = model.templates[number]
+        near.sort()
+        begins = [begin for begin, _ in near]
+        for begin in sorted(set(begins)):
+            part = near[bisect_left(begins, begin) : bisect_right(begins, begin + SHIFT_WORDS)]
+            overlap = len({place for _, place in part}) / (template.words - OVERLAP_WORDS + 1)
+            if overlap >= MIN_OVERLAP:
+                first = max(begin, int(lines.first_word[k]))
+                last = min(part[-1][0] + template.words, int(lines.last_word[k]))
+                out.append((k, template.family, overlap, first, last))
+    return out
 
 
 def _find(texts: pa.Array, model: LicenseModel) -> list[list[dict]]:
     out: list[list[dict]] = []
     for words in split_words(texts, lower=True):
+        words = _bare(words)
         lines = split_lines(words)
         found: list[list[dict]] = [[] for _ in words.counts]
-        bounds = np.append(lines.first_word, lines.last_word[-1:])
-        if len(bounds) > 1:
-            chances = _chances(_scores(model.weights, model.constants, *_grams(words, bounds)) / model.temperature)
-            best = chances.argmax(axis=1)
-            likely = np.flatnonzero((best > 0) & (chances.max(axis=1) >= MIN_PROBABILITY))
-            if len(likely):
-                hashes, starts = words.windows(OVERLAP_WORDS)
-                doc = np.searchsorted(lines.bounds, likely, side="right") - 1
-                for line, d in zip(likely.tolist(), doc.tolist(), strict=True):
-                    a, b = np.searchsorted(starts, [lines.first_word[line], lines.last_word[line] - OVERLAP_WORDS + 1])
-                    runs = hashes[a:b]
-                    overlap = float(np.isin(runs, model.runs[best[line] - 1]).mean()) if b > a else 0.0
-                    if overlap >= MIN_OVERLAP:
-                        found[d].append(
-                            {
-                                "line": line - int(lines.bounds[d]),
-                                "license": FAMILIES[best[line]],
-                                "probability": float(chances[line, best[line]]),
-                                "overlap": overlap,
-                            }
-                        )
+        parts = _candidates(words, lines, model)
+        if parts:
+            h = words.hashes()
+            bounds = np.concatenate([[0], np.cumsum([last - first for *_, first, last in parts])])
+            grams = _grams(np.concatenate([h[first:last] for *_, first, last in parts]), bounds)
+            chances = _chances(_scores(model.weights, model.constants, *grams) / model.temperature)
+            best: dict[tuple[int, int], tuple[float, float]] = {}
+            for (line, family, overlap, *_), chance in zip(parts, chances, strict=True):
+                if chance.argmax() == family and chance[family] >= MIN_PROBABILITY:
+                    best[line, family] = max(best.get((line, family), (0.0, 0.0)), (overlap, float(chance[family])))
+            for (line, family), (overlap, chance) in sorted(best.items()):
+                d = int(np.searchsorted(lines.bounds, line, side="right")) - 1
+                number = line - int(lines.bounds[d])
+                found[d].append({"line": number, "license": FAMILIES[family], "probability": chance, "overlap": overlap})
         out += found
     return out
 
 
 def find_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
-    """One row for each licence notice: doc_id, line (of those with words, from 0), license, probability, overlap.
+    """One row for each line and licence it names: doc_id, line (of those with words, from 0), license, probability, overlap.
 
-    ``overlap`` is the share of the line's three-word runs that a template has.
+    ``overlap`` is the share of a template's three-word runs that the notice has.
     Texts without a notice, NULL and empty ones included, have no row.
     """
     notice = StructType().add("line", "integer").add("license", "string").add("probability", "double").add("overlap", "double")

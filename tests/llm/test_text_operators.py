@@ -294,6 +294,42 @@ def test_notices_name_their_licence(spark):
     assert _collected(found) == [(1, 1, "MIT")]
 
 
+MIT_TERMS = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    'documentation files (the "Software"), to deal in the Software without restriction, including without limitation the '
+    "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+    "persons to whom the Software is furnished to do so, subject to the following conditions:"
+)
+BSD_TERMS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice. 2. "
+    "Redistributions in binary form must reproduce the above copyright notice."
+)
+GPL_TERMS = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+    "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+)
+TALK = "We met in 2019 to talk about the weather and the garden, and then had a long walk along the river."
+
+
+@pytest.mark.parametrize("sampled", [True, False])
+def test_notices_in_full_and_inside_other_text(spark, mid_dir, sampled):
+    named = [
+        (MIT_TERMS, ["MIT"]),
+        (GPL_TERMS, ["GPL-3.0"]),
+        (f"{BSD_TERMS} 3. Neither the name of the holder may be used to endorse products.", ["BSD-3-Clause"]),
+        (f"{TALK} The tool is released under the MIT License, as {TALK}", ["MIT"]),
+        (f"{TALK} Licensed under the Apache License, Version 2.0; {TALK}", ["Apache-2.0"]),
+        (f"{TALK} Licensed under CC BY-NC 4.0. {TALK} Released under the MIT License.", ["CC-BY-NC-4.0", "MIT"]),
+        (TALK, []),
+        *[(n, [k]) for k, notices in licenses.TEMPLATES.items() for n in notices if not n.startswith("Redistribution")],
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(named)], "doc_id long, text string")
+    model = licenses.fit_license_model(spark.read.parquet(f"{mid_dir}/documents.parquet") if sampled else docs)
+    found = licenses.find_licenses(docs, model).select("doc_id", "license")
+    assert _collected(found) == sorted((i, k) for i, (_, kinds) in enumerate(named) for k in kinds)
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     model = crf.LineModel.neutral(len(quality.FEATURES))
     benchmark = spark.createDataFrame([], "item_id long, text string")
