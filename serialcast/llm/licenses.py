@@ -1,13 +1,15 @@
 """Find licence notices in documents and name the licence.
 
 A notice may be a whole paragraph (a line with words) or a part of one. Parts that
-have enough word runs of a template are looked at: a sparse logistic regression over hashed words and word pairs gives each
+have enough word runs of a template, and name the same version and variant, are
+looked at: a sparse logistic regression over hashed words and word pairs gives each
 a probability for each licence family and for ``unknown``, calibrated on notices and
 paragraphs left out of the fit. It must choose the template's family.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, bisect_right
 from dataclasses import dataclass, replace
 
@@ -51,6 +53,25 @@ TEMPLATES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
 }
+# Notices of other licences, which must not pass for one of the above.
+OTHER_NOTICES = [
+    "This work is licensed under the GNU General Public License, version 2.",
+    "it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
+    "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License",
+    "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License",
+    "Licensed under the Apache License, Version 1.1.",
+    "Released under the BSD 2-Clause License.",
+    "Licensed under CC BY-SA 4.0.",
+    "Licensed under CC BY 3.0.",
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "This is free and unencumbered software released into the public domain.",
+    "Distributed under the Boost Software License, Version 1.0.",
+    "All rights reserved. No part of this publication may be reproduced without the prior written permission of the publisher.",
+]
 UNKNOWN = "unknown"
 FAMILIES = (UNKNOWN, *TEMPLATES)
 BUCKETS = 1 << 16
@@ -62,13 +83,35 @@ SHIFT_WORDS = 4
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", *range(0x80, 0x100)]] = True
+# Version numbers (no years), and words that name a variant.
+_MARK = re.compile(
+    r"(?<![\d.])\d{1,2}(?:\.\d+)*(?!\d)"
+    r"|\b(?:lesser|library|affero|attribution|non-?commercial|nc|share-?alike|sa|no-?deriv\w*|nd|clear|nuclear)\b"
+)
+
+
+def _marks(text: str) -> frozenset[str]:
+    """The versions and variants that a notice in lower case names."""
+    return frozenset(re.sub(r"(\.0)+$", "", m).replace("-", "") for m in _MARK.findall(text))
+
+
+def _is_three_clause(text: bytes) -> bool:
+    """Whether BSD terms in lower case have the clause on names, and not the one on advertising."""
+    plain = b" ".join(re.findall(rb"[a-z]+", text))
+    return b"neither the name" in plain and b"all advertising materials" not in plain
+
 
 @dataclass(frozen=True)
 class Template:
-    """A template's family and how many words it has."""
+    """A template's family, how many words it has, and the version and variant it names.
+
+    ``opens_bsd`` tells that it is the opening which all BSD licences share.
+    """
 
     family: int
     words: int
+    marks: frozenset[str]
+    opens_bsd: bool
 
 
 @dataclass(frozen=True)
@@ -130,7 +173,7 @@ def _chances(scores: np.ndarray) -> np.ndarray:
 
 
 def fit_license_model(documents: DataFrame, sample: int = SAMPLE_PARAGRAPHS, steps: int = 150) -> LicenseModel:
-    """Fit on the templates and on parts of them; ``documents`` stand for unknown.
+    """Fit on the templates and on parts of them; notices of other licences and ``documents`` stand for unknown.
 
     At most ``sample`` paragraphs are taken. They are the first lines of documents chosen by a hash of their text,
     without those that speak of a licence.
@@ -145,16 +188,17 @@ def fit_license_model(documents: DataFrame, sample: int = SAMPLE_PARAGRAPHS, ste
     )
     texts, kinds = [r["line"] for r in rows], [0] * len(rows)
     rng = np.random.default_rng(0)
-    for kind, notices in enumerate(TEMPLATES.values(), 1):
+    # Other notices are a kind of their own when kinds are balanced, as they are few.
+    for kind, notices in enumerate([*TEMPLATES.values(), OTHER_NOTICES], 1):
         for notice in notices:
             words = notice.split()
             for k in range(40):
-                cut = words if k % 4 == 0 else [w for w in words if rng.random() > 0.15]
+                cut = words if k % 4 == 0 else [w for w in words if rng.random() > 0.15 or _marks(w.lower())]
                 texts.append(" ".join(cut))
                 kinds.append(kind)
     grams = _paragraphs(texts)
     kind_of = np.array(kinds)
-    target = np.eye(len(FAMILIES))[kind_of]
+    target = np.eye(len(FAMILIES))[kind_of % len(FAMILIES)]
     held = np.arange(len(texts)) % 5 == 4
 
     def join(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,7 +207,7 @@ def fit_license_model(documents: DataFrame, sample: int = SAMPLE_PARAGRAPHS, ste
 
     flat, bounds, wanted = join(~held)
     size = np.maximum(np.diff(bounds), 1)
-    balance = (1 / np.bincount(kind_of[~held]).clip(1))[kind_of[~held]][:, None] / len(FAMILIES)
+    balance = (1 / np.bincount(kind_of[~held]).clip(1))[kind_of[~held]][:, None] / (len(FAMILIES) + 1)
     weights, constants = np.zeros((BUCKETS, len(FAMILIES))), np.zeros(len(FAMILIES))
     used, place = np.unique(flat, return_inverse=True)
     for _ in range(steps):
@@ -184,7 +228,8 @@ def fit_license_model(documents: DataFrame, sample: int = SAMPLE_PARAGRAPHS, ste
         for words in split_words(pa.array([notice]), lower=True):
             for place, run in enumerate(_bare(words).windows(OVERLAP_WORDS)[0].tolist()):
                 places.setdefault(run, []).append((len(templates), place))
-        templates.append(Template(family, len(notice.split())))
+        opens_bsd = notice.startswith("Redistribution")
+        templates.append(Template(family, len(notice.split()), _marks(notice.lower()), opens_bsd))
     return LicenseModel(weights.astype(np.float32), constants, temperature, templates, places)
 
 
@@ -213,7 +258,12 @@ def _candidates(words: Words, lines: Lines, model: LicenseModel) -> list[tuple[i
             if overlap >= MIN_OVERLAP:
                 first = max(begin, int(lines.first_word[k]))
                 last = min(part[-1][0] + template.words, int(lines.last_word[k]))
-                out.append((k, template.family, overlap, first, last))
+                text = words.data[words.begin[first] : words.end[last - 1]].tobytes().decode("utf-8", "replace")
+                rest = words.offsets[np.searchsorted(words.offsets, words.begin[first], side="right")]
+                if _marks(text) == template.marks and (
+                    not template.opens_bsd or _is_three_clause(words.data[words.begin[first] : rest].tobytes())
+                ):
+                    out.append((k, template.family, overlap, first, last))
     return out
 
 

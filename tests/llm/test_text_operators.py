@@ -321,6 +321,13 @@ def test_notices_in_full_and_inside_other_text(spark, mid_dir, sampled):
         (f"{TALK} The tool is released under the MIT License, as {TALK}", ["MIT"]),
         (f"{TALK} Licensed under the Apache License, Version 2.0; {TALK}", ["Apache-2.0"]),
         (f"{TALK} Licensed under CC BY-NC 4.0. {TALK} Released under the MIT License.", ["CC-BY-NC-4.0", "MIT"]),
+        (BSD_TERMS, []),
+        (GPL_TERMS.replace("version 3", "version 2"), []),
+        (GPL_TERMS.replace("General", "Lesser General"), []),
+        ("This work is licensed under the GNU General Public License, version 2.", []),
+        ("Licensed under CC BY 3.0.", []),
+        ("Licensed under CC BY-SA 4.0.", []),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", []),
         (TALK, []),
         *[(n, [k]) for k, notices in licenses.TEMPLATES.items() for n in notices if not n.startswith("Redistribution")],
     ]
