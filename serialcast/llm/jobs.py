@@ -12,7 +12,19 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serialcast.llm import counts, leaks, licenses, mixing, passages, quality, repeated_lines, rules, similar, tokens
+from serialcast.llm import (
+    counts,
+    fingerprints,
+    leaks,
+    licenses,
+    mixing,
+    passages,
+    quality,
+    repeated_lines,
+    rules,
+    similar,
+    tokens,
+)
 from serialcast.session import configure, scratch_path
 
 
@@ -100,3 +112,8 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the documents that repeats an earlier one, up to one word."""
     return repeated_lines.repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def near_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the group of documents with nearly the same one."""
+    return fingerprints.fingerprint_groups(_table(spark, data_dir, "documents"))
