@@ -27,23 +27,30 @@ from serialcast.operators import catalog as cat
 from serialcast.operators import ingest as ing
 from serialcast.operators import profiling as prof
 from serialcast.operators import quality as qa
+from serialcast.operators import requests as req
 from serialcast.operators import sequences as seq
 from serialcast.operators import support as sup
+from serialcast.operators.ranking import exact_quantiles
 from serialcast.operators.targets import paid_episode_counts as _paid_counts
 from serialcast.operators.targets import purchase_target as _purchase_target
+from serialcast.plans import changes
 from serialcast.plans import datasets as ds
 from serialcast.plans import evaluation as ev
 from serialcast.plans import models as mdl
+from serialcast.plans import refresh, screening
 from serialcast.plans import scoring
 from serialcast.plans.baselines import LogLogBaseline, MedianBaseline
 from serialcast.plans.scoring import rank_predictions as _rank_predictions
 from serialcast.plans.scoring import revenue_leaderboard as _leaderboard
 from serialcast.plans.scoring import score_dataset
-from serialcast.session import checkpoint_root, configure, scratch_path
-from serialcast.sources.tables import RawTables
+from serialcast.session import checkpoint_root, configure, scratch_path, shared_folder
+from serialcast.sources.publication import Publication
+from serialcast.sources.tables import RawTables, inputs_key
 from serialcast.sources import sinks
 from serialcast.sources import snapshots as snap
 from serialcast.streaming import ingest as stream_ingest
+from serialcast.streaming import limited
+from serialcast.streaming.ingest import IngestStore
 
 
 def _tables(spark: SparkSession, data_dir: str) -> RawTables:
@@ -133,17 +140,17 @@ def build_labeled_dataset(
     It is also stored as a dated snapshot ``labeled_dataset``, with the counts of
     each step of the build beside it as ``labeled_funnel``.
     """
-    labeled = ds.labeled_dataset(ds.paid_inputs(_tables(spark, data_dir)), n)
-    labeled = ds.require_rows(materialize(labeled), "the labeled dataset")
+    labeled, funnel = ds.labeled_with_funnel(ds.paid_inputs(_tables(spark, data_dir)), n, keep=materialize)
+    ds.require_rows(labeled, "the labeled dataset")
     root = out_dir or scratch_path(spark, "datasets")
     snap.write_dated_snapshot(labeled, f"{root}/labeled_dataset")
-    snap.write_dated_snapshot(dataset_funnel(spark, data_dir, n), f"{root}/labeled_funnel")
+    snap.write_dated_snapshot(funnel, f"{root}/labeled_funnel")
     return labeled
 
 
 def dataset_funnel(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
     """Row counts at each step of building the labeled dataset."""
-    return ds.dataset_funnel(ds.paid_inputs(_tables(spark, data_dir)), n, keep=materialize)
+    return ds.labeled_with_funnel(ds.paid_inputs(_tables(spark, data_dir)), n, keep=materialize)[1]
 
 
 # ---------------------------------------------------------------- support and baselines
@@ -291,32 +298,14 @@ def validate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.validate_stats(t.novel_stats, t.novels).select("run_id", "section", *qa.ISSUE_COLUMNS)
 
 
-def _run_issues(spark: SparkSession, data_dir: str, cohort: str) -> tuple[DataFrame, bool]:
-    t = _tables(spark, data_dir)
-    run = ds.newest_run(t.novels, cohort)
-    novels = ds.cohort_slice(t.novels, cohort, run)
-    episodes = ds.cohort_slice(t.episodes, cohort, run)
-    section = SECTION_OF_COHORT[cohort]
-    stats = ds.stats_slice(t.novel_stats, section, ds.newest_stats_run(t.novel_stats, section))
-    issues = (
-        qa.table_suite(novels, "novels", ["run_id"])
-        .unionByName(qa.table_suite(episodes, "episodes", ["run_id"]))
-        .unionByName(qa.orphan_rows(episodes, novels))
-        .drop("run_id")
-        .unionByName(qa.table_suite(stats, "novel_stats", ["run_id"]).drop("run_id"))
-        .unionByName(qa.key_coverage(stats, novels).select(F.lit("novel_stats").alias("table_name"), "*"))
-    )
-    return issues.select(*qa.ISSUE_COLUMNS), run is not None
-
-
 def validate_run(spark: SparkSession, data_dir: str, cohort: str = "free") -> DataFrame:
     """Every quality issue of one cohort's newest run and its statistics snapshot."""
-    return _run_issues(spark, data_dir, cohort)[0]
+    return refresh.run_issues(_tables(spark, data_dir), cohort)[0]
 
 
 def validate_run_verdict(spark: SparkSession, data_dir: str, cohort: str = "free") -> DataFrame:
     """Pass or fail of one cohort's newest run: fails on any error or when it has no novels."""
-    issues, has_novels = _run_issues(spark, data_dir, cohort)
+    issues, has_novels = refresh.run_issues(_tables(spark, data_dir), cohort)
     return qa.verdict(issues, has_novels)
 
 
@@ -593,15 +582,15 @@ def quarantine_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def truncate_at_first_paid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per (run, novel): rows kept before the first paid episode, and whether one existed.
+    """Per (source, run, novel): rows kept before the first paid episode, and whether one existed.
 
-    Covers the raw episodes (landing order) and the freshly normalized episodes
-    of the landed runs (page, position order).
+    ``source`` is 'raw' for the raw episodes (landing order) and 'landed' for the freshly
+    normalized episodes of the landed runs (page, position order).
     """
     t = _tables(spark, data_dir)
     raw = seq.truncation_summary(t.episodes)
     fresh = seq.truncation_summary(ing.normalize_episodes(t.landed_payloads, keep=materialize), F.struct("page", "pos"))
-    return raw.unionByName(fresh)
+    return raw.select(F.lit("raw").alias("source"), "*").unionByName(fresh.select(F.lit("landed").alias("source"), "*"))
 
 
 # ---------------------------------------------------------------- resumable ingest of landed runs
@@ -718,76 +707,155 @@ def error_by_band(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> Dat
     return ev.error_by_band(LogLogBaseline(n).fit(train), train, holdout, n)
 
 
-_SELECTIONS: dict = {}
+MODEL_TABLES = ("novels", "episodes", "novel_stats")
 
 
-def _input_files(tables: RawTables) -> frozenset:
-    """Name, size and time of every file that the datasets are built from."""
-    found = frozenset()
-    for table in (tables.novels, tables.episodes, tables.novel_stats):
-        files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-        found |= {tuple(row) for row in files.distinct().collect()}
-    return found
+def _model_store(spark: SparkSession, data_dir: str, n: int, model_dir: str | None) -> Publication:
+    """Where models of these input files are published, below the folder that sessions share."""
+    key = inputs_key(_tables(spark, data_dir), MODEL_TABLES)
+    return Publication(spark, model_dir or f"{shared_folder(spark)}/models/{key}-n{n}")
 
 
-def _selection(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> tuple[ev.Selection, DataFrame, DataFrame]:
-    """Model selection and both datasets, computed once per session for the same input files."""
-    key = (spark.sparkContext.applicationId, _input_files(_tables(spark, data_dir)), n)
-    if key not in _SELECTIONS:
-        free, labeled = _model_inputs(spark, data_dir, n)
-        sel = ev.select_model(
-            labeled, [MedianBaseline(), LogLogBaseline(n)], mdl.candidates(n), keep=materialize
-        )
-        _SELECTIONS[key] = (sel, free, labeled)
-    return _SELECTIONS[key]
+def trained_model(
+    spark: SparkSession, data_dir: str, n: int = DEFAULT_N, model_dir: str | None = None, retrain: bool = False
+) -> scoring.StoredModel:
+    """The published model of a data folder, read from storage.
+
+    Models are compared, and the winner stored, only if there is none yet for the same
+    input files, or with ``retrain``.
+    """
+    store = _model_store(spark, data_dir, n, model_dir)
+    if retrain or store.current() is None:
+        labeled = materialize(ds.labeled_dataset(ds.paid_inputs(_tables(spark, data_dir)), n))
+        selection = ev.select_model(labeled, [MedianBaseline(), LogLogBaseline(n)], mdl.candidates(n), keep=materialize)
+        draft = store.draft()
+        scoring.write_model(selection, labeled, draft, n)
+        store.publish(draft)
+    return scoring.read_model(spark, store.current())
 
 
-def train_select_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def train_select_model(spark: SparkSession, data_dir: str, model_dir: str | None = None, retrain: bool = False) -> DataFrame:
     """Leaderboard of baselines and candidates; the winner is refitted and stored with its metadata."""
-    sel, _, labeled = _selection(spark, data_dir)
-    root = model_dir or scratch_path(spark, "models")
-    scoring.publish_model(sel, labeled, root)
-    return sel.leaderboard
+    return trained_model(spark, data_dir, model_dir=model_dir, retrain=retrain).metrics
 
 
-def batch_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every free serial scored by the selected model, highest prediction first.
+def _store_scores(scores: DataFrame, root: str) -> None:
+    """Dated snapshots of scores, and of each band's share with the median and largest prediction."""
+    snap.write_dated_snapshot(scores, f"{root}/predictions")
+    # One row of totals beside a few rows of bands.
+    totals = scores.agg(F.max(PREDICTION).alias("max_prediction")).crossJoin(
+        exact_quantiles(scores, PREDICTION, [0.5]).select(F.col("quantiles")[0].alias("median_prediction"))
+    )
+    report = sup.band_distribution(scores).crossJoin(totals)
+    snap.write_dated_snapshot(report.select("support_band", "count", "pct", "median_prediction", "max_prediction"), f"{root}/report")
+
+
+def batch_score(spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
+    """Every free serial scored by the stored model, highest prediction first.
 
     Stored as dated snapshots: ``predictions``, and ``report`` with the share of each
     support band and the median and largest prediction.
     """
-    sel, free, labeled = _selection(spark, data_dir)
-    bounds = sup.support_bounds(labeled, "free_views_1_10")
-    scores = materialize(score_dataset(sel.refit, free, bounds))
-    root = out_dir or scratch_path(spark, "predictions")
-    snap.write_dated_snapshot(scores, f"{root}/predictions")
-    # One row of totals beside a few rows of bands.
-    totals = scores.agg(
-        F.expr(f"percentile({PREDICTION}, 0.5)").alias("median_prediction"), F.max(PREDICTION).alias("max_prediction")
-    )
-    snap.write_dated_snapshot(sup.band_distribution(scores).crossJoin(totals), f"{root}/report")
-    return scores.orderBy(F.col(PREDICTION).desc_nulls_last(), "novel_id")
+    model = trained_model(spark, data_dir, model_dir=model_dir)
+    free = ds.free_dataset(ds.free_inputs(_tables(spark, data_dir)))
+    scores = materialize(score_dataset(model.fitted, free, model.bounds))
+    _store_scores(scores, out_dir or scratch_path(spark, "predictions"))
+    return scores.orderBy(*cat.catalog_order())
+
+
+def _scored_catalog(tables: RawTables, model: scoring.StoredModel) -> DataFrame:
+    inputs = ds.free_inputs(tables)
+    scores = score_dataset(model.fitted, ds.free_dataset(inputs), model.bounds)
+    return cat.build_catalog(scores, inputs.first_novels_with("title", "author", "genres"))
 
 
 def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The searchable catalog of the selected model's scores, highest prediction first."""
-    sel, free, labeled = _selection(spark, data_dir)
-    bounds = sup.support_bounds(labeled, "free_views_1_10")
-    scores = score_dataset(sel.refit, free, bounds)
-    first = ds.free_inputs(_tables(spark, data_dir)).first_novels_with("title", "author", "genres")
-    return cat.build_catalog(scores, first).orderBy(F.col(PREDICTION).desc_nulls_last(), "novel_id")
+    """The searchable catalog of the stored model's scores, highest prediction first."""
+    return _scored_catalog(_tables(spark, data_dir), trained_model(spark, data_dir)).orderBy(*cat.catalog_order())
+
+
+def refresh_catalog(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Carry the newest landed run of free serials to a published catalog.
+
+    The run is ingested and checked beside the existing tables. If it passes, its
+    serials are scored with the model of the existing finished paid serials. Catalog, its
+    description and the model are published together; tables, rejects, checks, datasets
+    and scores of the run are kept with them. If a check fails, the catalog published
+    before stays, or one of the existing tables is published if there is none.
+    """
+    tables = _tables(spark, data_dir)
+    store = Publication(spark, root or scratch_path(spark, "catalog"))
+    draft = store.draft()
+    model = trained_model(spark, data_dir)
+    run = refresh.ingest_free_run(tables.landed_payloads, f"{draft}/run", keep=materialize)
+    verdict = refresh.checked(run, f"{draft}/checks") if run is not None else False
+    if verdict:
+        paid = ds.paid_inputs(tables)
+        free = materialize(ds.free_dataset(ds.free_inputs(run)))
+        snap.write_dated_snapshot(free, f"{store.root}/datasets/free_dataset")
+        labeled, funnel = ds.labeled_with_funnel(paid, keep=materialize)
+        snap.write_dated_snapshot(labeled, f"{store.root}/datasets/labeled_dataset")
+        snap.write_dated_snapshot(funnel, f"{store.root}/datasets/labeled_funnel")
+        scores = materialize(score_dataset(model.fitted, free, model.bounds))
+        _store_scores(scores, store.root)
+        source = run
+        rows = cat.build_catalog(scores, ds.free_inputs(run).first_novels_with("title", "author", "genres"))
+    elif store.current() is None:
+        source, rows = tables, _scored_catalog(tables, model)
+    else:
+        source = None
+    if source is not None:
+        inputs = ds.free_inputs(source)
+        rows = rows.select(F.lit(inputs.run_id).alias("run_id"), "*")
+        about = cat.catalog_meta(inputs.first_novels, rows, FREE_SECTION, DEFAULT_N)
+        scoring.write_bundle(model, rows, about, draft)
+        store.publish(draft)
+    return store.read("catalog").orderBy(*cat.catalog_order())
 
 
 def permutation_importance(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
     """Fall in holdout R-squared when each input column is shuffled, for the selected candidate."""
-    sel, _, labeled = _selection(spark, data_dir, n)
-    estimator = next(c for c in mdl.candidates(n) if c.name == sel.selected)
+    name = trained_model(spark, data_dir, n).fitted.name
+    labeled = materialize(ds.labeled_dataset(ds.paid_inputs(_tables(spark, data_dir)), n))
+    estimator = next(c for c in mdl.candidates(n) if c.name == name)
     split = materialize(ev.stratified_split(labeled))
     train, holdout = ev.split_frames(labeled, split)
     holdout = materialize(holdout)
     return ev.permutation_importance(estimator.fit(train), holdout, ["genres", *seq.feature_names(n)])
 
 
+def feature_window_choice(spark: SparkSession, data_dir: str, windows: tuple[int, ...] = (10, 20)) -> DataFrame:
+    """Per feature window: how many serials it can score, and its model's errors on the same unseen serials."""
+    tables = _tables(spark, data_dir)
+    free_rows, labeled = {}, {}
+    for n in windows:
+        free_rows[n] = ds.free_dataset(ds.free_inputs(tables), n).count()
+        labeled[n] = materialize(ds.labeled_dataset(ds.paid_inputs(tables), n))
+    return ev.compare_windows(free_rows, labeled, mdl.boosted_trees, keep=materialize)
+
+
+# ---------------------------------------------------------------- changes between runs
+
+
+def stats_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each listed serial grew between consecutive statistics snapshots, and which came or went."""
+    return changes.stats_growth(_tables(spark, data_dir).novel_stats)
+
+
+def run_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each free serial's features and prediction changed between consecutive collection runs."""
+    return changes.run_feature_drift(_tables(spark, data_dir), trained_model(spark, data_dir).fitted)
+
+
+def candidate_features(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    """How often each candidate for a new feature is known, and what it tells beyond early views."""
+    tables = _tables(spark, data_dir)
+    free_in, paid_in = ds.free_inputs(tables), ds.paid_inputs(tables)
+    free = screening.with_candidates(ds.free_dataset(free_in, n), screening.episode_trends(free_in, n), n)
+    labeled = screening.with_candidates(ds.labeled_dataset(paid_in, n), screening.episode_trends(paid_in, n), n)
+    return screening.candidate_features(materialize(free), materialize(labeled), n)
+
+
 # ---------------------------------------------------------------- landed files, sinks and snapshots
 
 
@@ -830,40 +898,63 @@ def dated_snapshot_sink(spark: SparkSession, data_dir: str, store: str | None =
 
 
 def publish_bundle(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the dated selected model, bundle the newest stored one with the catalog and its metadata.
+    """Publish the stored model together with the catalog and its metadata.
 
     Returns the bundle's manifest read back from storage: one row per part
     with its row count, the model name and the snapshot date.
     """
-    sel, _, labeled = _selection(spark, data_dir)
-    base = root or scratch_path(spark, "bundle")
-    scoring.publish_model(sel, labeled, f"{base}/models")
-    newest = scoring.newest_model_folder(spark, f"{base}/models")
-    catalog = build_catalog(spark, data_dir)
-    meta = catalog_meta(spark, data_dir)
-    folder = scoring.write_bundle(spark, newest, catalog, meta, f"{base}/bundles")
-    parts = scoring.load_bundle(spark, folder)
-    head = parts["metadata"].select("model", "snapshot_date")
-    counted = [
-        parts[p].agg(F.count("*").cast("long").alias("row_count")).select(F.lit(p).alias("part"), "row_count")
-        for p in scoring.BUNDLE_PARTS
-        if p != "pipeline"
-    ]
-    manifest = counted[0]
-    for c in counted[1:]:
-        manifest = manifest.unionByName(c)
-    info = head.first()
+    store = Publication(spark, root or scratch_path(spark, "bundle"))
+    draft = store.draft()
+    scoring.write_bundle(trained_model(spark, data_dir), build_catalog(spark, data_dir), catalog_meta(spark, data_dir), draft)
+    store.publish(draft)
+    parts = scoring.load_bundle(spark, store.current())
+    info = parts["metadata"].first()
+    manifest = None
+    for name in scoring.BUNDLE_PARTS:
+        if name != "pipeline":
+            counted = parts[name].agg(F.count("*").alias("row_count")).select(F.lit(name).alias("part"), "row_count")
+            manifest = counted if manifest is None else manifest.unionByName(counted)
     return manifest.select(
         "part", "row_count", F.lit(info["model"]).alias("model"), F.lit(info["snapshot_date"]).alias("snapshot_date")
     )
 
 
-def score_payloads(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
-    """Score every novel requested in the landed responses with the selected model, or say why not."""
-    sel, _, labeled = _selection(spark, data_dir, n)
-    bounds = materialize(sup.support_bounds(labeled, f"free_views_1_{n}"))
-    landed = _landed(spark, data_dir)
-    return scoring.score_payloads(landed, sel.refit, bounds, n, keep=materialize)
+_SCORED = [
+    "title", "author", "leading_free_episodes", PREDICTION, f"free_views_1_{DEFAULT_N}", "support_band",
+]
+
+
+def score_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every novel requested in the landed responses with the stored model, or say why not."""
+    model = trained_model(spark, data_dir)
+    scored = scoring.score_payloads(_landed(spark, data_dir), model.fitted, model.bounds, keep=materialize)
+    return scored.select("run_id", "novel_id", "ok", "reason", *_SCORED)
+
+
+def score_payloads_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for runs that the site kept refusing: what to ask for again, and what cannot be scored."""
+    model = trained_model(spark, data_dir)
+    landed = _tables(spark, data_dir).interrupted_payloads
+    scored = scoring.score_payloads(landed, model.fitted, model.bounds, keep=materialize, refused_pages=True)
+    return scored.select("run_id", "novel_id", "ok", "reason", "refusals", *_SCORED)
+
+
+def _all_landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = _tables(spark, data_dir)
+    return tables.landed_payloads.unionByName(tables.interrupted_payloads)
+
+
+def resume_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The novels that each collection run has still to fetch, and the list page that names them."""
+    return req.resume_worklist(_all_landed(spark, data_dir))
+
+
+def limited_ingest(spark: SparkSession, data_dir: str, novel_limit: int = 10, store_root: str | None = None) -> DataFrame:
+    """Ingest each landed run in calls of at most ``novel_limit`` new novels, until none is left."""
+    landed = _all_landed(spark, data_dir)
+    store = IngestStore(spark, store_root or scratch_path(spark, "limited-ingest"))
+    limited.ingest_calls(store, landed, novel_limit, keep=materialize)
+    return limited.call_report(store, landed)
 
 
 def genre_revenue_summary(spark: SparkSession, data_dir: str, price: int = DEFAULT_PRICE) -> DataFrame:

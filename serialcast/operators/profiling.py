@@ -1,9 +1,9 @@
 """Profiles of the paid sample and the model datasets.
 
 Each report is one aggregate (or a handful of one-row aggregates cross-joined)
-over per-novel tables. Quantiles are exact and linearly interpolated
-(``percentile``) unless the name says approximate (``percentile_approx``, a
-mergeable sketch for inputs too large to hold every distinct value).
+over per-novel tables. Quantiles are exact and linearly interpolated, picked from
+distributed running counts, unless the name says approximate
+(``percentile_approx``, a mergeable sketch).
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from serialcast.constants import TARGET
 from serialcast.functions.text import genre_tokens_keep_empty
+from serialcast.operators.ranking import exact_quantiles
 
 PROFILE_QUANTILES = (0.0, 0.10, 0.25, 0.50, 0.75, 0.90, 1.0)
 PROFILE_NAMES = ("q00", "q10", "q25", "q50", "q75", "q90", "q100")
@@ -24,14 +25,17 @@ def _long_format(df: DataFrame, measures: dict[str, F.Column]) -> DataFrame:
     return df.select(F.inline(F.array(*pairs)))
 
 
+def _with_quantiles(agg: DataFrame, long: DataFrame, probabilities: tuple[float, ...], key: str = "measure") -> DataFrame:
+    """``agg`` (one row per ``key``) with ``_q``, the exact quantiles of ``value``."""
+    found = exact_quantiles(long, "value", list(probabilities), [key])
+    return agg.join(found.withColumnRenamed("quantiles", "_q"), key, "left")
+
+
 def quantile_profile(df: DataFrame, measures: dict[str, F.Column]) -> DataFrame:
     """Per measure: non-NULL count, mean and exact quantiles at 0, 10, 25, 50, 75, 90 and 100%."""
     long = _long_format(df, measures)
-    q = F.percentile("value", F.array(*[F.lit(p) for p in PROFILE_QUANTILES]))
-    agg = long.groupBy("measure").agg(
-        F.count("value").cast("long").alias("n"), F.avg("value").alias("mean"), q.alias("_q")
-    )
-    return agg.select(
+    agg = long.groupBy("measure").agg(F.count("value").cast("long").alias("n"), F.avg("value").alias("mean"))
+    return _with_quantiles(agg, long, PROFILE_QUANTILES).select(
         "measure", "n", "mean", *[F.col("_q")[i].cast("double").alias(name) for i, name in enumerate(PROFILE_NAMES)]
     )
 
@@ -85,14 +89,12 @@ def target_validity(stats: DataFrame) -> DataFrame:
         "rented_count": F.coalesce(F.col("rented_count"), F.lit(0)),
     }
     long = _long_format(stats, measures)
-    q = F.percentile("value", F.array(*[F.lit(p) for p in PROFILE_QUANTILES]))
     agg = long.groupBy("measure").agg(
         F.count("*").cast("long").alias("rows"),
         F.count_if(F.col("value") > 0).cast("long").alias("positive"),
         F.avg("value").alias("mean"),
-        q.alias("_q"),
     )
-    return agg.select(
+    return _with_quantiles(agg, long, PROFILE_QUANTILES).select(
         "measure",
         "rows",
         "positive",
@@ -111,9 +113,8 @@ def describe_measure(df: DataFrame, column: str = TARGET) -> DataFrame:
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
-        F.percentile(v, F.array(*[F.lit(p) for p in probs])).alias("_q"),
         F.max(v).alias("max"),
-    )
+    ).crossJoin(exact_quantiles(df, column, probs).withColumnRenamed("quantiles", "_q"))
     names = ["q05", "q25", "q50", "q75", "q95"]
     return agg.select(
         "n",
@@ -172,25 +173,21 @@ def covariate_shift(labeled: DataFrame, free: DataFrame, features: list[str]) ->
     """Per feature: cohort medians, training 5-95% range, percentage of scoring rows in the training range."""
     lab = _long_format(labeled, {f: F.col(f) for f in features}).withColumnRenamed("measure", "feature")
     fre = _long_format(free, {f: F.col(f) for f in features}).withColumnRenamed("measure", "feature")
-    train = lab.groupBy("feature").agg(
-        F.median("value").alias("median_labeled"),
-        F.percentile("value", F.array(F.lit(0.05), F.lit(0.95))).alias("_p"),
-        F.min("value").alias("_min"),
-        F.max("value").alias("_max"),
-    )
+    train = lab.groupBy("feature").agg(F.min("value").alias("_min"), F.max("value").alias("_max"))
+    train = _with_quantiles(train, lab, (0.5, 0.05, 0.95), "feature").withColumnRenamed("_q", "_p")
     # One row per feature: bounded by the feature count.
     t = F.broadcast(train)
     inside = F.col("value").isNotNull() & (F.col("value") >= F.col("_min")) & (F.col("value") <= F.col("_max"))
     scored = fre.join(t.select("feature", "_min", "_max"), "feature").groupBy("feature").agg(
-        F.median("value").alias("median_free"),
         (F.count_if(inside) / F.count("*") * 100).alias("pct_within"),
     )
+    scored = _with_quantiles(scored, fre, (0.5,), "feature")
     return train.join(scored, "feature").select(
         "feature",
-        F.col("median_labeled").cast("double"),
-        F.col("median_free").cast("double"),
-        F.col("_p")[0].cast("double").alias("train_p05"),
-        F.col("_p")[1].cast("double").alias("train_p95"),
+        F.col("_p")[0].alias("median_labeled"),
+        F.col("_q")[0].alias("median_free"),
+        F.col("_p")[1].alias("train_p05"),
+        F.col("_p")[2].alias("train_p95"),
         F.col("pct_within").cast("double"),
     )
 
@@ -198,11 +195,11 @@ def covariate_shift(labeled: DataFrame, free: DataFrame, features: list[str]) ->
 def genre_target_medians(labeled: DataFrame, min_rows: int = 30, target: str = TARGET) -> DataFrame:
     """Median target per genre token (empty tokens kept, repeats counted) with enough rows."""
     tokens = labeled.where(F.col("genres").isNotNull()).select(
-        F.explode(genre_tokens_keep_empty("genres")).alias("token"), F.col(target).cast("double").alias("_y")
+        F.explode(genre_tokens_keep_empty("genres")).alias("token"), F.col(target).cast("double").alias("value")
     )
-    agg = tokens.groupBy("token").agg(F.count("*").cast("long").alias("rows"), F.median("_y").alias("median_target"))
-    return agg.where(F.col("rows") >= int(min_rows)).select(
-        "token", "rows", F.col("median_target").cast("double")
+    agg = tokens.groupBy("token").agg(F.count("*").cast("long").alias("rows")).where(F.col("rows") >= int(min_rows))
+    return _with_quantiles(agg, tokens, (0.5,), "token").select(
+        "token", "rows", F.col("_q")[0].alias("median_target")
     ).orderBy(F.col("median_target").desc(), "token")
 
 

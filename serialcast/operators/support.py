@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from serialcast.constants import BAND_ABOVE, BAND_BELOW, BAND_NORMAL, SUPPORT_QUANTILES
+from serialcast.operators.ranking import exact_quantiles
 
 
 def support_bounds(df: DataFrame, column: str, quantiles: tuple[float, float] = SUPPORT_QUANTILES) -> DataFrame:
     """One row ``lower, upper``: exact, linearly interpolated quantiles of ``column``."""
-    q = F.percentile(F.col(column).cast("double"), F.array(*[F.lit(float(p)) for p in quantiles]))
-    return df.agg(q.alias("_q")).select(
-        F.col("_q")[0].cast("double").alias("lower"), F.col("_q")[1].cast("double").alias("upper")
-    )
+    found = exact_quantiles(df, column, list(quantiles))
+    return found.select(F.col("quantiles")[0].alias("lower"), F.col("quantiles")[1].alias("upper"))
 
 
 def approx_support_bounds(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from serialcast.constants import DEFAULT_N, TARGET
+from serialcast.operators.ranking import exact_quantiles
 
 
 @dataclass
@@ -43,7 +44,7 @@ class MedianBaseline:
         self.target = target
 
     def fit(self, train: DataFrame) -> FittedParams:
-        params = train.agg(F.median(F.col(self.target).cast("double")).alias("_median"))
+        params = exact_quantiles(train, self.target, [0.5]).select(F.col("quantiles")[0].alias("_median"))
         return FittedParams(self.name, params, lambda: F.col("_median").cast("double"))
 
 

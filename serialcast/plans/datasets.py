@@ -25,6 +25,7 @@ from serialcast.constants import (
     TARGET,
     dataset_columns,
 )
+from serialcast.operators.ranking import exact_quantiles
 from serialcast.operators.sequences import (
     NOVEL_KEY,
     dedupe_keep_first,
@@ -133,13 +134,6 @@ def labeled_dataset(inputs: CohortInputs, n: int = DEFAULT_N) -> DataFrame:
     return project_dataset(featurize(inputs, n).join(target, "novel_id"), n, with_target=True)
 
 
-def _labeled_from(inputs: CohortInputs, feats: DataFrame, counts: DataFrame, n: int) -> DataFrame:
-    """:func:`labeled_dataset` from already computed features and paid-episode counts."""
-    target = purchase_target(first_stats_rows(inputs.stats), counts).where(F.col("kept")).select("novel_id", TARGET)
-    featured = novel_features(feats, inputs.first_novels_with("genres"))
-    return project_dataset(featured.join(target, "novel_id"), n, with_target=True)
-
-
 def require_rows(df: DataFrame, what: str) -> DataFrame:
     """Fail when a dataset is empty; returns it unchanged otherwise."""
     if df.isEmpty():
@@ -147,37 +141,38 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
     return df
 
 
-def dataset_funnel(inputs: CohortInputs, n: int = DEFAULT_N, keep=None) -> DataFrame:
-    """Row counts at each step of building the labeled dataset, in one row.
+def labeled_with_funnel(inputs: CohortInputs, n: int = DEFAULT_N, keep=None) -> tuple[DataFrame, DataFrame]:
+    """:func:`labeled_dataset`, and one row with the counts at each step of building it.
 
-    The features and paid-episode counts feed several steps; ``keep`` is
+    Features, paid-episode counts and the result feed several steps; ``keep`` is
     applied to them (pass a checkpointing function to compute them once).
     """
     keep = keep or (lambda df: df)
     feats = keep(first_n_features(inputs.episodes, n))
     counts = keep(paid_episode_counts(inputs.first_novels_with("chapter_count"), inputs.episodes))
-    target = purchase_target(inputs.stats, counts)
-    final = _labeled_from(inputs, feats, counts, n)
-    input_novels = inputs.novels.agg(F.count("*").alias("input_novels"))
-    eligible = feats.agg(F.count("*").alias("eligible"))
-    tgt = target.agg(
-        F.count_if(F.col("kept")).alias("with_target"),
-        F.count_if(~F.col("kept")).alias("dropped"),
-    )
-    paid = counts.agg(F.median("paid_episodes").cast("double").alias("median_paid_episodes"))
-    fin = final.agg(
-        F.count("*").alias("final"),
-        F.median(TARGET).cast("double").alias("target_median"),
-        F.max(TARGET).cast("double").alias("target_max"),
-    )
-    row = input_novels.crossJoin(eligible).crossJoin(tgt).crossJoin(paid).crossJoin(fin)
-    return row.select(
-        F.col("input_novels").cast("long"),
-        F.col("eligible").cast("long"),
-        (F.col("input_novels") - F.col("eligible")).cast("long").alias("too_short"),
-        F.col("with_target").cast("long"),
-        F.col("dropped").cast("long"),
-        F.col("final").cast("long"),
+    labels = purchase_target(first_stats_rows(inputs.stats), counts).where(F.col("kept")).select("novel_id", TARGET)
+    featured = novel_features(feats, inputs.first_novels_with("genres"))
+    final = keep(project_dataset(featured.join(labels, "novel_id"), n, with_target=True))
+    kept = F.col("kept")
+    # One row each, put side by side.
+    steps = [
+        inputs.novels.agg(F.count("*").alias("input_novels")),
+        feats.agg(F.count("*").alias("eligible")),
+        purchase_target(inputs.stats, counts).agg(F.count_if(kept).alias("with_target"), F.count_if(~kept).alias("dropped")),
+        exact_quantiles(counts, "paid_episodes", [0.5]).select(F.col("quantiles")[0].alias("median_paid_episodes")),
+        final.agg(F.count("*").alias("final"), F.max(TARGET).cast("double").alias("target_max")),
+        exact_quantiles(final, TARGET, [0.5]).select(F.col("quantiles")[0].alias("target_median")),
+    ]
+    row = steps[0]
+    for step in steps[1:]:
+        row = row.crossJoin(step)
+    return final, row.select(
+        "input_novels",
+        "eligible",
+        (F.col("input_novels") - F.col("eligible")).alias("too_short"),
+        "with_target",
+        "dropped",
+        "final",
         "median_paid_episodes",
         "target_median",
         "target_max",

@@ -13,6 +13,7 @@ import math
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from serialcast.constants import (
     DEFAULT_TEST_SHARE,
     TARGET,
 )
-from serialcast.operators.ranking import average_ranks, global_row_number
+from serialcast.operators.ranking import exact_quantiles, global_row_number, pick_quantiles, running_counts
 from serialcast.operators.support import support_band, support_bounds
 
 METRICS = ["log_rmse", "log_r2", "mae", "mdape", "spearman"]
@@ -38,35 +39,52 @@ def seeded_order(seed: int, *parts) -> F.Column:
 # ---------------------------------------------------------------- metrics
 
 
-def regression_metrics(pairs: DataFrame, y: str = "y", p: str = "p", clip: bool = True) -> DataFrame:
-    """One row of ``log_rmse, log_r2, mae, mdape, spearman`` for (target, prediction) pairs.
+def _percentage_error(prediction: str, target: str) -> F.Column:
+    return F.try_divide(F.abs(F.col(prediction) - F.col(target)), F.col(target)) * 100
+
+
+def regression_metrics(
+    pairs: DataFrame, y: str = "y", p: str = "p", clip: bool = True, group: list[str] | None = None
+) -> DataFrame:
+    """``log_rmse, log_r2, mae, mdape, spearman`` of (target, prediction) pairs, one row per group.
 
     Predictions are clipped below at 0 first (unless ``clip`` is off). R-squared
     is NULL for a constant target; Spearman, the correlation of average ranks,
-    is NULL for a constant prediction. Nothing raises on constant inputs.
+    is NULL for a constant side. Nothing raises on constant inputs.
+
+    Errors, predictions and targets of all groups share one running count, which gives
+    both the median and the ranks.
     """
+    group = group or []
     yv = F.col(y).cast("double")
     pv = F.greatest(F.col(p).cast("double"), F.lit(0.0)) if clip else F.col(p).cast("double")
-    base = pairs.select(F.col("novel_id"), yv.alias("_y"), pv.alias("_p"))
+    base = pairs.select(*group, "novel_id", yv.alias("_y"), pv.alias("_p"))
     ly, lp = F.log1p(F.col("_y")), F.log1p(F.col("_p"))
-    moments = base.agg(
+    moments = base.groupBy(*group).agg(
         F.sqrt(F.avg((ly - lp) ** 2)).alias("log_rmse"),
         F.sum((ly - lp) ** 2).alias("_ssr"),
         (F.var_pop(ly) * F.count("*")).alias("_sst"),
         F.avg(F.abs(F.col("_p") - F.col("_y"))).alias("mae"),
-        F.median(F.try_divide(F.abs(F.col("_p") - F.col("_y")), F.col("_y")) * 100).alias("mdape"),
     )
-    ranked = average_ranks(average_ranks(base, "_p", "_rp"), "_y", "_ry")
-    corr = ranked.agg(
-        F.try_divide(F.covar_pop("_rp", "_ry"), F.stddev_pop("_rp") * F.stddev_pop("_ry")).alias("spearman"),
-        F.stddev_pop("_rp").alias("_sdp"),
-    )
-    return moments.crossJoin(corr).select(
+    measures = {"error": _percentage_error("_p", "_y"), "_p": F.col("_p"), "_y": F.col("_y")}
+    pairs_of = [F.struct(F.lit(name).alias("measure"), value.alias("value")) for name, value in measures.items()]
+    running = running_counts(base.select(*group, F.inline(F.array(*pairs_of))), "value", [*group, "measure"])
+    median = pick_quantiles(running.where("measure = 'error'"), "value", [0.5], group)
+    ranked = base
+    for side in ("_p", "_y"):
+        rank = (F.col("_cum") - (F.col("_c") - 1) / 2.0).alias(f"_r{side}")
+        ranks = running.where(F.col("measure") == side).select(*group, F.col("value").alias(side), rank)
+        ranked = ranked.join(ranks, [*group, side])
+    spread = F.stddev_pop("_r_p") * F.stddev_pop("_r_y")
+    corr = ranked.groupBy(*group).agg(F.when(spread > 0, F.covar_pop("_r_p", "_r_y") / spread).alias("spearman"))
+    joined = moments.join(median, group, "left").join(corr, group, "left") if group else moments.crossJoin(median).crossJoin(corr)
+    return joined.select(
+        *group,
         F.col("log_rmse").cast("double"),
         F.when(F.col("_sst") > 0, 1 - F.col("_ssr") / F.col("_sst")).cast("double").alias("log_r2"),
         F.col("mae").cast("double"),
-        F.col("mdape").cast("double"),
-        F.when(F.col("_sdp") > 0, F.col("spearman")).cast("double").alias("spearman"),
+        F.col("quantiles")[0].alias("mdape"),
+        "spearman",
     )
 
 
@@ -92,8 +110,8 @@ def stratified_split(
     stratum the test rows are the first in seeded order.
     """
     y = F.col(target).cast("double")
-    edges_row = labeled.agg(F.percentile(y, F.array(*[F.lit(i / 10) for i in range(11)])).alias("e")).first()
-    edges = sorted(set(float(e) for e in (edges_row["e"] or [])))
+    deciles = exact_quantiles(labeled, target, [i / 10 for i in range(11)]).first()["quantiles"]
+    edges = sorted({float(e) for e in deciles if e is not None})
     inner = edges[1:-1]
     stratum = F.lit(1)
     for e in inner:
@@ -170,14 +188,10 @@ def fold_metrics(
     def one_fold(k: int) -> DataFrame:
         train = assigned.where(F.col("fold") != k).drop("fold")
         test = assigned.where(F.col("fold") == k).drop("fold")
-        fitted = estimator.fit(train)
-        return regression_metrics(scored_pairs(fitted, test)).withColumn("fold", F.lit(k))
+        return scored_pairs(estimator.fit(train), test).withColumn("fold", F.lit(k))
 
-    parts = parallel_map(one_fold, range(folds), parallelism)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    pairs = reduce(DataFrame.unionByName, parallel_map(one_fold, range(folds), parallelism))
+    return regression_metrics(keep(pairs), group=["fold"])
 
 
 def cross_validate(
@@ -206,9 +220,12 @@ def error_by_band(model, train: DataFrame, holdout: DataFrame, n: int = DEFAULT_
     bounds = support_bounds(train, views)
     scored = model.transform(holdout).select(views, F.col(target).cast("double").alias("_y"), F.col("prediction").alias("_p"))
     banded = support_band(scored, bounds, views)
-    return banded.groupBy("support_band").agg(
-        F.count("*").cast("long").alias("rows"),
-        F.median(F.try_divide(F.abs(F.col("_p") - F.col("_y")), F.col("_y")) * 100).cast("double").alias("mdape"),
+    errors = banded.select("support_band", _percentage_error("_p", "_y").alias("_e"))
+    return (
+        errors.groupBy("support_band")
+        .agg(F.count("*").cast("long").alias("rows"))
+        .join(exact_quantiles(errors, "_e", [0.5], ["support_band"]), "support_band", "left")
+        .select("support_band", "rows", F.col("quantiles")[0].alias("mdape"))
     )
 
 
@@ -224,23 +241,23 @@ def permutation_importance(
 
     A shuffle moves one column's values among the holdout rows: rows ranked by
     novel id receive the value of the row at the same rank in a seeded order.
-    All variants are scored by one ``transform`` of their union.
+    All shuffles are ranked at once and scored by one ``transform``.
     """
     base_r2 = r2_original(scored_pairs(model, holdout, target)).first()["r2"]
-    ranked = global_row_number(holdout, ["novel_id"], "_slot")
-    variants = []
-    for col in columns:
-        for r in range(repeats):
-            donors = global_row_number(
-                holdout.select("novel_id", F.col(col).alias("_v"), seeded_order(seed, F.lit(col), F.lit(r)).alias("_o")),
-                ["_o", "novel_id"],
-                "_slot",
-            ).select("_slot", "_v")
-            moved = ranked.join(donors, "_slot").withColumn(col, F.col("_v").cast(holdout.schema[col].dataType))
-            variants.append(moved.drop("_v", "_slot").withColumn("_feature", F.lit(col)).withColumn("_repeat", F.lit(r)))
-    allv = variants[0]
-    for v in variants[1:]:
-        allv = allv.unionByName(v)
+    shuffles = [("", 0, F.col("novel_id"))]
+    shuffles += [(c, r, seeded_order(seed, F.lit(c), F.lit(r))) for c in columns for r in range(repeats)]
+    orders = [F.struct(F.lit(c).alias("_feature"), F.lit(r).alias("_repeat"), o.alias("_o")) for c, r, o in shuffles]
+    each = holdout.select("novel_id", F.inline(F.array(*orders)))
+    rows = holdout.count()
+    ranked = global_row_number(each, ["_feature", "_repeat", "_o", "novel_id"], "_slot")
+    # Every shuffle has all rows, so its slots follow from the overall position.
+    ranked = ranked.select("novel_id", "_feature", "_repeat", ((F.col("_slot") - 1) % max(rows, 1)).alias("_slot"))
+    donors = ranked.where("_feature <> ''").select(F.col("novel_id").alias("_donor"), "_feature", "_repeat", "_slot")
+    values = holdout.select(F.col("novel_id").alias("_donor"), F.struct(*columns).alias("_given"))
+    moved = ranked.where("_feature = ''").select("novel_id", "_slot").join(donors, "_slot").join(values, "_donor")
+    allv = holdout.join(moved, "novel_id").withColumns(
+        {c: F.when(F.col("_feature") == c, F.col(f"_given.{c}")).otherwise(F.col(c)) for c in columns}
+    )
     scored = model.transform(allv).select("_feature", "_repeat", F.col(target).cast("double").alias("y"), F.col("prediction").alias("p"))
     per = scored.groupBy("_feature", "_repeat").agg(
         F.when(F.var_pop("y") > 0, 1 - F.sum((F.col("y") - F.col("p")) ** 2) / (F.var_pop("y") * F.count("*"))).alias("r2")
@@ -251,6 +268,42 @@ def permutation_importance(
     )
 
 
+# ---------------------------------------------------------------- feature windows
+
+
+def compare_windows(free_rows: dict[int, int], labeled: dict[int, DataFrame], make_estimator, keep=None) -> DataFrame:
+    """One row per window n: rows it can score and learn from, and errors on one common holdout.
+
+    The holdout is that of the largest window, whose serials all windows cover. Each
+    model learns from all other labeled rows of its own window.
+    """
+    keep = keep or (lambda df: df)
+    split = keep(stratified_split(labeled[max(labeled)]))
+    held = split.where("is_test").select("novel_id")
+    out = None
+    for n, rows in labeled.items():
+        fitted = make_estimator(n=n).fit(rows.join(held, "novel_id", "left_anti"))
+        pairs = keep(scored_pairs(fitted, rows.join(held, "novel_id")))
+        p, y = F.greatest(F.col("p"), F.lit(0.0)), F.col("y")
+
+        def share(inside: F.Column, name: str) -> F.Column:
+            return (F.count_if(inside) / F.count("*") * 100).alias(name)
+
+        close = pairs.agg(
+            F.count("*").alias("holdout_rows"),
+            share(F.abs(p - y) <= 0.25 * y, "within_25_pct"),
+            share((p >= y / 2) & (p <= 2 * y), "within_2x_pct"),
+            share((p >= y / 5) & (p <= 5 * y), "within_5x_pct"),
+        )
+        row = regression_metrics(pairs).crossJoin(close).select(
+            F.lit(n).cast("long").alias("n"), F.lit(free_rows[n]).cast("long").alias("free_rows"),
+            F.lit(rows.count()).cast("long").alias("labeled_rows"), "holdout_rows", "log_rmse", "mdape", "spearman",
+            "within_25_pct", "within_2x_pct", "within_5x_pct",
+        )
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 # ---------------------------------------------------------------- model selection
 
 
@@ -284,16 +337,18 @@ def select_model(
     split = keep(stratified_split(labeled, seed))
     train, holdout = split_frames(labeled, split)
     train, holdout = keep(train), keep(holdout)
-    rows = []
-    for b in baselines:
-        m = regression_metrics(scored_pairs(b.fit(train), holdout)).first().asDict()
-        rows.append((b.name, m, None, None, False))
+    models = [*baselines, *candidates]
+    pairs = parallel_map(
+        lambda m: scored_pairs(m.fit(train), holdout).withColumn("model", F.lit(m.name)), models, parallelism
+    )
+    scores = regression_metrics(keep(reduce(DataFrame.unionByName, pairs)), group=["model"])
+    held = {row["model"]: row.asDict() for row in scores.collect()}
 
     def evaluate(c):
-        m = regression_metrics(scored_pairs(c.fit(train), holdout)).first().asDict()
         cv = cross_validate(c, train, folds, seed, keep, parallelism).first().asDict()
-        return (c.name, m, cv["cv_log_rmse"], cv["cv_log_rmse_std"], True)
+        return (c.name, held[c.name], cv["cv_log_rmse"], cv["cv_log_rmse_std"], True)
 
+    rows = [(b.name, held[b.name], None, None, False) for b in baselines]
     rows.extend(parallel_map(evaluate, candidates, parallelism))
     cands = [r for r in rows if r[4]]
     best = min(

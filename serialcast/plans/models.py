@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from serialcast.constants import DEFAULT_N, DEFAULT_SEED, TARGET, numeric_features
 from serialcast.functions.text import tokenize_genres
+from serialcast.operators.ranking import exact_quantiles
 
 LABEL = "_label"
 GENRE_TOKENS = "_genre_tokens"
@@ -99,8 +100,10 @@ class ScalingFit:
 
 def fit_scaling(train: DataFrame, features: list[str]) -> ScalingFit:
     """Medians (exact, NULL skipped), then mean and population deviation of ln(1 + filled)."""
-    med_row = train.agg(*[F.median(F.col(f).cast("double")).alias(f) for f in features]).first()
-    medians = [med_row[f] for f in features]
+    pairs = [F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features]
+    found = exact_quantiles(train.select(F.inline(F.array(*pairs))), "value", [0.5], ["feature"]).collect()
+    median_of = {row["feature"]: row["quantiles"][0] for row in found}
+    medians = [median_of.get(f) for f in features]
     z = [
         F.log1p(F.coalesce(F.col(f).cast("double"), F.lit(m if m is not None else None).cast("double"))).alias(f)
         for f, m in zip(features, medians)

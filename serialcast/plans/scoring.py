@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serialcast.constants import DEFAULT_N, DEFAULT_PRICE, PREDICTION
 from serialcast.operators.ranking import global_row_number
-from serialcast.operators.support import support_band
+from serialcast.operators.support import support_band, support_bounds
+from serialcast.plans.models import FittedModel
+from serialcast.sources.snapshots import seoul_today
 
 
 def rounded(prediction: Column | str = "prediction") -> Column:
@@ -47,75 +51,75 @@ def rank_predictions(catalog: DataFrame, k: int | None = 50) -> DataFrame:
 
 # ---------------------------------------------------------------- stored models and bundles
 
+MODEL_PARTS = ("pipeline", "metadata", "metrics")
+BUNDLE_PARTS = (*MODEL_PARTS, "catalog", "catalog_meta")
+
+
+class BundleError(RuntimeError):
+    """Raised when a stored model or bundle lacks parts; the message names every missing one."""
+
 
-def publish_model(selection, labeled: DataFrame, root: str, n: int = DEFAULT_N, snapshot_date: str | None = None) -> str:
-    """Store the refitted winner under ``root/<date>/``: the pipeline plus a metadata table.
+@dataclass
+class StoredModel:
+    """A fitted model read from storage, with what was stored about it."""
+
+    folder: str
+    fitted: FittedModel
+    metadata: DataFrame
+    metrics: DataFrame
+
+    @property
+    def bounds(self) -> DataFrame:
+        """The support bounds of the rows it was fitted on."""
+        return self.metadata.select("lower", "upper")
+
+
+def write_model(selection, labeled: DataFrame, folder: str, n: int = DEFAULT_N, snapshot_date: str | None = None) -> None:
+    """Store the refitted winner of a comparison: the pipeline, a metadata table and the leaderboard.
 
     Metadata holds the model name, support bounds over the whole labeled set,
-    training time, training rows and the leaderboard metrics. Returns the folder.
+    training time, training rows and the date.
     """
-    from serialcast.operators.support import support_bounds
-    from serialcast.sources.snapshots import seoul_today
-
-    date = snapshot_date or seoul_today()
-    folder = f"{root.rstrip('/')}/{date}"
     selection.refit.save(f"{folder}/pipeline")
-    bounds = support_bounds(labeled, f"free_views_1_{n}")
-    meta = bounds.select(
+    meta = support_bounds(labeled, f"free_views_1_{n}").select(
         F.lit(selection.selected).alias("model"),
         "lower",
         "upper",
         F.lit(float(selection.trained_at)).alias("trained_at_epoch"),
         F.lit(int(selection.train_rows)).cast("long").alias("train_rows"),
-        F.lit(date).alias("snapshot_date"),
+        F.lit(snapshot_date or seoul_today()).alias("snapshot_date"),
     )
     meta.write.mode("overwrite").parquet(f"{folder}/metadata")
     selection.leaderboard.write.mode("overwrite").parquet(f"{folder}/metrics")
-    return folder
 
 
-BUNDLE_PARTS = ("pipeline", "metadata", "metrics", "catalog", "catalog_meta")
+def _require(spark: SparkSession, folder: str, parts: tuple[str, ...]) -> None:
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    missing = [p for p in parts if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{p}"))]
+    if missing:
+        raise BundleError(f"{folder} lacks: {', '.join(missing)}")
 
 
-def newest_model_folder(spark, root: str) -> str | None:
-    """The newest dated folder under a model root, or None."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    dates = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
-    return f"{root.rstrip('/')}/{dates[-1]}" if dates else None
-
-
-def write_bundle(spark, model_folder: str, catalog: DataFrame, catalog_meta: DataFrame, bundle_root: str) -> str:
-    """Bundle a stored model with the catalog and its metadata for lookup; returns the bundle folder."""
-    from serialcast.plans.models import FittedModel
-
-    name = model_folder.rstrip("/").rsplit("/", 1)[-1]
-    folder = f"{bundle_root.rstrip('/')}/{name}"
-    meta = spark.read.parquet(f"{model_folder}/metadata")
-    FittedModel.load(meta.first()["model"], f"{model_folder}/pipeline").save(f"{folder}/pipeline")
-    meta.write.mode("overwrite").parquet(f"{folder}/metadata")
-    spark.read.parquet(f"{model_folder}/metrics").write.mode("overwrite").parquet(f"{folder}/metrics")
-    catalog.write.mode("overwrite").parquet(f"{folder}/catalog")
-    catalog_meta.write.mode("overwrite").parquet(f"{folder}/catalog_meta")
-    return folder
+def read_model(spark: SparkSession, folder: str) -> StoredModel:
+    """The model stored in a folder."""
+    _require(spark, folder, MODEL_PARTS)
+    metadata = spark.read.parquet(f"{folder}/metadata")
+    fitted = FittedModel.load(metadata.first()["model"], f"{folder}/pipeline")
+    return StoredModel(folder, fitted, metadata, spark.read.parquet(f"{folder}/metrics"))
 
 
-class BundleError(RuntimeError):
-    """Raised when a bundle lacks parts; the message names every missing one."""
+def write_bundle(model: StoredModel, catalog: DataFrame, catalog_meta: DataFrame, folder: str) -> None:
+    """Store a model together with the catalog that it scored and the catalog's description."""
+    model.fitted.save(f"{folder}/pipeline")
+    parts = {"metadata": model.metadata, "metrics": model.metrics, "catalog": catalog, "catalog_meta": catalog_meta}
+    for name, rows in parts.items():
+        rows.write.parquet(f"{folder}/{name}")
 
 
-def load_bundle(spark, folder: str) -> dict:
+def load_bundle(spark: SparkSession, folder: str) -> dict:
     """The parts of a bundle (pipeline as a fitted model, the rest as DataFrames)."""
-    from serialcast.plans.models import FittedModel
-
-    jvm = spark.sparkContext._jvm
-    fs = jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    missing = [p for p in BUNDLE_PARTS if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{p}"))]
-    if missing:
-        raise BundleError(f"bundle {folder} lacks: {', '.join(missing)}")
+    _require(spark, folder, BUNDLE_PARTS)
     parts = {p: spark.read.parquet(f"{folder}/{p}") for p in BUNDLE_PARTS if p != "pipeline"}
     parts["pipeline"] = FittedModel.load(parts["metadata"].first()["model"], f"{folder}/pipeline")
     return parts
@@ -126,15 +130,18 @@ def load_bundle(spark, folder: str) -> dict:
 SCORE_REASONS = ("blocked", "unavailable", "too_few_free_episodes")
 
 
-def score_payloads(landed: DataFrame, model, bounds: DataFrame, n: int = DEFAULT_N, keep=None) -> DataFrame:
+def score_payloads(
+    landed: DataFrame, model, bounds: DataFrame, n: int = DEFAULT_N, keep=None, refused_pages: bool = False
+) -> DataFrame:
     """One scoring result per requested novel of landed responses, with a reason for each failure.
 
     Requests are the distinct ``(run_id, novel_id)`` of detail responses.
-    Checks run in order: every detail response refused ('blocked'); no
-    status-200 detail, or the payloads are quarantined ('unavailable'); a
+    Checks run in order: every detail response refused ('blocked'), or with
+    ``refused_pages`` every response for one of its chapter pages; no status-200 detail, or the payloads are quarantined ('unavailable'); a
     leading free run shorter than ``n`` episodes ('too_few_free_episodes',
     reporting its length, possibly 0). Otherwise the novel is scored like the
     batch: rounded prediction of ``model`` and support band against ``bounds``.
+    ``refusals`` counts refused responses, whatever came of the novel.
 
     Everything is per-novel aggregates joined on the novel key, so no novel's
     rows meet in one task beyond what the sequence operators bound.
@@ -144,6 +151,7 @@ def score_payloads(landed: DataFrame, model, bounds: DataFrame, n: int = DEFAULT
     from serialcast.functions import json as J
     from serialcast.functions.text import clean_text
     from serialcast.operators import ingest as ing
+    from serialcast.operators import requests as req
     from serialcast.operators.sequences import NOVEL_KEY, dedupe_keep_first, window_features
 
     keep = keep or (lambda df: df)
@@ -166,12 +174,14 @@ def score_payloads(landed: DataFrame, model, bounds: DataFrame, n: int = DEFAULT
     feats = window_features(episodes, n)
 
     decided = keep(
-        status.join(rejects, NOVEL_KEY, "left")
+        status.join(req.novel_states(landed, refused_pages), NOVEL_KEY, "left")
+        .join(req.refusal_counts(landed), NOVEL_KEY, "left")
+        .join(rejects, NOVEL_KEY, "left")
         .join(first, NOVEL_KEY, "left")
         .join(feats, NOVEL_KEY, "left")
         .withColumn(
             "reason",
-            F.when(F.coalesce(F.col("all_blocked"), F.lit(False)), F.lit(SCORE_REASONS[0]))
+            F.when(F.coalesce(F.col("refused"), F.col("all_blocked")), F.lit(SCORE_REASONS[0]))
             .when(
                 ~F.coalesce(F.col("any_ok"), F.lit(False)) | F.coalesce(F.col("_rejected"), F.lit(False)),
                 F.lit(SCORE_REASONS[1]),
@@ -189,11 +199,13 @@ def score_payloads(landed: DataFrame, model, bounds: DataFrame, n: int = DEFAULT
         *NOVEL_KEY,
         ok.alias("ok"),
         "reason",
+        F.coalesce(F.col("refusals"), F.lit(0)).alias("refusals"),
         F.when(known, F.col("title")).alias("title"),
         F.when(known, F.col("author")).alias("author"),
         F.when(known, F.coalesce(F.col("leading_free_episodes"), F.lit(0))).cast("long").alias(
             "leading_free_episodes"
         ),
         F.when(ok, F.col(PREDICTION)).cast("long").alias(PREDICTION),
+        F.when(ok, F.col(views)).cast("long").alias(views),
         F.when(ok, F.col("support_band")).alias("support_band"),
     )

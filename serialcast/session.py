@@ -50,3 +50,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the checkpoint root for one job's tables."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """A folder that outlives the session where ``spark.checkpoint.dir`` is set, for results worth keeping."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")

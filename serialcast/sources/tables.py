@@ -6,6 +6,7 @@ Reads are lazy: Catalyst prunes columns and pushes run filters into each scan.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,10 @@ class RawTables:
     def landed_payloads(self) -> DataFrame:
         return self.table("landed_payloads")
 
+    @cached_property
+    def interrupted_payloads(self) -> DataFrame:
+        return self.table("interrupted_payloads")
+
     @cached_property
     def score_requests(self) -> DataFrame:
         return self.table("score_requests")
@@ -58,6 +63,21 @@ class RawTables:
         return self.table("snapshot_files")
 
 
+def inputs_key(tables: RawTables, names: tuple[str, ...]) -> str:
+    """A short digest of which files the named tables consist of, from file listings alone."""
+    spark = tables.spark
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found = hashlib.sha256()
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{tables.folder.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        changed, size = fs.getFileStatus(path).getModificationTime(), fs.getContentSummary(path).getLength()
+        found.update(f"{fs.makeQualified(path)} {changed} {size}\n".encode())
+        for file in sorted(tables.table(name).inputFiles()):
+            found.update(f"{file}\n".encode())
+    return found.hexdigest()[:16]
+
+
 def newest_run(novels: DataFrame, cohort: str) -> str | None:
     """The greatest run id of a cohort in the novels table.
 
@@ -102,6 +122,7 @@ __all__ = [
     "PAID_COHORT",
     "RawTables",
     "cohort_slice",
+    "inputs_key",
     "newest_cohort_slices",
     "newest_run",
     "newest_stats_run",
