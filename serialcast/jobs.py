@@ -43,7 +43,7 @@ from serialcast.plans.baselines import LogLogBaseline, MedianBaseline
 from serialcast.plans.scoring import rank_predictions as _rank_predictions
 from serialcast.plans.scoring import revenue_leaderboard as _leaderboard
 from serialcast.plans.scoring import score_dataset
-from serialcast.session import checkpoint_root, configure, scratch_path, shared_folder
+from serialcast.session import configure, materialize, scratch_path, shared_folder
 from serialcast.sources.publication import Publication
 from serialcast.sources.tables import RawTables, inputs_key
 from serialcast.sources import sinks
@@ -58,12 +58,6 @@ def _tables(spark: SparkSession, data_dir: str) -> RawTables:
     return RawTables(spark, data_dir)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a reused intermediate once and cut its lineage (reliable checkpoint)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _datasets(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> tuple[DataFrame, DataFrame]:
     t = _tables(spark, data_dir)
     free = materialize(ds.free_dataset(ds.free_inputs(t), n))

@@ -4,7 +4,7 @@ A window with no partition key sorts the whole table in one task. Instead the
 table is range-partitioned on the ordering (sampling balances the ranges, and a
 unique tie-break lets equal values split), numbered inside each range, and
 shifted by the row count of all earlier ranges. The range assignment is
-checkpointed once so that the numbering and the offsets see the same ranges.
+stored once so that the numbering and the offsets see the same ranges.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from serialcast.session import checkpoint_root
+from serialcast.session import materialize
 
 
 def _as_cols(order: list[Column | str]) -> list[Column]:
@@ -30,16 +30,13 @@ def global_running_sum(
 
     ``order`` must be a total order (end it with a unique column).
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     cols = _as_cols(order)
     w = F.col(weight) if isinstance(weight, str) else weight
-    ranged = (
+    ranged = materialize(
         df.withColumn("_w", w.cast("long"))
         .repartitionByRange(n_parts, *cols)
         .withColumn("_range", F.spark_partition_id())
-        .checkpoint(eager=True)
     )
     in_range = Window.partitionBy("_range").orderBy(*cols).rowsBetween(Window.unboundedPreceding, 0)
     totals = ranged.groupBy("_range").agg(F.sum("_w").alias("_t"))

@@ -169,22 +169,61 @@ def window_features(episodes: DataFrame, n: int = DEFAULT_N, deduplicated: bool
     if n < 3:
         raise ValueError(f"the feature window needs at least 3 episodes, got n={n}")
     deduped = episodes if deduplicated else dedupe_episodes(episodes.select(*SEQUENCE_COLUMNS))
-    ranked = rank_leading_free(deduped, max_rank=n)
-    rank = F.col("episode_rank")
-    views = F.col("view_count")
-    first_views = F.max(F.when(rank == 1, views))
-    agg = ranked.groupBy(*NOVEL_KEY).agg(
-        F.max("leading_free_episodes").alias("leading_free_episodes"),
-        F.coalesce(F.sum(views), F.lit(0)).cast("long").alias(f"free_views_1_{n}"),
-        F.try_divide(F.max(F.when(rank == n, views)), first_views).cast("double").alias(f"retention_1_to_{n}"),
-        F.try_divide(F.max(F.when(rank == 3, views)), first_views).cast("double").alias("retention_1_to_3"),
-        F.coalesce(F.sum("like_count"), F.lit(0)).cast("long").alias(f"likes_1_{n}"),
-        F.coalesce(F.sum("comment_count"), F.lit(0)).cast("long").alias(f"comments_1_{n}"),
-    )
-    return agg.select(
+    runs = leading_runs(deduped, ["view_count", "like_count", "comment_count"], n)
+    head = F.col("head")
+
+    def total(field: str) -> Column:
+        zero = F.lit(0).cast("long")
+        return F.aggregate(head, zero, lambda sum_, e: sum_ + F.coalesce(e[field], zero))
+
+    def retention(rank: int) -> Column:
+        return F.try_divide(F.get(head, F.lit(rank - 1))["view_count"], head[0]["view_count"]).cast("double")
+
+    return runs.where(F.col("leading_free_episodes") > 0).select(
         *NOVEL_KEY,
-        F.col("leading_free_episodes").cast("long"),
-        *feature_names(n),
+        "leading_free_episodes",
+        total("view_count").alias(f"free_views_1_{n}"),
+        retention(n).alias(f"retention_1_to_{n}"),
+        retention(3).alias("retention_1_to_3"),
+        total("like_count").alias(f"likes_1_{n}"),
+        total("comment_count").alias(f"comments_1_{n}"),
+    )
+
+
+def leading_runs(deduped: DataFrame, fields: list[str], n: int, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+    """Per (run, novel): the length of its leading free run, and ``head``, its first ``n`` episodes' ``fields``.
+
+    Each bucket of order indexes is summed up in one small record: how many free episodes
+    it starts with, the first ``n`` of them, and whether it holds a stop. The records of a
+    novel, in order, give its run, so no episode row is joined or ranked. ``deduped`` must hold
+    at most one row per (run, novel, order index).
+    """
+    rows = deduped.withColumn("_bucket", _bucket(bucket_width))
+    entry = F.struct(
+        F.coalesce("order_index", F.lit(0)).alias("o"), F.col("ingest_seq").alias("s"), is_exactly_free().alias("free"),
+        F.struct(*fields).alias("e"),
+    )
+    # A bucket has at most ``bucket_width`` rows.
+    ordered = rows.groupBy(*NOVEL_KEY, "_bucket").agg(F.sort_array(F.collect_list(entry)).alias("_rows"))
+    stop = F.array_position(F.transform("_rows", lambda r: r["free"]), F.lit(False))
+    length = F.when(stop > 0, stop - 1).otherwise(F.size("_rows")).cast("long")
+    head = F.transform(F.slice("_rows", F.lit(1), F.least(length, F.lit(n)).cast("int")), lambda r: r["e"])
+    buckets = ordered.select(*NOVEL_KEY, F.struct("_bucket", length.alias("n"), (stop > 0).alias("stops"), head.alias("head")).alias("_b"))
+    novels = buckets.groupBy(*NOVEL_KEY).agg(F.sort_array(F.collect_list("_b")).alias("_bs"))
+    none = F.filter(F.col("_bs")[0]["head"], lambda e: F.lit(False))
+    start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(False).alias("stops"), none.alias("head"))
+
+    def follow(run: Column, bucket: Column) -> Column:
+        longer = F.struct(
+            (run["n"] + bucket["n"]).alias("n"),
+            bucket["stops"].alias("stops"),
+            F.when(F.size(run["head"]) >= n, run["head"]).otherwise(F.slice(F.concat(run["head"], bucket["head"]), 1, n)).alias("head"),
+        )
+        return F.when(run["stops"], run).otherwise(longer)
+
+    run = F.aggregate("_bs", start, follow)
+    return novels.select(*NOVEL_KEY, run.alias("_run")).select(
+        *NOVEL_KEY, F.col("_run.n").alias("leading_free_episodes"), F.col("_run.head").alias("head")
     )
 
 

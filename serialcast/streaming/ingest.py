@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from serialcast.constants import ACCESS_PAID, CHAPTER_PAGE_SIZE, PAID_SECTION
 from serialcast.operators import ingest as ing
-from serialcast.session import checkpoint_root
+from serialcast.session import materialize
 
 NOVEL_KEY = ["run_id", "novel_id"]
 OUTPUT_TABLES = ("novels", "episodes", "novel_stats", "rejects", "outcomes")
@@ -108,12 +108,6 @@ class IngestStore:
         return -1 if row[0] is None else int(row[0])
 
 
-def _keep(df: DataFrame) -> DataFrame:
-    """Compute a shared intermediate once per micro-batch (reliable checkpoint, lineage cut)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _chapters_complete(pages: DataFrame) -> DataFrame:
     """(run, novel) whose reached chapter pages end on a short page, or hold a paid episode (paid section)."""
     reached = ing.reached_pages(pages)
@@ -143,15 +137,15 @@ def process_landed(
     if final:
         lists = staged.where((F.col("batch_id") <= batch_id) & (F.col("kind") == "list")).drop("batch_id")
         open_rows = open_rows.unionByName(lists)
-    pending = _keep(open_rows)
-    result = ing.LandedIngest(pending, start_page, max_pages, keep=_keep)
+    pending = materialize(open_rows)
+    result = ing.LandedIngest(pending, start_page, max_pages, keep=materialize)
     # Listed ids that are finished are not requested again.
     outcomes = result.outcomes.join(done.select(*NOVEL_KEY), NOVEL_KEY, "left_anti").drop("stats_row")
     ready = outcomes.select(*NOVEL_KEY)
     if not final:
         usable = outcomes.where(F.col("outcome") == "done").select(*NOVEL_KEY)
         ready = usable.join(_chapters_complete(result.pages), NOVEL_KEY, "left_semi")
-    ready = _keep(ready.distinct())
+    ready = materialize(ready.distinct())
     store.write(result.novels.join(ready, NOVEL_KEY, "left_semi"), "novels", batch_id)
     store.write(result.episodes.join(ready, NOVEL_KEY, "left_semi"), "episodes", batch_id)
     store.write(result.stats if final else result.stats.limit(0), "novel_stats", batch_id)
@@ -247,14 +241,20 @@ def ingest_summary(outcomes: DataFrame) -> DataFrame:
 
 
 def settle_lists(store: IngestStore, start_page: int = 1, max_pages: int | None = None) -> None:
-    """Write the statistics row of every id listed in what is staged, then the ledger of those ids.
+    """Append the statistics row of every listed id that the ledger lacks, then enter those ids.
 
     The first listing of an id may land last, so this runs once the input is
-    exhausted, and anew when more pages have landed.
+    exhausted. Rows written earlier stay as they are. A stop before the ledger was
+    written leaves rows that the next call replaces.
     """
-    staged = store.read("staged").drop("batch_id")
-    store.write(ing.stats_snapshot(staged, start_page, max_pages), "novel_stats", 0)
-    store.write(read_table(store, "novel_stats").select(*NOVEL_KEY), "ledger", 0)
+    done = store.read("ledger", "run_id string, novel_id string")
+    last = done.agg(F.max("batch_id")).first()[0]
+    batch = 0 if last is None else last + 1
+    listed = ing.stats_snapshot(store.read("staged").drop("batch_id"), start_page, max_pages)
+    new = materialize(listed.join(done, NOVEL_KEY, "left_anti"))
+    if batch == 0 or not new.isEmpty():
+        store.write(new, "novel_stats", batch)
+        store.write(new.select(*NOVEL_KEY), "ledger", batch)
 
 
 def run_stats_ingest(

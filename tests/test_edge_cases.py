@@ -15,6 +15,7 @@ from serialcast.functions.text import clean_text
 from serialcast.operators.catalog import request_revenue
 from serialcast.plans import models as mdl
 from serialcast.sources.snapshots import read_snapshot
+from serialcast.sources.tables import RawTables, inputs_key
 
 
 def test_mark_before_a_final_newline_stays(spark):
@@ -68,7 +69,7 @@ def test_built_datasets_are_stored_by_date(spark, small_dir, tmp_path):
 def test_changed_input_files_are_told_apart(spark, small_dir, tmp_path):
     for name in ("novels", "episodes", "novel_stats"):
         shutil.copy(os.path.join(small_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
-    tables = lambda: jobs._input_files(jobs._tables(spark, str(tmp_path)))
+    tables = lambda: inputs_key(RawTables(spark, str(tmp_path)), jobs.MODEL_TABLES)
     before = tables()
     assert before == tables()
     os.utime(tmp_path / "novels.parquet", (1, 1))

@@ -85,8 +85,8 @@ def score_rows(spark):
 def test_score_payloads_schema(score_rows):
     out, _ = score_rows
     assert out.columns == [
-        "run_id", "novel_id", "ok", "reason", "title", "author", "leading_free_episodes",
-        "predicted_paid_events_per_episode", "support_band",
+        "run_id", "novel_id", "ok", "reason", "refusals", "title", "author", "leading_free_episodes",
+        "predicted_paid_events_per_episode", "free_views_1_10", "support_band",
     ]
 
 
