@@ -37,9 +37,10 @@ from serialcast.plans import changes
 from serialcast.plans import datasets as ds
 from serialcast.plans import evaluation as ev
 from serialcast.plans import models as mdl
-from serialcast.plans import refresh, screening
+from serialcast.plans import neighbours, outcomes, refresh, screening
 from serialcast.plans import scoring
 from serialcast.plans.baselines import LogLogBaseline, MedianBaseline
+from serialcast.plans.history import SerialHistory
 from serialcast.plans.scoring import rank_predictions as _rank_predictions
 from serialcast.plans.scoring import revenue_leaderboard as _leaderboard
 from serialcast.plans.scoring import score_dataset
@@ -850,6 +851,63 @@ def candidate_features(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -
     return screening.candidate_features(materialize(free), materialize(labeled), n)
 
 
+def tag_screening(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    """Which tags could return to the model: how common each is, and what it tells beyond early views."""
+    tables = _tables(spark, data_dir)
+    free_in, paid_in = ds.free_inputs(tables), ds.paid_inputs(tables)
+    free, labeled = materialize(ds.free_dataset(free_in, n)), materialize(ds.labeled_dataset(paid_in, n))
+    return screening.tag_screening(free, free_in, labeled, paid_in, n)
+
+
+def serial_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Every version of every serial's details: what changed, and from which collection run on.
+
+    The history is stored and then brought up to date. With ``store``, one kept from
+    earlier calls only takes the runs it lacks.
+    """
+    novels = _tables(spark, data_dir).novels
+    history = SerialHistory(spark, store or scratch_path(spark, "history"))
+    if history.store.current() is None:
+        newest = novels.groupBy("cohort").agg(F.max("run_id").alias("run_id"))
+        history.add(novels.join(newest, ["cohort", "run_id"], "left_anti"))
+    history.add(history.lacking(novels))
+    return history.read()
+
+
+# ---------------------------------------------------------------- predictions against outcomes
+
+
+def conversion_outcomes(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    """Every serial ever free: still free, turned paid or gone, and its purchases against the prediction."""
+    tables = _tables(spark, data_dir)
+    labeled = materialize(ds.labeled_dataset(ds.paid_inputs(tables), n))
+    return outcomes.conversion_outcomes(tables, labeled, LogLogBaseline(n), n, keep=materialize)
+
+
+def yearly_backtest(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    """Whether the one-feature model holds for newer serials: each year predicted from the years before."""
+    inputs = ds.paid_inputs(_tables(spark, data_dir))
+    return outcomes.yearly_backtest(inputs, ds.labeled_dataset(inputs, n), LogLogBaseline(n), keep=materialize)
+
+
+def comparable_serials(spark: SparkSession, data_dir: str, k: int = neighbours.NEIGHBOURS) -> DataFrame:
+    """The finished paid serials whose early episodes did most like those of each free serial, and how they sold."""
+    tables = _tables(spark, data_dir)
+    paid = ds.paid_inputs(tables)
+    free, labeled = materialize(ds.free_dataset(ds.free_inputs(tables))), materialize(ds.labeled_dataset(paid))
+    return neighbours.comparable_serials(free, labeled, paid, k=k, keep=materialize)
+
+
+def prediction_ranges(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    """A likely range of purchases for every free serial, from the stored model's errors on unseen serials."""
+    tables = _tables(spark, data_dir)
+    model = trained_model(spark, data_dir, n)
+    labeled = materialize(ds.labeled_dataset(ds.paid_inputs(tables), n))
+    scores = materialize(score_dataset(model.fitted, ds.free_dataset(ds.free_inputs(tables), n), model.bounds, n))
+    estimator = next(c for c in mdl.candidates(n) if c.name == model.fitted.name)
+    return outcomes.prediction_ranges(scores, labeled, model.bounds, estimator, n, keep=materialize)
+
+
 # ---------------------------------------------------------------- landed files, sinks and snapshots
 
 

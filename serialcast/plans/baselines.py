@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serialcast.constants import DEFAULT_N, TARGET
@@ -49,7 +49,10 @@ class MedianBaseline:
 
 
 class LogLogBaseline:
-    """Least-squares line of ln(1 + target) on ln(1 + early views), mapped back with expm1."""
+    """Least-squares line of ln(1 + target) on ln(1 + early views), mapped back with expm1.
+
+    Views below 0 count as 0. If all training rows have equal views, the line is level.
+    """
 
     name = "loglog_baseline"
 
@@ -57,14 +60,21 @@ class LogLogBaseline:
         self.feature = f"free_views_1_{n}"
         self.target = target
 
+    def log_views(self) -> Column:
+        """ln(1 + early views) of a row."""
+        views = F.col(self.feature).cast("double")
+        return F.log1p(F.when(views < 0, 0.0).otherwise(views))
+
     def fit(self, train: DataFrame) -> FittedParams:
         y = F.log1p(F.col(self.target).cast("double"))
-        x = F.log1p(F.col(self.feature).cast("double"))
-        params = train.agg(F.regr_slope(y, x).alias("_slope"), F.regr_intercept(y, x).alias("_intercept"))
-        feature = self.feature
+        x = self.log_views()
+        params = train.agg(
+            F.coalesce(F.regr_slope(y, x), F.lit(0.0)).alias("_slope"),
+            F.coalesce(F.regr_intercept(y, x), F.avg(y)).alias("_intercept"),
+        )
 
         def expression():
-            return F.expm1(F.col("_intercept") + F.col("_slope") * F.log1p(F.col(feature).cast("double")))
+            return F.expm1(F.col("_intercept") + F.col("_slope") * self.log_views())
 
         return FittedParams(self.name, params, expression)
 

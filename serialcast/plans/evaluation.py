@@ -173,7 +173,7 @@ def scored_pairs(model, holdout: DataFrame, target: str = TARGET) -> DataFrame:
     return model.transform(holdout).select("novel_id", F.col(target).alias("y"), F.col("prediction").alias("p"))
 
 
-def fold_metrics(
+def fold_predictions(
     estimator,
     rows: DataFrame,
     folds: int = DEFAULT_FOLDS,
@@ -181,7 +181,7 @@ def fold_metrics(
     keep=None,
     parallelism: int = DEFAULT_PARALLELISM,
 ) -> DataFrame:
-    """Per fold: the metrics of the estimator fitted on the other folds (preprocessing refitted)."""
+    """``novel_id, y, p, fold``: each row predicted by the estimator fitted on the other folds."""
     keep = keep or (lambda df: df)
     assigned = keep(rows.join(fold_assignment(rows, folds, seed), "novel_id"))
 
@@ -190,8 +190,12 @@ def fold_metrics(
         test = assigned.where(F.col("fold") == k).drop("fold")
         return scored_pairs(estimator.fit(train), test).withColumn("fold", F.lit(k))
 
-    pairs = reduce(DataFrame.unionByName, parallel_map(one_fold, range(folds), parallelism))
-    return regression_metrics(keep(pairs), group=["fold"])
+    return keep(reduce(DataFrame.unionByName, parallel_map(one_fold, range(folds), parallelism)))
+
+
+def fold_metrics(estimator, rows: DataFrame, *args, **options) -> DataFrame:
+    """Per fold: the metrics of :func:`fold_predictions` (preprocessing refitted)."""
+    return regression_metrics(fold_predictions(estimator, rows, *args, **options), group=["fold"])
 
 
 def cross_validate(

@@ -1,12 +1,13 @@
-"""Candidates for new model features: how often they are known, and what they tell beyond early views."""
+"""Candidates for new model features, tags among them: how common they are, and what they tell beyond early views."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serialcast.constants import DEFAULT_N, TARGET
-from serialcast.operators.ranking import average_ranks
+from serialcast.functions.text import tokenize_genres
+from serialcast.operators.ranking import average_ranks, exact_quantiles
 from serialcast.operators.sequences import NOVEL_KEY, SEQUENCE_COLUMNS, dedupe_episodes, rank_leading_free
 from serialcast.plans.baselines import LogLogBaseline
 from serialcast.plans.datasets import CohortInputs
@@ -58,13 +59,19 @@ def rank_correlations(rows: DataFrame, group: str, value: str, others: list[str]
     return out
 
 
+def baseline_residual(labeled: DataFrame, n: int = DEFAULT_N) -> Column:
+    """What the one-feature baseline, fitted on these rows, leaves of ln(1 + target)."""
+    baseline = LogLogBaseline(n)
+    line = baseline.fit(labeled).values()
+    fitted = F.lit(line["_intercept"]) + F.lit(line["_slope"]) * baseline.log_views()
+    return F.log1p(F.col(TARGET).cast("double")) - fitted
+
+
 def candidate_features(free: DataFrame, labeled: DataFrame, n: int = DEFAULT_N) -> DataFrame:
     """One row per candidate: share of rows where it is known, and its correlation with target and residual.
 
     The residual is what the one-feature baseline leaves of ln(1 + target).
     """
-    line = LogLogBaseline(n).fit(labeled).values()
-    fitted = F.lit(line["_intercept"]) + F.lit(line["_slope"]) * F.log1p(F.col(f"free_views_1_{n}").cast("double"))
 
     def long(df: DataFrame, *more) -> DataFrame:
         pairs = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in CANDIDATES]
@@ -74,10 +81,43 @@ def candidate_features(free: DataFrame, labeled: DataFrame, n: int = DEFAULT_N)
         return rows.groupBy("feature").agg((F.count("value") / F.count("*") * 100).alias(name))
 
     target = F.col(TARGET).cast("double")
-    learned = long(labeled, target.alias("target"), (F.log1p(target) - fitted).alias("residual"))
+    learned = long(labeled, target.alias("target"), baseline_residual(labeled, n).alias("residual"))
     every = labeled.sparkSession.createDataFrame([(c,) for c in CANDIDATES], "feature string")
     return (
         every.join(known(long(free), "known_free_pct"), "feature", "left")
         .join(known(learned, "known_labeled_pct"), "feature", "left")
         .join(rank_correlations(learned, "feature", "value", ["target", "residual"]), "feature", "left")
     )
+
+
+def with_tags(dataset: DataFrame, inputs: CohortInputs) -> DataFrame:
+    """One row per serial of a model dataset and tag ``token``, the empty one if it has none."""
+    tokens = F.array_distinct(tokenize_genres("tags"))
+    tokens = F.when(F.size(tokens) > 0, tokens).otherwise(F.array(F.lit("")))
+    return dataset.join(inputs.first_novels_with("tags").select("novel_id", tokens.alias("_tags")), "novel_id").select(
+        *dataset.columns, F.explode("_tags").alias("token")
+    )
+
+
+def tag_screening(free: DataFrame, free_in: CohortInputs, labeled: DataFrame, paid_in: CohortInputs, n: int = DEFAULT_N) -> DataFrame:
+    """Per tag: serials that have it in both datasets, their median target, and the gap in residuals.
+
+    The gap is the mean baseline residual of labeled serials with the tag minus that of
+    those without it, which comes from the totals of all.
+    """
+    rows = labeled.select("novel_id", F.col(TARGET).cast("double").alias("target"), baseline_residual(labeled, n).alias("residual"))
+    total = rows.agg(F.count("*"), F.coalesce(F.sum("residual"), F.lit(0.0))).first()
+    all_free = free.count()
+    tagged = with_tags(rows, paid_in)
+    learned = tagged.groupBy("token").agg(F.count("*").alias("labeled_rows"), F.sum("residual").alias("_sum"))
+    median = exact_quantiles(tagged, "target", [0.5], ["token"]).select("token", F.col("quantiles")[0].alias("median_target"))
+    common = with_tags(free.select("novel_id"), free_in).groupBy("token").agg(F.count("*").alias("free_rows"))
+    found = common.join(learned.join(median, "token", "left"), "token", "full").fillna(0, ["free_rows", "labeled_rows"])
+    others = F.lit(total[0]) - F.col("labeled_rows")
+    gap = F.col("_sum") / F.col("labeled_rows") - (F.lit(total[1]) - F.col("_sum")) / others
+    return found.select(
+        "token", "free_rows", "labeled_rows",
+        F.coalesce(F.try_divide(F.col("free_rows") * 100.0, F.lit(all_free)), F.lit(0.0)).alias("free_pct"),
+        F.coalesce(F.try_divide(F.col("labeled_rows") * 100.0, F.lit(total[0])), F.lit(0.0)).alias("labeled_pct"),
+        "median_target", F.when((F.col("labeled_rows") > 0) & (others > 0), gap).alias("residual_gap"),
+    )

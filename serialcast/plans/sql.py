@@ -5,6 +5,8 @@ views under their table names, with windows over whole groups: the direct
 statement of each result, used to check the distributed plans.
 """
 
+from serialcast.operators.sql import FIRST_N_FEATURES
+
 # Newest runs, datasets of both cohorts (ds = 'free' or 'labeled'), the label.
 DATASET_CTES = """
 fr AS (SELECT max(run_id) AS r FROM novels WHERE cohort = 'free'),
@@ -323,3 +325,142 @@ SELECT CAST(min(timezone('Asia/Seoul', crawled_at)) AS DATE) AS first_collected,
        'nv.free' AS section, 10 AS n
 FROM fn"""
 )
+
+SERIAL_HISTORY = """
+WITH runs AS (
+  SELECT cohort, novel_id, run_id, title, author, genres, serialization_status,
+    [title, author, genres, serialization_status] AS now
+  FROM novels QUALIFY row_number() OVER (PARTITION BY cohort, run_id, novel_id ORDER BY ingest_seq) = 1),
+steps AS (
+  SELECT *, lag(now) OVER w AS before, row_number() OVER w AS nr FROM runs
+  WINDOW w AS (PARTITION BY cohort, novel_id ORDER BY run_id)),
+marked AS (
+  SELECT *, CASE WHEN nr = 1 THEN [] ELSE
+    [c FOR c, i IN ['title', 'author', 'genres', 'serialization_status'] IF now[i] IS DISTINCT FROM before[i]] END AS changed
+  FROM steps),
+numbered AS (
+  SELECT *, sum(CASE WHEN nr = 1 OR len(changed) > 0 THEN 1 ELSE 0 END)
+    OVER (PARTITION BY cohort, novel_id ORDER BY run_id) AS version
+  FROM marked),
+sized AS (
+  SELECT *, count(*) OVER (PARTITION BY cohort, novel_id, version) AS runs FROM numbered
+  QUALIFY row_number() OVER (PARTITION BY cohort, novel_id, version ORDER BY run_id) = 1)
+SELECT cohort, novel_id, CAST(version AS BIGINT) AS version, title, author, genres, serialization_status,
+  run_id AS valid_from_run_id,
+  lead(run_id) OVER (PARTITION BY cohort, novel_id ORDER BY version) AS valid_to_run_id, runs, changed
+FROM sized
+"""
+
+YEARLY_BACKTEST = (
+    "WITH "
+    + DATASET_CTES
+    + """, rows AS (
+  SELECT d.novel_id, year(n.created_at) AS year, d.target_paid_events_per_episode AS y,
+    ln(1 + greatest(d.free_views_1_10, 0)) AS x
+  FROM labeled_ds d JOIN nv n ON n.ds = 'labeled' AND n.novel_id = d.novel_id WHERE n.created_at IS NOT NULL),
+fits AS (
+  SELECT t.year, count(*) AS train_rows, regr_slope(ln(1 + r.y), r.x) AS slope,
+    coalesce(CASE WHEN var_pop(r.x) > 0 THEN regr_intercept(ln(1 + r.y), r.x) END, avg(ln(1 + r.y))) AS intercept,
+    var_pop(r.x) AS spread
+  FROM (SELECT DISTINCT year FROM rows) t JOIN rows r ON r.year < t.year GROUP BY t.year),
+pairs AS (
+  SELECT r.year, f.train_rows, r.y,
+    greatest(exp(f.intercept + CASE WHEN f.spread > 0 THEN f.slope ELSE 0 END * r.x) - 1, 0) AS p
+  FROM rows r JOIN fits f ON r.year = f.year),
+ranked AS (
+  SELECT *,
+    rank() OVER (PARTITION BY year ORDER BY y) + (count(*) OVER (PARTITION BY year, y) - 1) / 2.0 AS ry,
+    rank() OVER (PARTITION BY year ORDER BY p) + (count(*) OVER (PARTITION BY year, p) - 1) / 2.0 AS rp
+  FROM pairs)
+SELECT CAST(year AS BIGINT) AS year, min(train_rows) AS train_rows, count(*) AS test_rows,
+  sqrt(avg((ln(1 + y) - ln(1 + p)) ^ 2)) AS log_rmse,
+  CASE WHEN min(y) < max(y) THEN 1 - sum((ln(1 + y) - ln(1 + p)) ^ 2) / (var_pop(ln(1 + y)) * count(*)) END AS log_r2,
+  avg(abs(p - y)) AS mae, median(abs(p - y) / y * 100) AS mdape,
+  CASE WHEN min(y) < max(y) AND min(p) < max(p) THEN corr(rp, ry) END AS spearman,
+  median(p / y) AS median_ratio
+FROM ranked GROUP BY year"""
+)
+
+TAG_SCREENING = (
+    "WITH "
+    + DATASET_CTES
+    + f""", split AS (
+  SELECT ds, novel_id, [t FOR t IN [regexp_replace(x, '^{_WS}+|{_WS}+$', '', 'g') FOR x IN
+    string_split(coalesce(tags, ''), ',')] IF t <> ''] AS tokens
+  FROM nv),
+tagged AS (
+  SELECT DISTINCT ds, novel_id, unnest(CASE WHEN len(tokens) = 0 THEN [''] ELSE tokens END) AS token FROM split),
+res AS (
+  SELECT d.novel_id, d.target_paid_events_per_episode AS y,
+    ln(1 + d.target_paid_events_per_episode) - (f.intercept + f.slope * ln(1 + greatest(d.free_views_1_10, 0))) AS r
+  FROM labeled_ds d, fit f),
+fr_tags AS (SELECT token, d.novel_id FROM tagged t JOIN free_ds d ON t.ds = 'free' AND t.novel_id = d.novel_id),
+la_tags AS (SELECT token, d.novel_id, y, r FROM tagged t JOIN res d ON t.ds = 'labeled' AND t.novel_id = d.novel_id)
+SELECT *, free_rows * 100.0 / (SELECT count(*) FROM free_ds) AS free_pct,
+  labeled_rows * 100.0 / (SELECT count(*) FROM labeled_ds) AS labeled_pct
+FROM (
+  SELECT k.token,
+    (SELECT count(*) FROM fr_tags t WHERE t.token = k.token) AS free_rows,
+    (SELECT count(*) FROM la_tags t WHERE t.token = k.token) AS labeled_rows,
+    (SELECT median(y) FROM la_tags t WHERE t.token = k.token) AS median_target,
+    (SELECT avg(r) FROM la_tags t WHERE t.token = k.token)
+      - (SELECT avg(r) FROM res WHERE novel_id NOT IN (SELECT novel_id FROM la_tags t WHERE t.token = k.token)) AS residual_gap
+  FROM (SELECT token FROM fr_tags UNION SELECT token FROM la_tags) k)"""
+)
+
+CONVERSION_OUTCOMES = (
+    "WITH "
+    + DATASET_CTES
+    + f""", first_free AS (SELECT novel_id, min(run_id) AS f, max(run_id) AS l FROM novel_stats WHERE section = 'nv.free' GROUP BY novel_id),
+followed AS (
+  SELECT a.novel_id, a.l, min(s.run_id) AS converted_run_id
+  FROM first_free a LEFT JOIN novel_stats s ON s.novel_id = a.novel_id AND s.section LIKE 'pl.%' AND s.run_id > a.f
+  GROUP BY a.novel_id, a.l),
+line AS (
+  SELECT regr_slope(ln(1 + target_paid_events_per_episode), ln(1 + greatest(free_views_1_10, 0))) AS slope,
+    regr_intercept(ln(1 + target_paid_events_per_episode), ln(1 + greatest(free_views_1_10, 0))) AS intercept
+  FROM labeled_ds WHERE novel_id NOT IN (SELECT novel_id FROM followed WHERE converted_run_id IS NOT NULL)),
+last_run AS (
+  SELECT f.novel_id, max(n.run_id) AS run_id FROM followed f JOIN novels n
+    ON n.novel_id = f.novel_id AND n.cohort = 'free' AND (f.converted_run_id IS NULL OR n.run_id < f.converted_run_id)
+  GROUP BY f.novel_id),
+every AS ({FIRST_N_FEATURES}),
+guess AS (
+  SELECT l.novel_id, exp(m.intercept + m.slope * ln(1 + greatest(e.free_views_1_10, 0))) - 1 AS p
+  FROM last_run l JOIN every e ON e.run_id = l.run_id AND e.novel_id = l.novel_id, line m)
+SELECT f.novel_id,
+  CASE WHEN f.converted_run_id IS NOT NULL THEN 'converted'
+       WHEN f.l = (SELECT max(run_id) FROM novel_stats WHERE section = 'nv.free') THEN 'free' ELSE 'gone' END AS state,
+  f.converted_run_id, g.p AS predicted,
+  CASE WHEN f.converted_run_id IS NOT NULL THEN d.target_paid_events_per_episode END AS actual,
+  CASE WHEN g.p > 0 AND f.converted_run_id IS NOT NULL THEN d.target_paid_events_per_episode / g.p END AS ratio
+FROM followed f LEFT JOIN guess g ON f.novel_id = g.novel_id LEFT JOIN labeled_ds d ON f.novel_id = d.novel_id"""
+)
+
+
+def _scaled(column: str) -> str:
+    known = f"CASE WHEN {column} >= 0 THEN {column} END"
+    return f"ln(1 + coalesce({known}, (SELECT median({known}) FROM labeled_ds), 0))"
+
+
+_DEVIATIONS = ", ".join(f"stddev_pop({_scaled(c)}) AS s{i}" for i, c in enumerate(_FEATURE_LIST))
+_VALUES = ", ".join(
+    f"{_scaled(c)} / (SELECT CASE WHEN s{i} = 0 THEN 1 ELSE s{i} END FROM deviations) AS v{i}" for i, c in enumerate(_FEATURE_LIST)
+)
+_SQUARES = " + ".join(f"(a.v{i} - b.v{i}) ^ 2" for i in range(len(_FEATURE_LIST)))
+
+COMPARABLE_SERIALS = (
+    "WITH "
+    + DATASET_CTES
+    + f""", deviations AS (SELECT {_DEVIATIONS} FROM labeled_ds),
+a AS (SELECT novel_id, {_VALUES} FROM free_ds),
+b AS (SELECT novel_id, target_paid_events_per_episode, {_VALUES} FROM labeled_ds),
+pairs AS (
+  SELECT a.novel_id, b.novel_id AS paid_novel_id, round(sqrt({_SQUARES}), 9) AS distance, b.target_paid_events_per_episode
+  FROM a, b),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY novel_id ORDER BY distance, paid_novel_id) AS rank FROM pairs QUALIFY rank <= 5)
+SELECT p.novel_id, p.rank, p.paid_novel_id, p.distance, {_clean('n.title')} AS paid_title, e.pe AS paid_episodes,
+  p.target_paid_events_per_episode
+FROM best p JOIN nv n ON n.ds = 'labeled' AND n.novel_id = p.paid_novel_id JOIN paid_eps e ON e.novel_id = p.paid_novel_id"""
+)

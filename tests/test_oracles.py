@@ -58,6 +58,11 @@ CASES = [
     ("rank_predictions", jobs.rank_predictions, plan_sql.RANK_PREDICTIONS),
     ("request_revenue", jobs.request_revenue, plan_sql.REQUEST_REVENUE),
     ("catalog_meta", jobs.catalog_meta, plan_sql.CATALOG_META),
+    ("serial_history", jobs.serial_history, plan_sql.SERIAL_HISTORY),
+    ("yearly_backtest", jobs.yearly_backtest, plan_sql.YEARLY_BACKTEST),
+    ("tag_screening", jobs.tag_screening, plan_sql.TAG_SCREENING),
+    ("conversion_outcomes", jobs.conversion_outcomes, plan_sql.CONVERSION_OUTCOMES),
+    ("comparable_serials", jobs.comparable_serials, plan_sql.COMPARABLE_SERIALS),
 ]
 
 
