@@ -151,3 +151,15 @@ def test_later_serials_do_not_change_a_year(spark):
     assert (whole[2021]["train_rows"], whole[2021]["test_rows"]) == (18, 6)
     for year in part:
         assert tuple(part[year]) == pytest.approx(tuple(whole[year]))
+
+
+def test_every_scored_serial_gets_a_range(spark, small_dir, monkeypatch):
+    paid = jobs.ds.paid_inputs(jobs._tables(spark, small_dir))
+    labeled = jobs.materialize(jobs.ds.labeled_dataset(paid))
+    bounds = spark.createDataFrame([(0.0, 1e6)], "lower double, upper double")
+    model = jobs.scoring.StoredModel("", jobs.mdl.ridge().fit(labeled), bounds, None)
+    monkeypatch.setattr(jobs, "trained_model", lambda *args, **options: model)
+    ranges = jobs.prediction_ranges(spark, small_dir).collect()
+    free = jobs.ds.free_dataset(jobs.ds.free_inputs(jobs._tables(spark, small_dir)))
+    assert {r["novel_id"] for r in ranges} == {r["novel_id"] for r in free.select("novel_id").collect()}
+    assert all(0 <= r["purchases_low"] <= r["purchases_high"] for r in ranges)
