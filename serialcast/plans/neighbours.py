@@ -2,7 +2,9 @@
 
 Points are put in order along a curve that keeps near ones together, and cut into cells
 of some hundred. The best of a query's own cell bound how far its neighbours can be;
-only cells whose bounding box reaches into that distance are searched then.
+only cells whose bounding box reaches into that distance are searched then. A cell's
+points and a bounded number of its queries meet in one group, which passes on only the
+pairs that can count.
 """
 
 from __future__ import annotations
@@ -10,6 +12,8 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +25,10 @@ from serialcast.plans.datasets import CohortInputs
 
 NEIGHBOURS = 5
 CELL_ROWS = 512
+GROUP_QUERIES = 1024
 DECIMALS = 9
+# A little more than rounding can move a distance.
+_SLACK = 10.0 ** (1 - DECIMALS)
 _LEVEL_BITS = 8
 
 
@@ -43,6 +50,37 @@ def _best(pairs: DataFrame, axes: list[str], k: int) -> DataFrame:
     return pairs.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= k)
 
 
+def _pairs_in_cells(asked: DataFrame, held: DataFrame, axes: list[str], k: int) -> DataFrame:
+    """``axes, id, distance``: per query and cell asked for, at least the ``k`` nearest of the cell's points.
+
+    Points at the same distance as the last of them come along. Queries of one cell are
+    dealt to groups of about ``GROUP_QUERIES``, each with a copy of the cell's points.
+    """
+    groups = asked.groupBy("cell").agg(F.ceil(F.count("*") / GROUP_QUERIES).alias("_groups"))
+    dealt = asked.join(groups, "cell").select("cell", F.pmod(F.xxhash64(*axes), "_groups").alias("_group"), *axes)
+    ends = [f"_{a}" for a in axes]
+    each = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_groups") - 1))
+    copies = held.join(groups, "cell").select(F.col("cell").alias("_cell"), each.alias("_group"), "id", *ends)
+
+    def closest(queries: pa.Table, points: pa.Table) -> pa.Table:
+        squares = np.zeros((queries.num_rows, points.num_rows))
+        for a, b in zip(axes, ends, strict=True):
+            squares += (queries[a].to_numpy()[:, None] - points[b].to_numpy()[None, :]) ** 2
+        far = np.sqrt(squares)
+        if points.num_rows > k:
+            kth = np.partition(far, k - 1, axis=1)[:, k - 1 : k]
+            left, right = np.nonzero(far <= kth + _SLACK)
+        else:
+            left, right = np.nonzero(far >= 0)
+        found = [queries[a].take(pa.array(left)) for a in axes] + [points[c].take(pa.array(right)) for c in ("id", *ends)]
+        return pa.table(found, names=[*axes, "id", *ends])
+
+    schema = ", ".join([*[f"{a} double" for a in axes], "id string", *[f"{b} double" for b in ends]])
+    met = dealt.groupBy("cell", "_group").cogroup(copies.groupBy("_cell", "_group"))
+    distance = F.round(F.sqrt(reduce(add, [(F.col(a) - F.col(b)) ** 2 for a, b in zip(axes, ends, strict=True)])), DECIMALS)
+    return met.applyInArrow(closest, schema).select(*axes, "id", distance.alias("distance"))
+
+
 def nearest(queries: DataFrame, points: DataFrame, axes: list[str], k: int = NEIGHBOURS, cell_rows: int = CELL_ROWS, keep=None) -> DataFrame:
     """``axes, rank, id, distance``: the ``k`` nearest ``points`` (``id`` and axes) of each different query.
 
@@ -63,16 +101,15 @@ def nearest(queries: DataFrame, points: DataFrame, axes: list[str], k: int = NEI
     asked = placed.where("_point = 0").select(*axes, "cell")
     held = placed.where("_point = 1").select("id", "cell", *[F.col(a).alias(f"_{a}") for a in axes])
 
-    distance = F.round(F.sqrt(reduce(add, [(F.col(a) - F.col(f"_{a}")) ** 2 for a in axes])), DECIMALS)
-    own = asked.join(held, "cell").select(*axes, "id", distance.alias("distance"))
+    own = _pairs_in_cells(asked, held, axes, k)
     reach = keep(_best(own, axes, k).groupBy(*axes).agg(F.max("distance").alias("_reach")))
 
     boxes = held.groupBy("cell").agg(*[f(f"_{a}").alias(f"{n}_{a}") for a in axes for n, f in (("low", F.min), ("high", F.max))])
     outside = [F.greatest(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}"), F.lit(0.0)) ** 2 for a in axes]
-    # Queries meet cells here, not points; a little more than the reach allows for rounding.
-    near = reach.join(boxes, F.sqrt(reduce(add, outside)) <= F.col("_reach") + 10.0 ** (1 - DECIMALS))
-    found = near.select(*axes, "_reach", "cell").join(held, "cell").select(*axes, "_reach", "id", distance.alias("distance"))
-    return _best(found.where(F.col("distance") <= F.col("_reach")), axes, k).select(*axes, "rank", "id", "distance")
+    # Queries meet cells here, not points: one small row per some hundred points goes to every task.
+    near = reach.join(F.broadcast(boxes), F.sqrt(reduce(add, outside)) <= F.col("_reach") + _SLACK)
+    found = _pairs_in_cells(keep(near.select(*axes, "cell")), held, axes, k)
+    return _best(found, axes, k).select(*axes, "rank", "id", "distance")
 
 
 def _scaled(labeled: DataFrame, features: list[str]) -> list[Column]:

@@ -93,6 +93,20 @@ def test_nearest_equals_comparing_all_pairs(spark, cell_rows):
         assert [d for d, _ in best] == pytest.approx([d for d, _ in expected])
 
 
+def test_only_the_nearest_pairs_leave_a_cell(spark, monkeypatch):
+    # Groups of some seven queries, so that one cell is dealt to several.
+    monkeypatch.setattr(neighbours, "GROUP_QUERIES", 7)
+    asked = spark.createDataFrame([(i % 2, i + 0.25) for i in range(60)], "cell long, v0 double")
+    held = spark.createDataFrame([(i % 2, f"p{i}", float(i)) for i in range(200)], "cell long, id string, _v0 double")
+    found = {}
+    for r in neighbours._pairs_in_cells(asked, held, ["v0"], 3).collect():
+        found.setdefault(r["v0"], []).append((r["distance"], r["id"]))
+    assert len(found) == 60
+    for query, pairs in found.items():
+        points = range(int(query) % 2, 200, 2)
+        assert sorted(pairs) == sorted((round(abs(query - p), 9), f"p{p}") for p in points)[:3]
+
+
 def test_nearest_with_few_or_no_points(spark):
     schema = "id string, v0 double"
     asked = spark.createDataFrame([("q", 1.0)], schema)
