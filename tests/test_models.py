@@ -53,6 +53,22 @@ def test_candidates_predict_finite_and_survive_save_load(spark, labeled, estimat
     assert before.join(after, "novel_id").where(F.col(PREDICTION) != F.col("again")).count() == 0
 
 
+@pytest.mark.parametrize("estimator", [mdl.ridge(), mdl.elastic_net(), mdl.random_forest(num_trees=5)], ids=lambda e: e.name)
+def test_retention_without_a_logarithm_counts_as_missing(labeled, estimator):
+    # Made-up miscount: some serials' first episodes have -1 views, so their retention is far below -1.
+    def with_retention(value):
+        hit = F.col("novel_id").isin("N0003", "N0040", "N0077")
+        changed = F.when(hit, F.lit(value).cast("double")).otherwise(F.col("retention_1_to_10"))
+        return labeled.withColumn("retention_1_to_10", changed)
+
+    def predictions(rows):
+        return {r["novel_id"]: r["prediction"] for r in estimator.fit(rows).transform(rows).select("novel_id", "prediction").collect()}
+
+    got, missing = predictions(with_retention(-556.0)), predictions(with_retention(None))
+    assert len(got) == 120
+    assert got == pytest.approx(missing, rel=1e-6)
+
+
 def test_forest_does_not_depend_on_how_rows_are_stored(labeled):
     forest = mdl.random_forest(num_trees=5)
     layouts = [labeled.coalesce(1), labeled.repartition(7, "likes_1_10"), labeled.orderBy(F.desc("novel_id"))]
