@@ -18,6 +18,7 @@ from serialcast.plans import evaluation as ev
 from serialcast.plans import models as mdl
 from serialcast.plans.baselines import LogLogBaseline, MedianBaseline
 from serialcast.plans.scoring import rounded
+from serialcast.session import materialize
 
 GENRES = ["판타지", "무협", "판타지, 로맨스", "현대판타지", None]
 
@@ -69,6 +70,18 @@ def test_retention_without_a_logarithm_counts_as_missing(labeled, estimator):
     assert got == pytest.approx(missing, rel=1e-6)
 
 
+def test_selection_compares_models_over_miscounted_first_episodes(labeled):
+    # Made-up miscount, as above, in every seventh serial: some fall into each fold and into the holdout.
+    hit = F.substring("novel_id", 2, 4).cast("int") % 7 == 0
+    rows = labeled.withColumn("retention_1_to_10", F.when(hit, F.lit(-556.0)).otherwise(F.col("retention_1_to_10")))
+    chosen = ev.select_model(rows, [LogLogBaseline()], [mdl.ridge(), mdl.elastic_net()], folds=2, keep=materialize)
+    board = {r["model"]: r for r in chosen.leaderboard.collect()}
+    assert all(math.isfinite(r["log_rmse"]) for r in board.values())
+    assert all(math.isfinite(board[name]["cv_log_rmse"]) for name in ("ridge", "elasticnet"))
+    scores = [r["prediction"] for r in chosen.refit.transform(rows).select("prediction").collect()]
+    assert len(scores) == 120 and all(math.isfinite(v) for v in scores)
+
+
 def test_forest_does_not_depend_on_how_rows_are_stored(labeled):
     forest = mdl.random_forest(num_trees=5)
     layouts = [labeled.coalesce(1), labeled.repartition(7, "likes_1_10"), labeled.orderBy(F.desc("novel_id"))]
