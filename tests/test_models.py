@@ -184,6 +184,31 @@ def test_folds_are_balanced_and_cv_means_the_folds(labeled):
     assert cv["cv_log_rmse_std"] == pytest.approx(statistics.pstdev(rmses))
 
 
+def test_folds_with_large_models_are_fitted_one_after_another(labeled):
+    events = []
+
+    class Large(MedianBaseline):
+        driver_bytes = 2**60
+
+        def fit(self, train):
+            events.append("fit")
+            return super().fit(train)
+
+    def keep(rows):
+        events.append("keep")
+        return materialize(rows)
+
+    got = ev.fold_predictions(Large(), labeled, folds=3, keep=keep)
+    # Each fold's predictions are stored before the next model is fitted.
+    assert events == ["keep", *["fit", "keep"] * 3]
+    assert got.count() == labeled.count()
+
+
+def test_only_forests_wait_for_the_memory_of_the_driver():
+    assert [ev.fits_at_once(mdl.random_forest(), heap << 20) for heap in (750, 2048, 8192)] == [1, 2, 5]
+    assert ev.fits_at_once(mdl.ridge(), 750 << 20) == 5
+
+
 def test_permutation_importance_is_zero_for_unused_columns(labeled):
     # The log-log baseline reads only early views; shuffling anything else changes nothing.
     fitted = LogLogBaseline().fit(labeled)
